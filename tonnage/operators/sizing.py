@@ -1,0 +1,17 @@
+"""Broadcast only what is measured to be small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """``df`` with a broadcast hint when it holds at most ``max_rows`` rows, else unchanged.
+
+    The count runs one small job; callers use this on lookup layers that are expected to
+    stay small, so a layer that has grown falls back to a shuffled join instead of
+    overflowing every executor.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
