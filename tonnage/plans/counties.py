@@ -23,6 +23,8 @@ STATEWIDE = "Statewide"
 OUT_OF_STATE_LABEL = "Out of State"
 # Placeholder point given to published tables that have no geometry of their own.
 PLACEHOLDER_POINT = (12495000.0, 5188000.0)
+# Internal column carrying the raw year text of a summary row, for replacing one group.
+YEAR_TEXT_COLUMN = "_year_text"
 
 
 def county_measures(schema: StructType) -> list[str]:
@@ -64,16 +66,21 @@ def with_totals(df: DataFrame, prefix: str, zero_over_zero: float | None) -> Dat
     return df.withColumns({f"{prefix}_diverted_total": diverted, f"{prefix}_recycling_rate": rate})
 
 
-def county_summary(latest: DataFrame, schema: StructType) -> DataFrame:
-    """County allocation plus a 'Statewide' row per year text (out of state included),
-    with diverted total and recycling rate on every row (0/0 reads as 0)."""
+def county_summary_keyed(latest: DataFrame, schema: StructType) -> DataFrame:
+    """:func:`county_summary` with the raw year text of each row in ``_year_text``."""
     wide, labels = _allocation_wide(latest, schema)
     tons = _tons_columns("county_wide_msw")
     rows = share_rows(wide, [FD.YEAR], labels, tons, total_label=STATEWIDE)
-    out = rows.select("name", parse_year(FD.YEAR).alias("data_year"), *tons)
+    out = rows.select("name", parse_year(FD.YEAR).alias("data_year"), *tons, F.col(FD.YEAR).alias(YEAR_TEXT_COLUMN))
     return with_totals(out, "county_wide_msw", 0.0)
 
 
+def county_summary(latest: DataFrame, schema: StructType) -> DataFrame:
+    """County allocation plus a 'Statewide' row per year text (out of state included),
+    with diverted total and recycling rate on every row (0/0 reads as 0)."""
+    return county_summary_keyed(latest, schema).drop(YEAR_TEXT_COLUMN)
+
+
 def statewide_metrics(summary: DataFrame) -> DataFrame:
     """In-state sums per data_year (out of state and the Statewide row excluded), with the
     diverted total and rate recomputed from the sums (0/0 is null)."""
