@@ -10,13 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import sum0
+from ..functions.sqltext import ident, sum0, text
 from .stack import stack_rows
 
-Amount = Callable[[Column], Column]
+Amount = Callable[[str], str]
 
 
 def _slot(i: int, name: str) -> str:
@@ -28,12 +28,12 @@ def share_sums(
 ) -> DataFrame:
     """Per group, for each share column and amount: sum of ``amount(share / 100)``.
 
-    ``amounts`` maps an output name to a function of the row's share fraction; a product
-    with a null factor adds nothing and an empty sum is 0. Shares are used as reported,
-    never rescaled.
+    ``amounts`` maps an output name to a function from the SQL text of the row's share
+    fraction to the SQL text of its amount; a product with a null factor adds nothing and
+    an empty sum is 0. Shares are used as reported, never rescaled.
     """
     aggs = [
-        sum0(fn(F.col(s) / 100)).alias(_slot(i, name))
+        F.expr(f"{sum0(fn(f'({ident(s)} / 100)'))} AS {ident(_slot(i, name))}")
         for i, s in enumerate(shares)
         for name, fn in amounts.items()
     ]
@@ -52,14 +52,11 @@ def share_rows(
     With ``total_label``, a further row per group carries the sum of all share rows.
     """
     rows = [
-        {"name": F.lit(label), **{n: F.col(_slot(i, n)) for n in amount_names}} for i, label in enumerate(labels)
+        {"name": text(label), **{n: ident(_slot(i, n)) for n in amount_names}} for i, label in enumerate(labels)
     ]
     if total_label is not None:
-        total = {"name": F.lit(total_label)}
+        total = {"name": text(total_label)}
         for n in amount_names:
-            acc = F.col(_slot(0, n))
-            for i in range(1, len(labels)):
-                acc = acc + F.col(_slot(i, n))
-            total[n] = acc
+            total[n] = " + ".join(ident(_slot(i, n)) for i in range(len(labels)))
         rows.append(total)
     return stack_rows(wide, group_cols, rows)

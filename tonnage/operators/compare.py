@@ -13,18 +13,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import nan_to_null, safe_ratio
+from ..functions.sqltext import ident, nan_to_null, safe_ratio, text
 from .stack import stack_rows
 
 
-def change_columns(current: Column, previous: Column) -> tuple[Column, Column]:
-    """(pct_change, diff): diff = current - previous; pct_change = diff / previous * 100.
+def change_expressions(current: str, previous: str) -> tuple[str, str]:
+    """SQL of (pct_change, diff): diff = current - previous; pct_change = diff / previous * 100.
 
     Null when either value is null; 0/0 is null; a non-zero diff over 0 is plus or minus
     infinity. An undefined difference (infinity minus infinity) is null.
     """
-    diff = nan_to_null(current - previous)
-    pct = nan_to_null(safe_ratio(diff, previous) * 100)
+    diff = nan_to_null(f"({current}) - ({previous})")
+    pct = nan_to_null(f"{safe_ratio(diff, previous)} * 100")
     return pct, diff
 
 
@@ -41,18 +41,22 @@ def compare_periods(
     For each metric ``m``: ``m_pct_change``, ``m_<current>``, ``m_<previous>``, ``m_diff``.
     Each (entity, period) must have at most one row; entity keys compare null-safe.
     """
-    p = F.col(period_col)
+    p = ident(period_col)
     aggs = []
     for i, m in enumerate(metrics):
-        aggs.append(F.max(F.when(p == current, F.col(m))).alias(f"_cur{i}"))
-        aggs.append(F.max(F.when(p == previous, F.col(m))).alias(f"_prev{i}"))
-    grouped = df.where(p.isin(current, previous)).groupBy(*entity).agg(*aggs)
-    out: list[Column] = [F.col(e) for e in entity]
+        aggs.append(F.expr(f"max(CASE WHEN {p} = {int(current)} THEN {ident(m)} END) AS _cur{i}"))
+        aggs.append(F.expr(f"max(CASE WHEN {p} = {int(previous)} THEN {ident(m)} END) AS _prev{i}"))
+    grouped = df.where(F.col(period_col).isin(current, previous)).groupBy(*entity).agg(*aggs)
+    out = [ident(e) for e in entity]
     for i, m in enumerate(metrics):
-        cur, prev = F.col(f"_cur{i}"), F.col(f"_prev{i}")
-        pct, diff = change_columns(cur, prev)
-        out += [pct.alias(f"{m}_pct_change"), cur.alias(f"{m}_{current}"), prev.alias(f"{m}_{previous}"), diff.alias(f"{m}_diff")]
-    return grouped.select(*out)
+        pct, diff = change_expressions(f"_cur{i}", f"_prev{i}")
+        out += [
+            f"{pct} AS {ident(m + '_pct_change')}",
+            f"_cur{i} AS {ident(f'{m}_{current}')}",
+            f"_prev{i} AS {ident(f'{m}_{previous}')}",
+            f"{diff} AS {ident(m + '_diff')}",
+        ]
+    return grouped.selectExpr(*out)
 
 
 def to_long(
@@ -70,11 +74,11 @@ def to_long(
     names = metric_names or metrics
     rows = [
         {
-            "metric": F.lit(n),
-            "pct_change": F.col(f"{m}_pct_change"),
-            "current": F.col(f"{m}_{current}"),
-            "previous": F.col(f"{m}_{previous}"),
-            "diff": F.col(f"{m}_diff"),
+            "metric": text(n),
+            "pct_change": ident(f"{m}_pct_change"),
+            "current": ident(f"{m}_{current}"),
+            "previous": ident(f"{m}_{previous}"),
+            "diff": ident(f"{m}_diff"),
         }
         for m, n in zip(metrics, names)
     ]

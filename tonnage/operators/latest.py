@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.sqltext import ident
+
 _WINNER = "_latest_row"
 
 
@@ -34,7 +36,6 @@ def keep_latest(df: DataFrame, keys: Sequence[str], rank: Column) -> DataFrame:
     every rank field should be copies.
     """
     payload = [c for c in df.columns if c not in keys]
-    picked = df.groupBy(*keys).agg(F.max_by(F.struct(*payload), rank).alias(_WINNER))
-    return picked.select(*[F.col(k) for k in keys], *[F.col(f"{_WINNER}.{c}").alias(c) for c in payload]).select(
-        *df.columns
-    )
+    row = F.expr(f"struct({', '.join(ident(c) for c in payload)})")
+    picked = df.groupBy(*keys).agg(F.max_by(row, rank).alias(_WINNER))
+    return picked.selectExpr(*[ident(c) if c in keys else f"{_WINNER}.{ident(c)}" for c in df.columns])

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from .. import fields as FD
 from ..functions import finite_or_null, parse_year, safe_ratio, sum0
+from ..functions.sqltext import ident
 from ..operators.allocate import share_rows, share_sums
 from ..operators.sizing import broadcast_if_small
 from ..operators.spatial import SRID_LONLAT, fixed_point
@@ -34,12 +35,12 @@ def county_measures(schema: StructType) -> list[str]:
 
 def _allocation_wide(latest: DataFrame, schema: StructType) -> tuple[DataFrame, list[str]]:
     shares = FD.share_columns(schema)
-    m = F.col(FD.MSW_PERCENT) / 100
+    m = f"({ident(FD.MSW_PERCENT)} / 100)"
     amounts = {
-        "county_wide_msw_recycled": lambda s: s * m * F.col(FD.RECYCLED),
-        "county_wide_msw_composted": lambda s: s * m * F.col(FD.COMPOSTED),
-        "county_wide_msw_digested": lambda s: s * m * F.col(FD.DIGESTED),
-        "county_wide_msw_landfilled": lambda s: s * F.col(FD.LANDFILLED),
+        "county_wide_msw_recycled": lambda s: f"{s} * {m} * {ident(FD.RECYCLED)}",
+        "county_wide_msw_composted": lambda s: f"{s} * {m} * {ident(FD.COMPOSTED)}",
+        "county_wide_msw_digested": lambda s: f"{s} * {m} * {ident(FD.DIGESTED)}",
+        "county_wide_msw_landfilled": lambda s: f"{s} * {ident(FD.LANDFILLED)}",
     }
     dated = latest.where(F.col(FD.YEAR).isNotNull())
     return share_sums(dated, [FD.YEAR], shares, amounts), [FD.share_label(s) for s in shares]

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import fields as FD
-from ..functions import material_label, parse_year, safe_ratio, sum0
+from ..functions import material_label, parse_year
+from ..functions.sqltext import ident, safe_ratio, sum0, text
 from ..operators.spatial import SRID_LONLAT, fixed_point
 from ..operators.stack import stack_rows
 from .counties import PLACEHOLDER_POINT
@@ -27,11 +28,11 @@ def material_measures() -> list[str]:
     return list(dict.fromkeys(cols))
 
 
-def _weight() -> Column:
-    """(100 - out of state)/100 * municipal/100, each null read as 0."""
-    oos = F.coalesce(F.col(FD.OUT_OF_STATE), F.lit(0.0))
-    msw = F.coalesce(F.col(FD.MSW_PERCENT), F.lit(0.0))
-    return (100 - oos) / 100 * msw / 100
+def _weight() -> str:
+    """(100 - out of state)/100 * municipal/100, each null read as 0 (SQL text)."""
+    oos = f"coalesce({ident(FD.OUT_OF_STATE)}, 0D)"
+    msw = f"coalesce({ident(FD.MSW_PERCENT)}, 0D)"
+    return f"(100 - {oos}) / 100 * {msw} / 100"
 
 
 def _set_columns(set_name: str) -> list[str]:
@@ -39,43 +40,49 @@ def _set_columns(set_name: str) -> list[str]:
     return [total, *parts]
 
 
-def _set_rows(set_name: str, prefix: str) -> list[dict[str, Column]]:
-    cols = _set_columns(set_name)
-    total = F.col(f"{prefix}0")
+def _set_rows(set_name: str, prefix: str) -> list[dict[str, str]]:
+    """One stacked row per set column: its name, amount and fraction of the set total."""
     return [
         {
-            "set": F.lit(set_name),
-            "material": material_label(F.lit(c)),
-            "amount": F.col(f"{prefix}{i}"),
-            "percent": safe_ratio(F.col(f"{prefix}{i}"), total),
+            "set": text(set_name),
+            "column_name": text(c),
+            "amount": f"{prefix}{i}",
+            "percent": safe_ratio(f"{prefix}{i}", f"{prefix}0"),
         }
-        for i, c in enumerate(cols)
+        for i, c in enumerate(_set_columns(set_name))
     ]
 
 
-def _weighted_sums(set_name: str, qualifies: Column | None, prefix: str) -> list[Column]:
+def _weighted_sums(set_name: str, qualifies: str | None, prefix: str) -> list[Column]:
     w = _weight()
     out = []
     for i, c in enumerate(_set_columns(set_name)):
-        v = w * F.coalesce(F.col(c), F.lit(0.0))
-        out.append(sum0(F.when(qualifies, v) if qualifies is not None else v).alias(f"{prefix}{i}"))
+        v = f"{w} * coalesce({ident(c)}, 0D)"
+        if qualifies is not None:
+            v = f"CASE WHEN {qualifies} THEN {v} END"
+        out.append(F.expr(f"{sum0(v)} AS {prefix}{i}"))
     return out
 
 
+def _classes(classes: Sequence[str]) -> str:
+    return f"{ident(FD.CLASSIFICATION)} IN ({', '.join(text(c) for c in classes)})"
+
+
 def materials(latest: DataFrame, set_name: str, classes: Sequence[str]) -> DataFrame:
     """Weighted tons of each material of a set per year text, over the given classifications.
 
     One row per year text and set column (total included); ``percent`` is the fraction of
     the set total (1.0 on the total row, null for 0/0).
     """
-    qualifies = F.col(FD.CLASSIFICATION).isin(*classes)
     wide = (
         latest.where(F.col(FD.YEAR).isNotNull())
         .groupBy(FD.YEAR)
-        .agg(*_weighted_sums(set_name, qualifies, "_m"))
+        .agg(*_weighted_sums(set_name, _classes(classes), "_m"))
     )
     rows = stack_rows(wide, [FD.YEAR], _set_rows(set_name, "_m"))
-    return rows.select(parse_year(FD.YEAR).alias("year_"), "material", "amount", "percent")
+    return rows.select(
+        parse_year(FD.YEAR).alias("year_"), material_label("column_name").alias("material"), "amount", "percent"
+    )
 
 
 def materials_recycled(latest: DataFrame) -> DataFrame:
@@ -100,7 +107,7 @@ def material_amounts_by_class(latest: DataFrame) -> DataFrame:
         parse_year(FD.YEAR).alias("year_"),
         F.col(FD.CLASSIFICATION).alias("classification"),
         "set",
-        "material",
+        material_label("column_name").alias("material"),
         "amount",
         "percent",
     )

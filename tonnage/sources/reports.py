@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from .. import fields as FD
-from ..functions import nan_to_null, parse_revision_time
+from ..functions import parse_revision_time
+from ..functions import sqltext as sql
 from ..functions.columns import is_bad_time, is_bad_year
 
 
@@ -76,15 +77,15 @@ def accepted_revisions(raw: DataFrame, measures: Sequence[str] | None = None) ->
         F.col(FD.PHONE),
         F.col(FD.WEBSITE),
         parse_revision_time(FD.MODIFIED_TEXT).alias("modified"),
-        *[nan_to_null(m).alias(m) for m in measures],
+        *[F.expr(f"{sql.nan_to_null(sql.ident(m))} AS {sql.ident(m)}") for m in measures],
     )
 
 
 def with_measure_map(df: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Fold the wide measure columns into one ``measures`` map column (name -> value)."""
-    pairs = [x for m in measures for x in (F.lit(m), F.col(m).cast("double"))]
+    pairs = ", ".join(f"{sql.text(m)}, CAST({sql.ident(m)} AS DOUBLE)" for m in measures)
     keep = [c for c in df.columns if c not in set(measures)]
-    return df.select(*keep, F.create_map(*pairs).alias("measures"))
+    return df.select(*keep, F.expr(f"map({pairs}) AS measures"))
 
 
 def reject_reasons(raw: DataFrame) -> DataFrame:
