@@ -135,3 +135,27 @@ def test_statewide_summary_full_join_and_placeholder(spark):
     out = C.statewide_summary(C.statewide_metrics(C.county_summary(latest, raw.schema)), C.recovery_rate(latest)).collect()
     assert sorted(r["data_year"] for r in out) == [-1, 2022]
     assert all((r["SHAPE"]["x"], r["SHAPE"]["y"], r["SHAPE"]["srid"]) == (12495000.0, 5188000.0, 4326) for r in out)
+
+
+def test_approx_active_facilities_matches_exact_counts(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from tonnage import fields as FD
+    from tonnage.functions import parse_year
+    from tonnage.plans.activity import approx_active_facilities
+
+    raw = spark.read.parquet(f"{data_root}/sf0.01/facility_reports.parquet")
+    latest = R.latest_revisions(raw, FD.share_columns(raw.schema))
+    approx = {(r["name"], r["data_year"]): r["facilities"] for r in approx_active_facilities(latest, raw.schema).collect()}
+    dated = latest.where(F.col(FD.YEAR).isNotNull() & F.col("facility_id").isNotNull()).withColumn("y", parse_year(FD.YEAR))
+    exact = {}
+    for col in FD.share_columns(raw.schema):
+        label = FD.share_label(col)
+        for r in dated.where(F.col(col) > 0).groupBy("y").agg(F.countDistinct("facility_id").alias("n")).collect():
+            exact[(label, r["y"])] = r["n"]
+    assert set(approx) == set(exact)
+    for key, n in exact.items():
+        if n < 100:
+            assert approx[key] == n, key
+        else:
+            assert abs(approx[key] - n) <= 0.05 * n, key

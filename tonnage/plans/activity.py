@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from .. import fields as FD
 from ..functions import parse_year
+from ..functions.sqltext import ident, text
 from ..operators.stack import stack_rows
 
 LG_CONFIG_K = 14
@@ -33,13 +34,12 @@ def approx_active_facilities(latest: DataFrame, schema: StructType, lg_config_k:
     )
     sketches = dated.groupBy("data_year").agg(
         *[
-            F.hll_sketch_agg(F.when(F.col(s) > 0, F.col("facility_id")), lg_config_k).alias(f"_s{i}")
+            F.expr(f"hll_sketch_agg(CASE WHEN {ident(s)} > 0 THEN facility_id END, {int(lg_config_k)}) AS _s{i}")
             for i, s in enumerate(shares)
         ]
     )
     rows = [
-        {"name": F.lit(FD.share_label(s)), "facilities": F.hll_sketch_estimate(F.col(f"_s{i}"))}
-        for i, s in enumerate(shares)
+        {"name": text(FD.share_label(s)), "facilities": f"hll_sketch_estimate(_s{i})"} for i, s in enumerate(shares)
     ]
     return stack_rows(sketches, ["data_year"], rows).where(F.col("facilities") > 0).select(
         "name", "data_year", "facilities"
