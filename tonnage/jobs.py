@@ -46,9 +46,14 @@ def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(source_dir, name))
 
 
-def _latest(spark: SparkSession, source_dir: str, measures: list[str] | None) -> tuple[DataFrame, DataFrame]:
+CONTACT_TEXTS = [FD.NAME, FD.PHONE, FD.WEBSITE, FD.DROP_OFF]
+
+
+def _latest(
+    spark: SparkSession, source_dir: str, measures: list[str] | None, texts: list[str] | None = None
+) -> tuple[DataFrame, DataFrame]:
     raw = _reports(spark, source_dir)
-    return raw, R.latest_revisions(raw, measures)
+    return raw, R.latest_revisions(raw, measures, texts)
 
 
 # Reports -------------------------------------------------------------------------------
@@ -86,18 +91,18 @@ def dedupe_latest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def duplicate_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Facilities with several accepted revisions for a year, and those years."""
-    return R.duplicate_report(accepted_revisions(_reports(spark, source_dir), []))
+    return R.duplicate_report(accepted_revisions(_reports(spark, source_dir), [], []))
 
 
 def latest_per_facility(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each facility's most recent latest revision: its current name and contact details."""
-    _, latest = _latest(spark, source_dir, [])
+    _, latest = _latest(spark, source_dir, [], CONTACT_TEXTS)
     return R.latest_per_facility(latest)
 
 
 def short_id_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Short facility ids that several facility ids map to."""
-    return R.short_id_collisions(accepted_revisions(_reports(spark, source_dir), []))
+    return R.short_id_collisions(accepted_revisions(_reports(spark, source_dir), [], []))
 
 
 def drop_null_year_facilities(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -110,7 +115,7 @@ def drop_null_year_facilities(spark: SparkSession, source_dir: str) -> DataFrame
 
 def require_periods(spark: SparkSession, source_dir: str) -> DataFrame:
     """Row counts of the comparison year and the year before among dated latest revisions."""
-    _, latest = _latest(spark, source_dir, [])
+    _, latest = _latest(spark, source_dir, [], [])
     return R.require_periods(latest, V.comparison_year(run_date(spark)))
 
 
@@ -119,14 +124,14 @@ def require_periods(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _county_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = _reports(spark, source_dir)
-    latest = R.latest_revisions(raw, C.county_measures(raw.schema))
+    latest = R.latest_revisions(raw, C.county_measures(raw.schema), [])
     return C.county_summary(latest, raw.schema)
 
 
 def county_allocation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tons per year text and share column, allocated by the reports' percentage shares."""
     raw = _reports(spark, source_dir)
-    latest = R.latest_revisions(raw, C.county_measures(raw.schema))
+    latest = R.latest_revisions(raw, C.county_measures(raw.schema), [])
     return C.county_allocation(latest, raw.schema)
 
 
@@ -142,7 +147,7 @@ def statewide_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def recovery_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Yearly uncontaminated share of material received for recycling."""
-    _, latest = _latest(spark, source_dir, C.recovery_measures())
+    _, latest = _latest(spark, source_dir, C.recovery_measures(), [])
     return C.recovery_rate(latest)
 
 
@@ -150,7 +155,7 @@ def statewide_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publishable statewide table: totals, recycling and recovery rates, placeholder point."""
     raw = _reports(spark, source_dir)
     measures = list(dict.fromkeys(C.county_measures(raw.schema) + C.recovery_measures()))
-    latest = R.latest_revisions(raw, measures)
+    latest = R.latest_revisions(raw, measures, [])
     return C.statewide_summary(C.statewide_metrics(C.county_summary(latest, raw.schema)), C.recovery_rate(latest))
 
 
@@ -162,7 +167,7 @@ def county_layer(spark: SparkSession, source_dir: str) -> DataFrame:
 def approx_active_facilities(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct facilities reporting a positive share per county and year."""
     raw = _reports(spark, source_dir)
-    _, latest = _latest(spark, source_dir, FD.share_columns(raw.schema))
+    _, latest = _latest(spark, source_dir, FD.share_columns(raw.schema), [])
     return active_facilities(latest, raw.schema)
 
 
@@ -171,13 +176,13 @@ def approx_active_facilities(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def facility_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Municipal tons and recycling rate per facility report and year."""
-    _, latest = _latest(spark, source_dir, FA.facility_metric_measures())
+    _, latest = _latest(spark, source_dir, FA.facility_metric_measures(), [FD.NAME])
     return FA.facility_metrics(latest)
 
 
 def facility_tons_diverted(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tons diverted from landfills and tons recycled per year and facility."""
-    _, latest = _latest(spark, source_dir, list(FD.DIVERSION_COLUMNS))
+    _, latest = _latest(spark, source_dir, list(FD.DIVERSION_COLUMNS), [FD.NAME])
     return FA.facility_tons_diverted(latest)
 
 
@@ -187,7 +192,7 @@ def _facility_summary(latest: DataFrame) -> DataFrame:
 
 def facility_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Published facility summary with current names and contact details."""
-    _, latest = _latest(spark, source_dir, list(FD.DIVERSION_COLUMNS))
+    _, latest = _latest(spark, source_dir, list(FD.DIVERSION_COLUMNS), CONTACT_TEXTS)
     return _facility_summary(latest)
 
 
@@ -196,19 +201,19 @@ def facility_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def materials_recycled(spark: SparkSession, source_dir: str) -> DataFrame:
     """Weighted recycled material tons and fractions per year."""
-    _, latest = _latest(spark, source_dir, M.material_measures())
+    _, latest = _latest(spark, source_dir, M.material_measures(), [FD.CLASSIFICATION])
     return M.materials_recycled(latest)
 
 
 def materials_composted(spark: SparkSession, source_dir: str) -> DataFrame:
     """Weighted composted material tons and fractions per year."""
-    _, latest = _latest(spark, source_dir, M.material_measures())
+    _, latest = _latest(spark, source_dir, M.material_measures(), [FD.CLASSIFICATION])
     return M.materials_composted(latest)
 
 
 def material_amounts_by_class(spark: SparkSession, source_dir: str) -> DataFrame:
     """Weighted material tons and fractions per year, classification and set."""
-    _, latest = _latest(spark, source_dir, M.material_measures())
+    _, latest = _latest(spark, source_dir, M.material_measures(), [FD.CLASSIFICATION])
     return M.material_amounts_by_class(latest)
 
 
@@ -219,7 +224,7 @@ def _validation_inputs(spark: SparkSession, source_dir: str):
     raw = _reports(spark, source_dir)
     year = V.comparison_year(run_date(spark))
     measures = list(dict.fromkeys(C.county_measures(raw.schema) + FA.facility_metric_measures()))
-    latest = R.latest_revisions(raw, measures)
+    latest = R.latest_revisions(raw, measures, [FD.NAME, FD.CLASSIFICATION])
     R.check_periods(R.require_periods(latest, year))
     rows = V.facility_comparison_rows(R.drop_null_year_facilities(latest), raw.schema, year)
     return raw, year, latest, rows
@@ -343,7 +348,7 @@ def directory_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
 def _overlay(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
     sites = D.open_located_sites(_sites(spark, source_dir))
     sited = D.sites_with_county(sites, _placed(spark, source_dir, sites))
-    _, latest = _latest(spark, source_dir, list(FD.DIVERSION_COLUMNS))
+    _, latest = _latest(spark, source_dir, list(FD.DIVERSION_COLUMNS), CONTACT_TEXTS)
     return D.directory_tonnage_overlay(sited, _facility_summary(latest), publication_year(spark))
 
 
@@ -370,6 +375,6 @@ def facility_layer(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def directory_report_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
     """Directory ids without this year's report, and reported ids without a site."""
-    _, latest = _latest(spark, source_dir, list(FD.DIVERSION_COLUMNS))
+    _, latest = _latest(spark, source_dir, list(FD.DIVERSION_COLUMNS), CONTACT_TEXTS)
     return D.directory_report_mismatch(_sites(spark, source_dir), _facility_summary(latest), publication_year(spark))
 

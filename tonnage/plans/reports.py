@@ -21,15 +21,19 @@ def scan_reports(raw: DataFrame) -> DataFrame:
     return with_measure_map(accepted_revisions(raw, measures), measures)
 
 
-def latest_revisions(raw: DataFrame, measures: Sequence[str] | None = None) -> DataFrame:
+def latest_revisions(
+    raw: DataFrame, measures: Sequence[str] | None = None, texts: Sequence[str] | None = None
+) -> DataFrame:
     """The most recently modified accepted revision per (facility_id, year text), wide.
 
     Keys compare exactly, null equal to null. A null (missing or unreadable) time ranks
     above every time; among equal times the greatest ``Id`` wins, and rows equal in ``Id``
     are copies of one revision, so the result does not depend on row order.
-    Only ``measures`` are carried (all by default), which keeps the scan narrow.
+    Only ``measures`` and ``texts`` are carried (all by default), which keeps the scan
+    narrow: the kept row is built inside the aggregate, where unused fields cannot be
+    pruned afterwards.
     """
-    accepted = accepted_revisions(raw, measures)
+    accepted = accepted_revisions(raw, measures, texts)
     return keep_latest(accepted, REVISION_KEY, recency_rank("modified", tiebreak=[FD.ID]))
 
 

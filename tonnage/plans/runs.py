@@ -26,7 +26,7 @@ from ..session import table_path
 from ..sources import publish as P
 from ..sources.directory import directory_sites
 from ..sources.reports import accepted_revisions
-from ..operators.latest import keep_latest, recency_rank
+from ..operators.latest import recency_rank
 from . import counties as C
 from . import directory as D
 from . import facilities as FA
@@ -166,7 +166,7 @@ def run_validation(spark: SparkSession, raw: DataFrame, run_date: dt.date, out_d
     year = V.comparison_year(run_date)
     measures = list(dict.fromkeys(C.county_measures(raw.schema) + FA.facility_metric_measures()))
     staged = f"{out_dir}/latest_revisions"
-    P.write_table(R.latest_revisions(raw, measures), staged)
+    P.write_table(R.latest_revisions(raw, measures, [FD.NAME, FD.CLASSIFICATION]), staged)
     latest = spark.read.parquet(staged)
     R.check_periods(R.require_periods(latest, year))
     rows = V.facility_comparison_rows(R.drop_null_year_facilities(latest), raw.schema, year)

@@ -58,24 +58,29 @@ def is_accepted() -> F.Column:
     return (F.col("Status__c") == FD.ACCEPTED_STATUS) & (F.col(FD.RECORD_TYPE_FIELD) == FD.ACCEPTED_RECORD_TYPE)
 
 
-def accepted_revisions(raw: DataFrame, measures: Sequence[str] | None = None) -> DataFrame:
-    """Accepted revisions, wide: text fields, ``facility_id``, ``modified`` and measures.
+OPTIONAL_TEXTS = (FD.NAME, FD.CLASSIFICATION, FD.DROP_OFF, FD.PHONE, FD.WEBSITE)
 
-    ``measures`` names the double columns to carry (all of them by default); NaN is read
-    as null. Repeated export rows stay repeated.
+
+def accepted_revisions(
+    raw: DataFrame, measures: Sequence[str] | None = None, texts: Sequence[str] | None = None
+) -> DataFrame:
+    """Accepted revisions, wide: ``Id``, ``facility_id``, year text, text fields,
+    ``modified`` and measures.
+
+    ``measures`` names the double columns to carry and ``texts`` the optional text fields
+    (name, classification, drop-off flag, phone, website); both default to all. Carrying
+    only what a job needs keeps the Parquet scan narrow. NaN is read as null. Repeated
+    export rows stay repeated.
     """
     require_fields(raw.schema)
     if measures is None:
         measures = FD.measure_columns(raw.schema)
+    wanted = set(OPTIONAL_TEXTS if texts is None else texts)
+    text_cols = [F.col(c) for c in (FD.NAME, FD.YEAR, FD.CLASSIFICATION, FD.DROP_OFF, FD.PHONE, FD.WEBSITE) if c == FD.YEAR or c in wanted]
     return raw.where(is_accepted()).select(
         F.col(FD.ID),
         F.col(FD.FACILITY_ID_FIELD).alias("facility_id"),
-        F.col(FD.NAME),
-        F.col(FD.YEAR),
-        F.col(FD.CLASSIFICATION),
-        F.col(FD.DROP_OFF),
-        F.col(FD.PHONE),
-        F.col(FD.WEBSITE),
+        *text_cols,
         parse_revision_time(FD.MODIFIED_TEXT).alias("modified"),
         *[F.expr(f"{sql.nan_to_null(sql.ident(m))} AS {sql.ident(m)}") for m in measures],
     )
