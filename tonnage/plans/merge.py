@@ -72,7 +72,9 @@ def merge_batch(
     rank = recency_rank("modified", tiebreak=[FD.ID])
     # Reduce the batch first: the partial aggregate combines a hot key on the map side.
     incoming = keep_latest(accepted_revisions(batch), [*REVISION_KEY], rank).withColumn(BUCKET, bucket_of(n_buckets))
-    touched = sorted(int(r[BUCKET]) for r in incoming.select(BUCKET).distinct().collect())
+    # The touched buckets need only the key columns (at most n_buckets values reach the driver).
+    keys = accepted_revisions(batch, [], []).select(bucket_of(n_buckets).alias(BUCKET)).distinct()
+    touched = sorted(int(r[BUCKET]) for r in keys.collect())
     if touched:
         stored_paths = [buckets[str(b)] for b in touched if str(b) in buckets]
         combined = incoming

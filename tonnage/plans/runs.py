@@ -160,8 +160,8 @@ def run_validation(spark: SparkSession, raw: DataFrame, run_date: dt.date, out_d
     Fails first when the comparison year or the year before has no rows. Writes the wide
     report (rate columns first) as ``validation_<run date>.csv`` with a header under
     ``out_dir`` and returns ``{"wide": ..., "long": ..., "path": ...}``. The latest
-    revisions and the county summary are written once to ``out_dir`` and every comparison
-    reads them from there.
+    revisions, the facility comparison rows and the county summary are written once to
+    ``out_dir`` and every comparison reads them from there.
     """
     year = V.comparison_year(run_date)
     measures = list(dict.fromkeys(C.county_measures(raw.schema) + FA.facility_metric_measures()))
@@ -169,7 +169,8 @@ def run_validation(spark: SparkSession, raw: DataFrame, run_date: dt.date, out_d
     P.write_table(R.latest_revisions(raw, measures, [FD.NAME, FD.CLASSIFICATION]), staged)
     latest = spark.read.parquet(staged)
     R.check_periods(R.require_periods(latest, year))
-    rows = V.facility_comparison_rows(R.drop_null_year_facilities(latest), raw.schema, year)
+    P.write_table(V.facility_comparison_rows(R.drop_null_year_facilities(latest), raw.schema, year), f"{out_dir}/facility_rows")
+    rows = spark.read.parquet(f"{out_dir}/facility_rows")
     P.write_table(C.county_summary(latest, raw.schema), f"{out_dir}/county_summary")
     summary = spark.read.parquet(f"{out_dir}/county_summary")
     metrics = C.statewide_metrics(summary)
