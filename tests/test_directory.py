@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from tonnage.plans import directory as D
 from tonnage.sources.directory import directory_sites
 
@@ -61,7 +63,7 @@ def test_open_located_sites_and_rejects(spark):
     sites = directory_sites(spark, _lines(spark, LINES), _headers(spark))
     open_sites = D.open_located_sites(sites)
     assert sorted(r["row_id"] for r in open_sites.collect()) == [1, 4]
-    placed = spark.createDataFrame([(1, "Alder"), (4, None)], "row_id long, county_name string")
+    placed = open_sites.withColumn("county_name", F.when(F.col("row_id") == 1, F.lit("Alder")))
     rejects = {r["row_id"]: r["reasons"] for r in D.directory_rejects(sites, placed).collect()}
     assert rejects == {2: ["no_coordinates", "not_open"], 3: ["zero_coordinates"], 4: ["no_county"]}
 

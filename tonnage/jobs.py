@@ -330,13 +330,13 @@ def county_boundaries(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _placed(spark: SparkSession, source_dir: str, open_sites: DataFrame) -> DataFrame:
-    shapes = D.county_shapes_utm(_table(spark, source_dir, "county_lookup"))
-    return D.site_county(D.site_points_utm(open_sites), shapes)
+    return D.placed_sites(open_sites, D.county_shapes_utm(_table(spark, source_dir, "county_lookup")))
 
 
 def site_county(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each open located site with the county containing it (null when none)."""
-    return _placed(spark, source_dir, D.open_located_sites(_sites(spark, source_dir)))
+    points = D.site_points_utm(D.open_located_sites(_sites(spark, source_dir)))
+    return D.site_county(points, D.county_shapes_utm(_table(spark, source_dir, "county_lookup")))
 
 
 def directory_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -346,8 +346,7 @@ def directory_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _overlay(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
-    sites = D.open_located_sites(_sites(spark, source_dir))
-    sited = D.sites_with_county(sites, _placed(spark, source_dir, sites))
+    sited = _placed(spark, source_dir, D.open_located_sites(_sites(spark, source_dir)))
     _, latest = _latest(spark, source_dir, list(FD.DIVERSION_COLUMNS), CONTACT_TEXTS)
     return D.directory_tonnage_overlay(sited, _facility_summary(latest), publication_year(spark))
 

@@ -42,12 +42,23 @@ def county_shapes_utm(lookup: DataFrame) -> DataFrame:
     return lookup.select("objectid", "NAME", project_polygon(F.col("SHAPE")).alias("SHAPE"))
 
 
-def site_county(points_utm: DataFrame, shapes_utm: DataFrame, **join_options) -> DataFrame:
-    """One row per (site, county strictly containing it); one null-county row otherwise.
+def placed_sites(open_sites: DataFrame, shapes_utm: DataFrame, **join_options) -> DataFrame:
+    """Open located sites with ``county_name``: one row per county strictly containing the
+    site, or one row with a null county.
 
-    County names are title-cased on the (small) county table before the join.
+    The site rows themselves go through the point-in-polygon join (projected coordinates
+    are dropped afterwards), so no second join back to the sites is needed. County names
+    are title-cased on the small county table before the join.
     """
     counties = shapes_utm.select(title_case("NAME").alias("county_name"), "SHAPE")
+    projected = project_points(open_sites, "longitude", "latitude", "_x", "_y").drop("srid")
+    placed = points_in_polygons(projected, counties, "_x", "_y", "SHAPE", **join_options)
+    return placed.drop("_x", "_y")
+
+
+def site_county(points_utm: DataFrame, shapes_utm: DataFrame, **join_options) -> DataFrame:
+    """One row per (site, county strictly containing it); one null-county row otherwise."""
+    counties = shapes_utm.select(title_case("NAME").alias("county_name"), "SHAPE")
     placed = points_in_polygons(points_utm.select("row_id", "x", "y"), counties, "x", "y", "SHAPE", **join_options)
     return placed.select("row_id", "county_name")
 
@@ -55,32 +66,22 @@ def site_county(points_utm: DataFrame, shapes_utm: DataFrame, **join_options) ->
 def directory_rejects(sites: DataFrame, placed: DataFrame) -> DataFrame:
     """Directory lines left out of the facility layer or not placed, with sorted reasons.
 
-    ``placed`` is the site-to-county table of the open located sites.
+    ``placed`` is :func:`placed_sites` of the open located sites. A site left out by the
+    open-and-located filter gets its filter reasons; an open located site can only be
+    rejected for lacking a county, which shows as its single null-county row. The two
+    parts are disjoint, so the result is a union of two filters with no join.
     """
-    unplaced = (
-        placed.groupBy("row_id")
-        .agg(F.count("county_name").alias("_n_counties"))
-        .where(F.col("_n_counties") == 0)
-        .select("row_id", F.lit(True).alias("_no_county"))
-    )
     lat, lon = F.col("latitude"), F.col("longitude")
     checks = [
         ("no_coordinates", lat.isNull() | lon.isNull()),
-        ("no_county", F.coalesce(F.col("_no_county"), F.lit(False))),
         ("not_open", ~F.coalesce(F.col("status").isin(*OPEN_STATUSES), F.lit(False))),
         ("zero_coordinates", F.coalesce(lat == 0, F.lit(False)) | F.coalesce(lon == 0, F.lit(False))),
     ]
     reasons = F.array_sort(F.filter(F.array(*[F.when(c, F.lit(n)) for n, c in checks]), lambda x: x.isNotNull()))
-    return (
-        sites.join(unplaced, on="row_id", how="left")
-        .select("row_id", "sheet", "id_", "status", "latitude", "longitude", reasons.alias("reasons"))
-        .where(F.size("reasons") > 0)
-    )
-
-
-def sites_with_county(open_sites: DataFrame, placed: DataFrame) -> DataFrame:
-    """Open located sites with ``county_name`` (one row per containing county)."""
-    return open_sites.join(placed, on="row_id", how="left")
+    cols = ["row_id", "sheet", "id_", "status", "latitude", "longitude"]
+    left_out = sites.select(*cols, reasons.alias("reasons")).where(F.size("reasons") > 0)
+    unplaced = placed.where(F.col("county_name").isNull()).select(*cols, F.array(F.lit("no_county")).alias("reasons"))
+    return left_out.unionByName(unplaced)
 
 
 def directory_tonnage_overlay(

@@ -124,9 +124,9 @@ def refresh(
     def facilities() -> DataFrame:
         latest = stage.read("latest")
         sites = D.open_located_sites(stage.read("sites"))
-        placed = D.site_county(D.site_points_utm(sites), D.county_shapes_utm(read["county_lookup"]))
+        placed = D.placed_sites(sites, D.county_shapes_utm(read["county_lookup"]))
         summary = FA.facility_summary(FA.facility_tons_diverted(latest), R.latest_per_facility(latest))
-        overlaid, _ = D.directory_tonnage_overlay(D.sites_with_county(sites, placed), summary, year)
+        overlaid, _ = D.directory_tonnage_overlay(placed, summary, year)
         fields = [r["field_name"] for r in read["layer_fields"].orderBy("position").limit(10_000).collect()]
         return D.facility_layer(overlaid, fields, run_date)
 
