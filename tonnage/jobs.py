@@ -22,10 +22,11 @@ from .plans import facilities as FA
 from .plans import materials as M
 from .plans import reports as R
 from .plans import validation as V
-from .plans.runs import refresh, run_validation
+from .plans.runs import refresh, run_validation, write_quarantine
 from .session import (
     OUTPUT_DIR_CONF,
     PUBLISH_DIR_CONF,
+    QUARANTINE_DIR_CONF,
     new_run_dir,
     publication_year,
     run_date,
@@ -79,9 +80,15 @@ def scan_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.scan_reports(_reports(spark, source_dir))
 
 
+def _quarantine_root(spark: SparkSession) -> str:
+    return spark.conf.get(QUARANTINE_DIR_CONF, None) or f"{work_dir(spark)}/quarantine"
+
+
 def report_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Revisions the summaries leave out or cannot read, with every reason."""
-    return R.report_rejects(_reports(spark, source_dir))
+    """Revisions the summaries leave out or cannot read, with every reason, written to
+    their own quarantine table."""
+    rejected = R.report_rejects(_reports(spark, source_dir))
+    return write_quarantine(spark, rejected, _quarantine_root(spark), "report_rejects")
 
 
 def dedupe_latest(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -340,9 +347,11 @@ def site_county(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def directory_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Directory lines the facility layer leaves out or cannot place, with reasons."""
+    """Directory lines the facility layer leaves out or cannot place, with reasons,
+    written to their own quarantine table."""
     sites = _sites(spark, source_dir)
-    return D.directory_rejects(sites, _placed(spark, source_dir, D.open_located_sites(sites)))
+    rejected = D.directory_rejects(sites, _placed(spark, source_dir, D.open_located_sites(sites)))
+    return write_quarantine(spark, rejected, _quarantine_root(spark), "directory_rejects")
 
 
 def _overlay(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:

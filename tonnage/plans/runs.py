@@ -21,6 +21,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .. import __version__
 from .. import fields as FD
 from ..session import table_path
 from ..sources import publish as P
@@ -96,6 +97,16 @@ class _Stage:
         return self.spark.read.parquet(self.done[name]["path"])
 
 
+def write_quarantine(spark: SparkSession, rejected: DataFrame, root: str, name: str) -> DataFrame:
+    """Write rejected rows as a new committed version of table ``name`` under ``root`` and
+    return the table as written."""
+    table_root = f"{root}/{name}"
+    path = f"{table_root}/versions/attempt={P.new_attempt_id()}"
+    rows = P.write_table(rejected, path)
+    P.commit(spark, table_root, {"tables": {name: path}, "rows": rows})
+    return spark.read.parquet(path)
+
+
 def refresh(
     spark: SparkSession,
     source_dir: str,
@@ -111,7 +122,7 @@ def refresh(
     """
     started = dt.datetime.now(dt.timezone.utc)
     paths = [table_path(source_dir, n) for n in INPUTS]
-    snapshot = P.input_fingerprint(spark, paths) + f"-{run_date.isoformat()}-{year}"
+    snapshot = P.input_fingerprint(spark, paths) + f"-{run_date.isoformat()}-{year}-v{__version__}"
     stage = _Stage(spark, publish_root, snapshot.replace("/", "_"), stop_after)
     read = {n: spark.read.parquet(table_path(source_dir, n)) for n in INPUTS}
     schema = read["facility_reports"].schema

@@ -19,6 +19,8 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 # Where refreshes publish and where validation reports are written, when set.
 PUBLISH_DIR_CONF = "spark.tonnage.publishDir"
 OUTPUT_DIR_CONF = "spark.tonnage.outputDir"
+# Where rejected report revisions and directory lines are written, when set.
+QUARANTINE_DIR_CONF = "spark.tonnage.quarantineDir"
 
 
 def build_session(app: str = "tonnage", master: str | None = None, shuffle_partitions: int | None = None) -> SparkSession:
