@@ -104,3 +104,13 @@ def test_validation_run_writes_dated_csv_with_rate_columns_first(spark, sample,
     long = out["long"]
     assert long.where("level = 'county' AND name = 'Statewide including out-of-state materials'").count() == 6
     assert long.where("level = 'state'").count() == 6
+
+
+def test_quarantine_writes_a_committed_table(spark, sample, scratch):
+    from tonnage.plans.runs import write_quarantine
+
+    rejected = R.report_rejects(_raw(spark, sample))
+    written = write_quarantine(spark, rejected, f"{scratch}/q", "report_rejects")
+    record = P.current(spark, f"{scratch}/q/report_rejects")
+    assert record["rows"] == rejected.count() == written.count()
+    assert_same_rows(written.collect(), rejected.collect(), rel=0, label="quarantine")
