@@ -1,11 +1,13 @@
 """Upserting batches of report revisions into a stored latest-revision table.
 
-The stored table keeps one row per (facility_id, year text), wide, split into hash
-buckets of that key. A batch rewrites only the buckets its keys fall in: for each touched
-bucket the stored rows and the batch's accepted rows are reduced with the same keep-latest
-rule as :func:`tonnage.plans.reports.latest_revisions`, written to a fresh folder, and a
-commit record maps every bucket to its current folder (untouched buckets keep theirs).
-Readers follow the latest commit, so the table is never seen partly merged.
+The stored table keeps one row per (facility_id, year text), wide, split into parts by
+the report year the text reads as and by a hash bucket of the key. New revisions
+concern recent report years (corrections arrive a few years late at most), so a batch
+touches the parts of a few years only: for each touched part the stored rows and the
+batch's accepted rows are reduced with the same keep-latest rule as
+:func:`tonnage.plans.reports.latest_revisions`, written to a fresh folder, and a commit
+record maps every part to its current folder (untouched parts keep theirs). Readers
+follow the latest commit, so the table is never seen partly merged.
 
 Each commit also names the batch it merged. A batch already named in the log is skipped,
 and merging a batch twice would change nothing anyway: keep-latest is idempotent,
@@ -18,13 +20,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import fields as FD
+from ..functions import parse_year
 from ..operators.latest import keep_latest, recency_rank
 from ..sources import publish as P
 from ..sources.reports import accepted_revisions
 from .reports import REVISION_KEY
 
-DEFAULT_BUCKETS = 64
+DEFAULT_BUCKETS = 16
 BUCKET = "bucket"
+YEAR_PART = "year_part"
+
+
+def year_part() -> F.Column:
+    """Report year a row is stored under (malformed and missing year texts under -1)."""
+    return F.coalesce(parse_year(FD.YEAR), F.lit(-1))
 
 
 def bucket_of(n_buckets: int) -> F.Column:
@@ -45,12 +54,19 @@ def batch_merged(spark: SparkSession, table_root: str, batch_id: str) -> bool:
     return texts.where(F.get_json_object("value", "$.batch") == batch_id).limit(1).count() > 0
 
 
-def read_latest_table(spark: SparkSession, table_root: str) -> DataFrame | None:
-    """The stored latest-revision table (wide), or None before the first merge."""
+def _part_key(year: int, bucket: int) -> str:
+    return f"{year}/{bucket}"
+
+
+def read_latest_table(spark: SparkSession, table_root: str, years: set[int] | None = None) -> DataFrame | None:
+    """The stored latest-revision table (wide), or None before the first merge.
+
+    With ``years``, only the parts of those report years are read.
+    """
     record = P.current(spark, table_root)
     if record is None:
         return None
-    paths = list(record["buckets"].values())
+    paths = [p for k, p in record["buckets"].items() if years is None or int(k.split("/")[0]) in years]
     return spark.read.parquet(*paths) if paths else None
 
 
@@ -70,25 +86,27 @@ def merge_batch(
     buckets: dict[str, str] = dict(record["buckets"]) if record else {}
 
     rank = recency_rank("modified", tiebreak=[FD.ID])
+    routing = {YEAR_PART: year_part(), BUCKET: bucket_of(n_buckets)}
     # Reduce the batch first: the partial aggregate combines a hot key on the map side.
-    incoming = keep_latest(accepted_revisions(batch), [*REVISION_KEY], rank).withColumn(BUCKET, bucket_of(n_buckets))
-    # The touched buckets need only the key columns (at most n_buckets values reach the driver).
-    keys = accepted_revisions(batch, [], []).select(bucket_of(n_buckets).alias(BUCKET)).distinct()
-    touched = sorted(int(r[BUCKET]) for r in keys.collect())
+    incoming = keep_latest(accepted_revisions(batch), [*REVISION_KEY], rank).withColumns(routing)
+    # The touched parts need only the key columns; at most (report years x buckets) pairs
+    # reach the driver.
+    parts = accepted_revisions(batch, [], []).select(*[c.alias(n) for n, c in routing.items()]).distinct()
+    touched = sorted((int(r[YEAR_PART]), int(r[BUCKET])) for r in parts.collect())
     if touched:
-        stored_paths = [buckets[str(b)] for b in touched if str(b) in buckets]
+        stored_paths = [buckets[_part_key(*t)] for t in touched if _part_key(*t) in buckets]
         combined = incoming
         if stored_paths:
-            stored = spark.read.parquet(*stored_paths).withColumn(BUCKET, bucket_of(n_buckets))
+            stored = spark.read.parquet(*stored_paths).withColumns(routing)
             combined = stored.unionByName(incoming)
         # Both sides hold at most one row per key now, so this shuffle is skew-free, and the
-        # keep-latest below reuses its partitioning.
+        # keep-latest below reuses its partitioning: each task holds one hash bucket.
         merged = keep_latest(combined.repartition(n_buckets, *REVISION_KEY), [*REVISION_KEY], rank)
         attempt = P.new_attempt_id()
         version = f"{table_root}/versions/attempt={attempt}"
-        merged.write.mode("errorifexists").partitionBy(BUCKET).parquet(version)
-        for b in touched:
-            buckets[str(b)] = f"{version}/{BUCKET}={b}"
+        merged.write.mode("errorifexists").partitionBy(YEAR_PART, BUCKET).parquet(version)
+        for y, b in touched:
+            buckets[_part_key(y, b)] = f"{version}/{YEAR_PART}={y}/{BUCKET}={b}"
     P.commit(spark, table_root, {"batch": batch_id, "n_buckets": n_buckets, "buckets": buckets})
     return True
 

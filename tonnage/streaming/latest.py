@@ -9,9 +9,9 @@ watermark is used: a revision may arrive years late and must still win if it is
 so no arrival is ever dropped.
 
 The county summary is kept per year text. After a batch is merged, only the year texts
-the batch touched are recomputed from the stored table; the rows of every other year
-text are carried over from the previous summary version, and the new version is committed
-as a whole.
+the batch touched are recomputed, reading only the stored table's parts for those report
+years; the rows of every other year text are carried over from the previous summary
+version, and the new version is committed as a whole.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from .. import fields as FD
 from ..plans import counties as C
-from ..plans.merge import DEFAULT_BUCKETS, merge_batch, read_latest_table
+from ..plans.merge import DEFAULT_BUCKETS, merge_batch, read_latest_table, year_part
 from ..sources import publish as P
 
 
@@ -87,7 +87,12 @@ def county_summary_stream(
         if done is not None and done.where(F.get_json_object("value", "$.batch") == batch_key).limit(1).count() > 0:
             return
         touched = batch.select(F.col(FD.YEAR).alias("_touched")).where(F.col("_touched").isNotNull()).distinct()
-        latest = read_latest_table(spark, table_root).select(FD.YEAR, *measures)
+        # Only the report years the batch touched are read back (a bounded list of years).
+        years = {int(r[0]) for r in batch.select(year_part()).distinct().collect()}
+        latest = read_latest_table(spark, table_root, years)
+        if latest is None:
+            return
+        latest = latest.select(FD.YEAR, *measures)
         recomputed = C.county_summary_keyed(latest.join(touched, latest[FD.YEAR] == touched["_touched"], "left_semi"), schema)
         previous = P.current(spark, summary_root)
         if previous is not None:
