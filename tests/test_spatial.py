@@ -144,3 +144,30 @@ def test_points_in_polygons_match_brute_force(spark, max_vertices):
 def test_title_case_splits_at_every_non_letter(spark):
     df = spark.createDataFrame([("BASIN RIDGE",), ("O'NEIL-X",), ("élan vital",)], "n string")
     assert [r[0] for r in df.select(title_case("n")).collect()] == ["Basin Ridge", "O'Neil-X", "Élan Vital"]
+
+
+def test_boundary_check_rejects_open_rings_and_repeated_names(spark):
+    from tonnage.sources.boundaries import check_boundaries, county_boundaries
+
+    good = {"rings": [_square(0, 0, 1, 1)], "srid": 4326}
+    open_ring = {"rings": [_square(0, 0, 1, 1)[:-1]], "srid": 4326}
+    lookup = spark.createDataFrame([(1, "A", good), (2, "A", open_ring)], f"objectid long, NAME string, SHAPE {S.POLYGON_TYPE}")
+    display = spark.createDataFrame([(1, "A County", good)], f"objectid long, name string, SHAPE {S.POLYGON_TYPE}")
+    stats = county_boundaries(lookup, display)
+    rows = {(r["layer"], r["objectid"]): r for r in stats.collect()}
+    assert rows[("lookup", 1)]["closed"] and not rows[("lookup", 2)]["closed"]
+    assert rows[("lookup", 1)]["n_vertices"] == 5 and rows[("display", 1)]["n_rings"] == 1
+    with pytest.raises(ValueError, match="repeated name lookup:A"):
+        check_boundaries(stats)
+
+
+def test_sized_broadcast_falls_back_for_large_tables(spark):
+    from tonnage.operators.sizing import broadcast_if_small
+
+    small = spark.range(10)
+    big = broadcast_if_small(small, max_rows=5)
+    joined = spark.range(100).join(big, "id")
+    plan = joined._jdf.queryExecution().optimizedPlan().toString()
+    assert "broadcast" not in plan.lower()
+    hinted = spark.range(100).join(broadcast_if_small(small, max_rows=50), "id")
+    assert "broadcast" in hinted._jdf.queryExecution().optimizedPlan().toString().lower()

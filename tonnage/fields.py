@@ -119,9 +119,6 @@ REQUIRED_FIELDS = (
     COMPOSTED_TOTAL,
 )
 
-# Text columns of a revision as the scan returns them, in output order.
-TEXT_COLUMNS = (ID, "facility_id", NAME, YEAR, CLASSIFICATION, DROP_OFF, PHONE, WEBSITE)
-
 SHARE_MARKER = "_County"
 
 

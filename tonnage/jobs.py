@@ -12,7 +12,6 @@ those columns, and the accepted-revision filter is pushed into the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from . import fields as FD
 from .plans import counties as C
