@@ -165,14 +165,18 @@ def refresh(
     return audit.select("table_name", "rows_loaded", "duplicate_facilities", "started_at", "finished_at")
 
 
-def run_validation(spark: SparkSession, raw: DataFrame, run_date: dt.date, out_dir: str, single_file: bool = True) -> dict[str, DataFrame]:
+def run_validation(
+    spark: SparkSession, raw: DataFrame, run_date: dt.date, out_dir: str, single_file: bool = False
+) -> dict[str, DataFrame]:
     """The validation run: facility, county and state comparisons of last year.
 
     Fails first when the comparison year or the year before has no rows. Writes the wide
     report (rate columns first) as ``validation_<run date>.csv`` with a header under
-    ``out_dir`` and returns ``{"wide": ..., "long": ..., "path": ...}``. The latest
-    revisions, the facility comparison rows and the county summary are written once to
-    ``out_dir`` and every comparison reads them from there.
+    ``out_dir``: a folder of sorted part files, each with the header (one file only with
+    ``single_file``, which routes the whole report through one task). Returns
+    ``{"wide": ..., "long": ..., "path": ...}``. The latest revisions, the facility
+    comparison rows and the county summary are written once to ``out_dir`` and every
+    comparison reads them from there.
     """
     year = V.comparison_year(run_date)
     measures = list(dict.fromkeys(C.county_measures(raw.schema) + FA.facility_metric_measures()))

@@ -58,15 +58,6 @@ def _commit_texts(spark: SparkSession, root: str) -> DataFrame | None:
     return read_texts(spark, f"{root}/{COMMITS}")
 
 
-def commits(spark: SparkSession, root: str) -> list[dict]:
-    """All commit records under ``root`` in commit order (a short list: one per run)."""
-    texts = _commit_texts(spark, root)
-    if texts is None:
-        return []
-    rows = texts.orderBy("commit").collect()
-    return [dict(json.loads(r["value"]), commit=int(r["commit"])) for r in rows]
-
-
 def current(spark: SparkSession, root: str) -> dict | None:
     """The latest commit record under ``root``, or None when nothing is committed."""
     texts = _commit_texts(spark, root)
