@@ -159,3 +159,18 @@ def test_approx_active_facilities_matches_exact_counts(spark, data_root):
             assert approx[key] == n, key
         else:
             assert abs(approx[key] - n) <= 0.05 * n, key
+
+
+def test_county_share_totals(spark):
+    raw = reports(
+        spark,
+        [
+            dict(facility_id="A", year="2022", Cache_County__c=50, Utah_County__c=25, oos=25),
+            dict(facility_id="B", year="2022", Cache_County__c=80, oos=None),
+            dict(facility_id="C", year=None, Cache_County__c=80),
+        ],
+    )
+    got = {r["facility_id"]: r for r in C.county_share_totals(_latest(raw), raw.schema).collect()}
+    assert set(got) == {"A", "B"}
+    assert (got["A"]["share_total"], got["A"]["n_shares"], got["A"]["off_by"]) == (100, 3, 0)
+    assert (got["B"]["share_total"], got["B"]["n_shares"], got["B"]["off_by"]) == (80, 1, -20)

@@ -170,6 +170,13 @@ def county_layer(spark: SparkSession, source_dir: str) -> DataFrame:
     return C.county_layer(_county_summary(spark, source_dir), _table(spark, source_dir, "county_display"))
 
 
+def county_share_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sum of county and out-of-state shares per dated latest revision, and its gap to 100."""
+    raw = _reports(spark, source_dir)
+    _, latest = _latest(spark, source_dir, FD.share_columns(raw.schema), [])
+    return C.county_share_totals(latest, raw.schema)
+
+
 def approx_active_facilities(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct facilities reporting a positive share per county and year."""
     raw = _reports(spark, source_dir)

@@ -133,3 +133,23 @@ def county_layer(summary: DataFrame, display: DataFrame) -> DataFrame:
     """
     shapes = broadcast_if_small(display.select("name", "SHAPE"))
     return summary.join(shapes, on="name", how="left").select(*summary.columns, "SHAPE")
+
+
+def county_share_totals(latest: DataFrame, schema: StructType) -> DataFrame:
+    """Per dated latest revision: the sum of its county shares and out-of-state share.
+
+    Allocation uses shares as reported, so a report whose shares do not add up to 100
+    over- or under-allocates its tons; ``share_total`` (nulls read as 0), ``n_shares`` (the
+    non-null shares) and ``off_by`` (``share_total`` - 100) show where.
+    """
+    shares = FD.share_columns(schema)
+    total = " + ".join(f"coalesce({ident(s)}, 0D)" for s in shares)
+    count = " + ".join(f"CASE WHEN {ident(s)} IS NULL THEN 0 ELSE 1 END" for s in shares)
+    return latest.where(F.col(FD.YEAR).isNotNull()).select(
+        "facility_id",
+        FD.YEAR,
+        parse_year(FD.YEAR).alias("data_year"),
+        F.expr(total).alias("share_total"),
+        F.expr(count).alias("n_shares"),
+        (F.expr(total) - 100).alias("off_by"),
+    )
