@@ -45,7 +45,7 @@ ALIASES = {
 }
 
 
-def reports(spark: SparkSession, rows: list[dict], counties: tuple[str, ...] = ("Cache_County__c", "Utah_County__c")) -> DataFrame:
+def reports(spark: SparkSession, rows: list[dict], counties: tuple[str, ...] = ("Alder_County__c", "Basin_Ridge_County__c")) -> DataFrame:
     """A report export with one row per dict; keys may use :data:`ALIASES`.
 
     ``facility_id`` and ``record_type`` set the nested fields.

@@ -24,12 +24,12 @@ def test_allocation_and_statewide_row(spark):
     raw = reports(
         spark,
         [
-            dict(facility_id="SW01", year="2022", msw=50, rec=10, comp=0, dig=10, land=80, Cache_County__c=50, Utah_County__c=50),
-            dict(facility_id="SW02", year="2022", msw=50, rec=20, comp=50, dig=0, land=30, Cache_County__c=50, Utah_County__c=50),
+            dict(facility_id="SW01", year="2022", msw=50, rec=10, comp=0, dig=10, land=80, Alder_County__c=50, Basin_Ridge_County__c=50),
+            dict(facility_id="SW02", year="2022", msw=50, rec=20, comp=50, dig=0, land=30, Alder_County__c=50, Basin_Ridge_County__c=50),
         ],
     )
     rows = _by_name(C.county_summary(_latest(raw), raw.schema))
-    for county in ("Cache County", "Utah County"):
+    for county in ("Alder County", "Basin Ridge County"):
         r = rows[county]
         assert (r["county_wide_msw_recycled"], r["county_wide_msw_composted"], r["county_wide_msw_digested"]) == (7.5, 12.5, 2.5)
         assert r["county_wide_msw_landfilled"] == 55
@@ -47,7 +47,7 @@ def test_statewide_includes_out_of_state_but_metrics_exclude_it(spark):
     raw = reports(
         spark,
         [
-            dict(facility_id="SW01", year="2022", msw=100, rec=10, land=10, Cache_County__c=50, oos=50),
+            dict(facility_id="SW01", year="2022", msw=100, rec=10, land=10, Alder_County__c=50, oos=50),
         ],
     )
     summary = C.county_summary(_latest(raw), raw.schema)
@@ -60,9 +60,9 @@ def test_statewide_includes_out_of_state_but_metrics_exclude_it(spark):
 
 def test_statewide_metrics_sum_in_state_rows(spark):
     rows = [
-        ("Cache County", 2022, 10.0, 0.0, 10.0, 80.0),
-        ("Utah County", 2022, 10.0, 0.0, 0.0, 90.0),
-        ("Box Elder County", 2022, 20.0, 50.0, 0.0, 30.0),
+        ("Alder County", 2022, 10.0, 0.0, 10.0, 80.0),
+        ("Basin Ridge County", 2022, 10.0, 0.0, 0.0, 90.0),
+        ("Cedar Flat County", 2022, 20.0, 50.0, 0.0, 30.0),
         ("Out of State", 2022, 100.0, 100.0, 100.0, 700.0),
     ]
     cols = "name string, data_year int, county_wide_msw_recycled double, county_wide_msw_composted double, county_wide_msw_digested double, county_wide_msw_landfilled double"
@@ -106,20 +106,20 @@ def test_year_texts_stay_apart_and_malformed_years_read_minus_one(spark):
     raw = reports(
         spark,
         [
-            dict(facility_id="A", year="2021", msw=100, rec=10, Cache_County__c=100),
-            dict(facility_id="B", year=" 2021", msw=100, rec=20, Cache_County__c=100),
-            dict(facility_id="C", year="FY21", msw=100, rec=40, Cache_County__c=100),
-            dict(facility_id="D", year=None, msw=100, rec=80, Cache_County__c=100),
+            dict(facility_id="A", year="2021", msw=100, rec=10, Alder_County__c=100),
+            dict(facility_id="B", year=" 2021", msw=100, rec=20, Alder_County__c=100),
+            dict(facility_id="C", year="FY21", msw=100, rec=40, Alder_County__c=100),
+            dict(facility_id="D", year=None, msw=100, rec=80, Alder_County__c=100),
         ],
     )
-    rows = C.county_allocation(_latest(raw), raw.schema).where("name = 'Cache County'").collect()
+    rows = C.county_allocation(_latest(raw), raw.schema).where("name = 'Alder County'").collect()
     got = sorted((r["data_year"], r["county_wide_msw_recycled"]) for r in rows)
     assert got == [(-1, 40.0), (2021, 10.0), (2021, 20.0)]
 
 
 def test_recycling_rate_infinity_for_negative_landfill(spark):
-    raw = reports(spark, [dict(facility_id="A", year="2022", msw=100, rec=10, land=-10, Cache_County__c=100)])
-    r = _by_name(C.county_summary(_latest(raw), raw.schema))["Cache County"]
+    raw = reports(spark, [dict(facility_id="A", year="2022", msw=100, rec=10, land=-10, Alder_County__c=100)])
+    r = _by_name(C.county_summary(_latest(raw), raw.schema))["Alder County"]
     assert math.isinf(r["county_wide_msw_recycling_rate"]) and r["county_wide_msw_recycling_rate"] > 0
 
 
@@ -127,8 +127,8 @@ def test_statewide_summary_full_join_and_placeholder(spark):
     raw = reports(
         spark,
         [
-            dict(facility_id="A", year="2022", msw=100, rec=10, contam=0, oos=0, Cache_County__c=100),
-            dict(facility_id="B", year="FY22", msw=100, rec=10, contam=0, oos=0, Cache_County__c=100),
+            dict(facility_id="A", year="2022", msw=100, rec=10, contam=0, oos=0, Alder_County__c=100),
+            dict(facility_id="B", year="FY22", msw=100, rec=10, contam=0, oos=0, Alder_County__c=100),
         ],
     )
     latest = _latest(raw)
@@ -165,9 +165,9 @@ def test_county_share_totals(spark):
     raw = reports(
         spark,
         [
-            dict(facility_id="A", year="2022", Cache_County__c=50, Utah_County__c=25, oos=25),
-            dict(facility_id="B", year="2022", Cache_County__c=80, oos=None),
-            dict(facility_id="C", year=None, Cache_County__c=80),
+            dict(facility_id="A", year="2022", Alder_County__c=50, Basin_Ridge_County__c=25, oos=25),
+            dict(facility_id="B", year="2022", Alder_County__c=80, oos=None),
+            dict(facility_id="C", year=None, Alder_County__c=80),
         ],
     )
     got = {r["facility_id"]: r for r in C.county_share_totals(_latest(raw), raw.schema).collect()}

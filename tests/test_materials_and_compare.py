@@ -102,18 +102,18 @@ def test_facility_comparison_percent_and_shares(spark):
     raw = reports(
         spark,
         [
-            dict(facility_id="SW01", year="2024", name="A", cls="Class 1", msw=10, Cache_County__c=80, rec=1),
-            dict(facility_id="SW01", year="2025", name="A", cls="Class 1", msw=100, Cache_County__c=40, rec=1),
+            dict(facility_id="SW01", year="2024", name="A", cls="Class 1", msw=10, Alder_County__c=80, rec=1),
+            dict(facility_id="SW01", year="2025", name="A", cls="Class 1", msw=100, Alder_County__c=40, rec=1),
         ],
     )
     rows = V.facility_comparison_rows(R.drop_null_year_facilities(R.latest_revisions(raw)), raw.schema, 2025)
     metric = V.facility_metric_yoy(rows, 2025).collect()[0]
     assert metric["percent_msw_pct_change"] == pytest.approx(900)
     shares = {r["county"]: r for r in V.facility_share_yoy(rows, raw.schema, 2025).collect()}
-    assert set(shares) == {"Cache_County", "Utah_County"}
-    assert shares["Cache_County"]["pct_change"] == pytest.approx(-50)
+    assert set(shares) == {"Alder_County", "Basin_Ridge_County"}
+    assert shares["Alder_County"]["pct_change"] == pytest.approx(-50)
     wide = V.facility_yoy(rows, raw.schema, 2025)
-    assert "Cache_County_pct_change" in wide.columns and len(wide.columns) == 3 + 4 * 8
+    assert "Alder_County_pct_change" in wide.columns and len(wide.columns) == 3 + 4 * 8
 
 
 def test_state_comparison_recomputes_rate_from_sums(spark):
@@ -121,10 +121,10 @@ def test_state_comparison_recomputes_rate_from_sums(spark):
 
     cols = "name string, data_year int, county_wide_msw_recycled double, county_wide_msw_composted double, county_wide_msw_digested double, county_wide_msw_landfilled double"
     rows = [
-        ("Cache County", 2024, 1.0, 0.0, 1.0, 10.0),
-        ("Utah County", 2024, 1.0, 50.0, 0.0, 40.0),
-        ("Cache County", 2025, 2.0, 0.0, 0.0, 30.0),
-        ("Utah County", 2025, 2.0, 60.0, 0.0, 70.0),
+        ("Alder County", 2024, 1.0, 0.0, 1.0, 10.0),
+        ("Basin Ridge County", 2024, 1.0, 50.0, 0.0, 40.0),
+        ("Alder County", 2025, 2.0, 0.0, 0.0, 30.0),
+        ("Basin Ridge County", 2025, 2.0, 60.0, 0.0, 70.0),
     ]
     summary = C.with_totals(spark.createDataFrame(rows, cols), "county_wide_msw", 0.0)
     r = V.state_yoy(C.statewide_metrics(summary), 2025).collect()[0]

@@ -55,10 +55,6 @@ def _raw(spark, sample):
     return spark.read.parquet(f"{sample}/facility_reports.parquet")
 
 
-def _contract_rows(df):
-    return df.select(*[F.col(c) for c in df.columns]).collect()
-
-
 def test_merges_in_any_order_equal_latest_revisions(spark, sample, scratch):
     raw = _raw(spark, sample)
     expected = R.latest_revisions(raw).collect()
