@@ -16,7 +16,9 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import threading
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,6 +75,7 @@ class _Stage:
         self.attempt = P.new_attempt_id()
         self.stop_after = stop_after
         self.written = 0
+        self.lock = threading.Lock()
         done = P.read_texts(spark, f"{self.dir}/_done")
         self.done: dict[str, dict] = {}
         if done is not None:
@@ -81,16 +84,19 @@ class _Stage:
                 self.done[rec["table"]] = rec
 
     def table(self, name: str, build: Callable[[], DataFrame]) -> tuple[str, int]:
-        if name in self.done:
-            rec = self.done[name]
-            return rec["path"], int(rec["rows"])
-        if self.stop_after is not None and self.written >= self.stop_after:
-            raise RuntimeError(f"refresh stopped before writing {name}")
+        with self.lock:
+            if name in self.done:
+                rec = self.done[name]
+                return rec["path"], int(rec["rows"])
+            if self.stop_after is not None and self.written >= self.stop_after:
+                raise RuntimeError(f"refresh stopped before writing {name}")
+            self.written += 1
         path = f"{self.dir}/{name}/attempt={self.attempt}"
         rows = P.write_table(build(), path)
-        P.write_record(self.spark, f"{self.dir}/_done/table={name}/attempt={self.attempt}", {"table": name, "path": path, "rows": rows})
-        self.done[name] = {"table": name, "path": path, "rows": rows}
-        self.written += 1
+        record = {"table": name, "path": path, "rows": rows}
+        P.write_record(self.spark, f"{self.dir}/_done/table={name}/attempt={self.attempt}", record)
+        with self.lock:
+            self.done[name] = record
         return path, rows
 
     def read(self, name: str) -> DataFrame:
@@ -117,8 +123,8 @@ def refresh(
 ) -> DataFrame:
     """Rebuild and publish the five tables from one snapshot; return this run's audit rows.
 
-    ``stop_after`` stops the run (raising) after that many table writes; it exists to
-    exercise restarts.
+    ``stop_after`` stops the run (raising) after that many table writes have started; it
+    exists to exercise restarts.
     """
     started = dt.datetime.now(dt.timezone.utc)
     paths = [table_path(source_dir, n) for n in INPUTS]
@@ -151,7 +157,10 @@ def refresh(
         "materials_composted": lambda: M.publishable(M.materials_composted(stage.read("latest"))),
         "statewide": statewide,
     }
-    written = {name: stage.table(f"published_{name}", build) for name, build in builders.items()}
+    # The five tables are independent: their jobs run concurrently and share the cluster.
+    with ThreadPoolExecutor(max_workers=len(builders)) as pool:
+        futures = {name: pool.submit(stage.table, f"published_{name}", build) for name, build in builders.items()}
+        written = {name: f.result() for name, f in futures.items()}
 
     tables = {name: path for name, (path, _) in written.items()}
     tables["duplicate_report"] = dup_path
