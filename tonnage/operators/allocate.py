@@ -1,9 +1,11 @@
 """Percentage allocation: spread per-row amounts over share columns and sum per group.
 
-The sums are taken in one wide aggregate (one buffer per share and amount) and the
-small result is stacked into one row per share afterwards. Compared with unpivoting
-the shares first, this does not multiply the input rows by the number of shares, and
-the partial aggregate still combines each group on the map side before the shuffle.
+The share columns are unpivoted (Spark's ``Expand``, which keeps null shares) next to
+the few value columns the amounts need, and summed per (group, share column) with one
+buffer per amount. Both steps run inside whole-stage code generation; a single wide
+aggregate with one buffer per share and amount would exceed Spark's field limit for
+generated code and run interpreted. The partial aggregate combines each group on the map
+side, so the shuffle carries one row per group and share column per input partition.
 """
 
 from __future__ import annotations
@@ -14,49 +16,48 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.sqltext import ident, sum0, text
-from .stack import stack_rows
 
 Amount = Callable[[str], str]
-
-
-def _slot(i: int, name: str) -> str:
-    return f"_share{i}_{name}"
+SHARE_COLUMN = "_share_column"
+SHARE_VALUE = "_share_value"
 
 
 def share_sums(
-    df: DataFrame, group_cols: Sequence[str], shares: Sequence[str], amounts: Mapping[str, Amount]
+    df: DataFrame,
+    group_cols: Sequence[str],
+    shares: Sequence[str],
+    amounts: Mapping[str, Amount],
+    value_cols: Sequence[str],
 ) -> DataFrame:
-    """Per group, for each share column and amount: sum of ``amount(share / 100)``.
+    """Per group and share column: for each amount, the sum of ``amount(share / 100)``.
 
     ``amounts`` maps an output name to a function from the SQL text of the row's share
-    fraction to the SQL text of its amount; a product with a null factor adds nothing and
-    an empty sum is 0. Shares are used as reported, never rescaled.
+    fraction to the SQL text of its amount, over ``value_cols``; a product with a null
+    factor adds nothing and an empty sum is 0. Shares are used as reported, never
+    rescaled. Every (group, share column) pair present in the input gets a row, even when
+    all its shares are null.
     """
-    aggs = [
-        F.expr(f"{sum0(fn(f'({ident(s)} / 100)'))} AS {ident(_slot(i, name))}")
-        for i, s in enumerate(shares)
-        for name, fn in amounts.items()
-    ]
-    return df.groupBy(*group_cols).agg(*aggs)
+    keep = [*group_cols, *value_cols]
+    long = df.select(*keep, *shares).unpivot(keep, list(shares), SHARE_COLUMN, SHARE_VALUE)
+    aggs = [F.expr(f"{sum0(fn(f'({SHARE_VALUE} / 100)'))} AS {ident(name)}") for name, fn in amounts.items()]
+    return long.groupBy(*group_cols, SHARE_COLUMN).agg(*aggs)
 
 
 def share_rows(
-    wide: DataFrame,
+    sums: DataFrame,
     group_cols: Sequence[str],
-    labels: Sequence[str],
+    labels: Mapping[str, str],
     amount_names: Sequence[str],
     total_label: str | None = None,
 ) -> DataFrame:
-    """Stack :func:`share_sums` output to one row per (group, share) with a ``name`` label.
+    """:func:`share_sums` output with a ``name`` label per share column.
 
-    With ``total_label``, a further row per group carries the sum of all share rows.
+    With ``total_label``, a further row per group carries the sum of its share rows; it is
+    summed from the small per-share result, not from the input.
     """
-    rows = [
-        {"name": text(label), **{n: ident(_slot(i, n)) for n in amount_names}} for i, label in enumerate(labels)
-    ]
-    if total_label is not None:
-        total = {"name": text(total_label)}
-        for n in amount_names:
-            total[n] = " + ".join(ident(_slot(i, n)) for i in range(len(labels)))
-        rows.append(total)
-    return stack_rows(wide, group_cols, rows)
+    cases = " ".join(f"WHEN {text(col)} THEN {text(label)}" for col, label in labels.items())
+    rows = sums.select(*group_cols, F.expr(f"CASE {SHARE_COLUMN} {cases} END").alias("name"), *amount_names)
+    if total_label is None:
+        return rows
+    totals = sums.groupBy(*group_cols).agg(*[F.sum(n).alias(n) for n in amount_names])
+    return rows.unionByName(totals.select(*group_cols, F.lit(total_label).alias("name"), *amount_names))

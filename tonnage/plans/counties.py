@@ -3,7 +3,7 @@
 All of these start from the latest revisions and group by the raw year text, so two
 texts that read as the same year stay apart until a job pools them by ``data_year``.
 Grouping by year text has very few groups; the partial aggregate reduces every input
-partition to one row per year before the shuffle.
+partition to a few rows per year before the shuffle.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ def county_measures(schema: StructType) -> list[str]:
     return [FD.MSW_PERCENT, *FD.share_columns(schema), FD.RECYCLED, FD.COMPOSTED, FD.DIGESTED, FD.LANDFILLED]
 
 
-def _allocation_wide(latest: DataFrame, schema: StructType) -> tuple[DataFrame, list[str]]:
+def _allocation_sums(latest: DataFrame, schema: StructType) -> tuple[DataFrame, dict[str, str]]:
     shares = FD.share_columns(schema)
     m = f"({ident(FD.MSW_PERCENT)} / 100)"
     amounts = {
@@ -42,8 +42,9 @@ def _allocation_wide(latest: DataFrame, schema: StructType) -> tuple[DataFrame,
         "county_wide_msw_digested": lambda s: f"{s} * {m} * {ident(FD.DIGESTED)}",
         "county_wide_msw_landfilled": lambda s: f"{s} * {ident(FD.LANDFILLED)}",
     }
+    values = [FD.MSW_PERCENT, FD.RECYCLED, FD.COMPOSTED, FD.DIGESTED, FD.LANDFILLED]
     dated = latest.where(F.col(FD.YEAR).isNotNull())
-    return share_sums(dated, [FD.YEAR], shares, amounts), [FD.share_label(s) for s in shares]
+    return share_sums(dated, [FD.YEAR], shares, amounts, values), {s: FD.share_label(s) for s in shares}
 
 
 def _tons_columns(prefix: str) -> list[str]:
@@ -53,9 +54,9 @@ def _tons_columns(prefix: str) -> list[str]:
 def county_allocation(latest: DataFrame, schema: StructType) -> DataFrame:
     """Per year text and share column: shares of municipal tons recycled, composted,
     digested, and of landfilled tons (landfilled is not scaled by the municipal percent)."""
-    wide, labels = _allocation_wide(latest, schema)
+    sums, labels = _allocation_sums(latest, schema)
     tons = _tons_columns("county_wide_msw")
-    rows = share_rows(wide, [FD.YEAR], labels, tons)
+    rows = share_rows(sums, [FD.YEAR], labels, tons)
     return rows.select("name", parse_year(FD.YEAR).alias("data_year"), *tons)
 
 
@@ -69,9 +70,9 @@ def with_totals(df: DataFrame, prefix: str, zero_over_zero: float | None) -> Dat
 
 def county_summary_keyed(latest: DataFrame, schema: StructType) -> DataFrame:
     """:func:`county_summary` with the raw year text of each row in ``_year_text``."""
-    wide, labels = _allocation_wide(latest, schema)
+    sums, labels = _allocation_sums(latest, schema)
     tons = _tons_columns("county_wide_msw")
-    rows = share_rows(wide, [FD.YEAR], labels, tons, total_label=STATEWIDE)
+    rows = share_rows(sums, [FD.YEAR], labels, tons, total_label=STATEWIDE)
     out = rows.select("name", parse_year(FD.YEAR).alias("data_year"), *tons, F.col(FD.YEAR).alias(YEAR_TEXT_COLUMN))
     return with_totals(out, "county_wide_msw", 0.0)
 
