@@ -25,7 +25,7 @@ QUARANTINE_DIR_CONF = "spark.tonnage.quarantineDir"
 
 def build_session(app: str = "tonnage", master: str | None = None, shuffle_partitions: int | None = None) -> SparkSession:
     """A session with the settings the jobs assume: UTC time zone, adaptive execution with
-    skew-join splitting, and no web UI."""
+    skew-join splitting, a generated-code size limit the JIT can compile, and no web UI."""
     b = SparkSession.builder.appName(app)
     if master:
         b = b.master(master)
@@ -34,6 +34,9 @@ def build_session(app: str = "tonnage", master: str | None = None, shuffle_parti
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        # The full-width report stages generate methods too large for the JVM's JIT; above
+        # this size Spark runs them operator by operator instead, which is faster here.
+        .config("spark.sql.codegen.hugeMethodLimit", "8000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
