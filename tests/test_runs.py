@@ -49,6 +49,7 @@ def test_refresh_restart_equals_clean_refresh(spark, sample, scratch):
     assert {r["table_name"]: r["rows_loaded"] for r in rerun} == {r["table_name"]: r["rows_loaded"] for r in audit}
     assert spark.read.parquet(f"{restart_root}/audit").count() == len(PUBLISHED)
     assert {r["rows_loaded"] for r in rerun if r["table_name"] == "counties"} == {len(clean["counties"])}
+    assert P.read_committed(spark, restart_root, "facilities").count() == len(clean["facilities"])
 
 
 def _raw(spark, sample):
