@@ -16,6 +16,8 @@ DEFAULT_PUBLICATION_YEAR = 2025
 RUN_DATE_CONF = "spark.tonnage.runDate"
 PUBLICATION_YEAR_CONF = "spark.tonnage.publicationYear"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+# Shared folder for written intermediate tables where no checkpoint folder is set.
+WORK_CONF = "spark.tonnage.workDir"
 # Where refreshes publish and where validation reports are written, when set.
 PUBLISH_DIR_CONF = "spark.tonnage.publishDir"
 OUTPUT_DIR_CONF = "spark.tonnage.outputDir"
@@ -64,19 +66,17 @@ def table_path(source_dir: str, name: str) -> str:
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for written intermediate tables and commit records.
 
-    This is the cluster's ``spark.checkpoint.dir``. Only in local mode, when it is unset,
-    a fresh local folder is made and registered as the checkpoint folder.
+    This is the cluster's ``spark.checkpoint.dir``, or ``spark.tonnage.workDir`` where that is
+    unset. Only in local mode, when both are unset, a fresh local folder is made and kept in
+    ``spark.tonnage.workDir`` for the session.
     """
-    value = spark.conf.get(CHECKPOINT_CONF, None)
-    if not value:
-        value = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
+    value = spark.conf.get(CHECKPOINT_CONF, None) or spark.conf.get(WORK_CONF, None)
     if value:
         return value.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"{CHECKPOINT_CONF} must name a shared folder on a cluster")
     value = tempfile.mkdtemp(prefix="tonnage-work-")
-    spark.conf.set(CHECKPOINT_CONF, value)
-    spark.sparkContext.setCheckpointDir(value)
+    spark.conf.set(WORK_CONF, value)
     return value
 
 
