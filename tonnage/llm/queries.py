@@ -5,6 +5,8 @@ Every function takes ``(spark, source_dir)`` and returns a DataFrame over the wh
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,13 +14,21 @@ from tonnage.session import table_path
 
 from .exact_copies import exact_groups
 from .licences import licence_statements
+from .packing import packed_pieces
 from .source_mix import mix_counts
+from .token_files import read_token_files, write_token_files
+from .web_archives import read_archives, write_archives
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(source_dir, name))
 
 
+def tokenizer_path(name: str) -> str:
+    """A tokenizer file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def exact_copies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of equal texts and the document of each that stays."""
     return exact_groups(_table(spark, source_dir, "documents"))
@@ -33,3 +43,21 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
 def licence_scan(spark: SparkSession, source_dir: str) -> DataFrame:
     """Licence statements found in the documents."""
     return licence_statements(_table(spark, source_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All documents packed into sequences of 1024 tokens, one row per piece."""
+    pieces = packed_pieces(_table(spark, source_dir, "documents"), tokenizer_path("byte_bpe_50k.json"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def token_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All documents as token ids in addressable files, each document as read back from them."""
+    files = write_token_files(_table(spark, source_dir, "documents"), tokenizer_path("word_bpe_49k.json"), end_id=2)
+    return read_token_files(files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def web_archive_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All pages written to web archives, each record as read back from them."""
+    records = read_archives(write_archives(_table(spark, source_dir, "pages")))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
