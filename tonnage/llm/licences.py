@@ -103,7 +103,7 @@ def licence_statements(
 
     def found(sentence: Column, at: Column) -> Column:
         # A statement on a line of its own may follow or precede a line without an end mark.
-        forms = F.array(sentence, F.regexp_extract(sentence, r"([^\n]*)$", 1), F.regexp_extract(sentence, r"^([^\n]*)", 1))
+        forms = F.array(sentence, F.substring_index(sentence, "\n", -1), F.substring_index(sentence, "\n", 1))
         hits = F.filter(F.transform(forms, lambda s: F.element_at(ids, normalised(s))), lambda x: x.isNotNull())
         return F.struct(at.alias("at"), F.get(hits, F.lit(0)).alias("id"))
 
