@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .staging import staged
-from .tokens import WordEncoder
+from .tokens import word_encoder
 
 SEQUENCE_TOKENS = 1024
 OPEN_WINDOWS = 64
@@ -115,7 +115,7 @@ def packed_pieces(
     end = end_id.to_bytes(4, "little")
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, windows = WordEncoder(tokenizer_file), Windows(size, open_windows)
+        encoder, windows = word_encoder(tokenizer_file), Windows(size, open_windows)
 
         def done() -> Iterator[tuple[int, list]]:
             for batch in batches:

@@ -29,7 +29,7 @@ from tonnage.session import new_run_dir
 
 from .files import open_ranges, write_new
 from .staging import staged
-from .tokens import WordEncoder
+from .tokens import word_encoder
 
 MAGIC = b"DACIDS01"
 RANK_BITS = 512
@@ -119,7 +119,7 @@ def write_token_files(
     folder, end = folder or new_run_dir(docs.sparkSession, "token-files"), end_id.to_bytes(4, "little")
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, partition = WordEncoder(tokenizer_file), TaskContext.get().partitionId()
+        encoder, partition = word_encoder(tokenizer_file), TaskContext.get().partitionId()
         keys, parts, held, number = [], [], 0, 0
 
         def flush() -> pa.RecordBatch:

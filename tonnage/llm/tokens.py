@@ -11,13 +11,21 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 # Unicode white space.
 _SPACE = "\t-\r \x85\xa0  -     　"
+# Latin letters and ASCII marks. Between two of these runs every pattern of the tokenizers here cuts; that holds
+# if no other letter, combining mark or control character follows, and apostrophes may begin a contraction.
+_LETTERS, _MARKS = "A-Za-zÀ-ÖØ-öø-ÿ", "!-&(-/:-@\\[-`{-~"
+_ENDS = "(?![^\t\n\r -~])"
 # Byte-level tokenizers keep white space; one space belongs to the word behind it.
-_WITH_SPACE = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
-# Tokenizers with word ends drop white space.
-_WITHOUT_SPACE = re.compile("[^ \t\n\r]+")
+_WITH_SPACE = re.compile(
+    f" ?[{_LETTERS}]++{_ENDS}| ?[{_MARKS}]++{_ENDS}(?!')| ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
+)
+# Tokenizers with word ends drop white space and case.
+_WITHOUT_SPACE = re.compile(f"[{_LETTERS}]++{_ENDS}|[{_MARKS}]++{_ENDS}(?!')|[^ \t\n\r]+")
+_BEYOND_LATIN = re.compile("[^\x00-\xff]")
 # Words kept by one worker (about 200 bytes each), and the longest word worth keeping.
 MAX_WORDS = 400_000
 MAX_WORD_CHARS = 100
@@ -26,7 +34,10 @@ GROUP_CHARS = 4_000_000
 
 
 class WordEncoder:
-    """Encodes texts with the tokenizer in ``path`` (a ``tokenizers`` JSON file)."""
+    """Encodes texts with the tokenizer in ``path`` (a ``tokenizers`` JSON file).
+
+    Use :func:`word_encoder`, which keeps the words over the tasks of a worker.
+    """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -65,11 +76,15 @@ class WordEncoder:
                 group, chars = [], 0
         yield from self._group(group)
 
+    def _folded(self, text: str) -> str:
+        """The text in lower case where the tokenizer drops case and both agree on what that is."""
+        return text.lower() if self._words is _WITHOUT_SPACE and not _BEYOND_LATIN.search(text) else text
+
     def _group(self, texts: list[str]) -> Iterator[bytes]:
         if self._words is None:
             yield from self._encode(texts)
             return
-        split = [None if any(s in t for s in self._specials) else self._words.findall(t) for t in texts]
+        split = [None if any(s in t for s in self._specials) else self._words.findall(self._folded(t)) for t in texts]
         new = list(set().union(*(w for w in split if w)) - self._ids.keys())
         self._ids.update(zip(new, self._encode(new)))
         get = self._ids.__getitem__
@@ -81,3 +96,9 @@ class WordEncoder:
         long = [w for w in new[:room] if len(w) > MAX_WORD_CHARS]
         for word in long + new[room:]:
             del self._ids[word]
+
+
+@lru_cache(maxsize=2)
+def word_encoder(path: str) -> WordEncoder:
+    """The worker's encoder for the tokenizer in ``path``."""
+    return WordEncoder(path)
