@@ -7,14 +7,17 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonnage.session import table_path
 
 from .exact_copies import exact_groups
 from .licences import licence_statements
+from .near_copies import near_copy_classes
+from .nearest import nearest_neighbours
 from .packing import packed_pieces
+from .quality import THRESHOLD, fit_quality, quality_scores
 from .source_mix import mix_counts
 from .token_files import read_token_files, write_token_files
 from .web_archives import read_archives, write_archives
@@ -61,3 +64,29 @@ def web_archive_records(spark: SparkSession, source_dir: str) -> DataFrame:
     """All pages written to web archives, each record as read back from them."""
     records = read_archives(write_archives(_table(spark, source_dir, "pages")))
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding."""
+    return nearest_neighbours(_table(spark, source_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def learnable_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality labels without the quarter that is held out to measure the classifier."""
+    return _table(spark, source_dir, "labels").where(~_held_out())
+
+
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+
+
+def text_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The quality score of every document, from a model fitted on the labels that aren't held out."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text")
+    scored = quality_scores(docs, fit_quality(docs, learnable_labels(spark, source_dir)))
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
+
+
+def near_copies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document with its class of near duplicates."""
+    return near_copy_classes(_table(spark, source_dir, "documents"))
