@@ -18,6 +18,7 @@ from .near_copies import near_copy_classes
 from .nearest import nearest_neighbours
 from .packing import packed_pieces
 from .quality import THRESHOLD, fit_quality, quality_scores
+from .repeated_passages import without_repeats
 from .source_mix import mix_counts
 from .token_files import read_token_files, write_token_files
 from .web_archives import read_archives, write_archives
@@ -90,3 +91,10 @@ def text_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document with its class of near duplicates."""
     return near_copy_classes(_table(spark, source_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What stays of every document without strings of 200 bytes that occur more than once."""
+    found = without_repeats(_table(spark, source_dir, "documents"))
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["start"])
+    return found.select("doc_id", "n_bytes", n_removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
