@@ -9,8 +9,9 @@ to the weighted Jaccard similarity. Points are drawn in the order of time and on
 has one, so a long text costs little more than reading it.
 
 Texts that agree in a band of components are candidates. In each band one of them leads, the others
-are compared with it on their full multisets; those that differ from it are compared among
-themselves in the next round, until none is left. Equal multisets are one text from the start, so
+are compared with it on their full multisets; those that differ from it and aren't in its class yet are
+compared among themselves in the next round. After ``ROUNDS`` rounds a link can be missing where
+two texts are alike but neither they nor their classes met in any of the bands they share. Equal multisets are one text from the start, so
 large groups of copies never meet pairwise. Links of at least ``SIMILARITY`` make classes.
 
 Texts with fewer than five words have one shingle of all their words. Null texts and texts
@@ -36,6 +37,8 @@ WORDS = 5
 SIMILARITY = 0.8
 # At a similarity of 0.8 a pair shares none of 24 bands of 5 components in 1 of 14,000 cases.
 BANDS, ROWS = 24, 5
+# Times that the texts of a band are compared, each time with another one that leads.
+ROUNDS = 3
 _WORD = re.compile(r"\w+")
 MAX_WORDS = 400_000
 _STEP, _A, _B = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
@@ -45,7 +48,7 @@ class _WordHashes(dict):
     """64-bit hashes by word."""
 
     def __missing__(self, word: str) -> int:
-        found = int.from_bytes(blake2b(word.encode("utf-8", "replace"), digest_size=8).digest(), "little")
+        found = int.from_bytes(blake2b(word.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
         if len(self) < MAX_WORDS:
             self[word] = found
         return found
@@ -62,14 +65,14 @@ def _mix(x: np.ndarray) -> np.ndarray:
 
 def shingles(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the distinct runs of five words in lower case, and how often each occurs."""
-    words = np.array([_hashes[w] for w in _WORD.findall(text.lower())], "u8")
+    words = np.array([_hashes[w] for w in _WORD.findall(text.lower())], "i8").view("u8")
     n = min(WORDS, len(words))
     if not n:
         return words, np.zeros(0, "i8")
     runs = np.zeros(len(words) - n + 1, "u8")
     for i in range(n):
-        runs = _mix(runs + words[i : i + len(runs)] + _STEP)
-    return np.unique(runs, return_counts=True)
+        runs = runs * _STEP + words[i : i + len(runs)]
+    return np.unique(_mix(runs), return_counts=True)
 
 
 def _uniform(x: np.ndarray) -> np.ndarray:
@@ -141,27 +144,32 @@ def _multisets(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(read, "id long, items array<int>")
 
 
-def _links(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame | None:
-    """Pairs ``a, b`` of texts that share a band and are at least ``similarity`` alike, enough
-    of them to connect all that are. ``members``: ``band, id``."""
-    links, items = None, None
-    while True:
-        lead = members.groupBy("band").agg(F.min(F.struct(F.xxhash64("id", "band"), "id"))["id"].alias("a"), F.count("*").alias("n")).where("n > 1")
+def _classes(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame | None:
+    """``node, component`` of the texts linked to others. ``members``: ``band, id``."""
+    links, items, classes = None, None, None
+    for turn in range(ROUNDS):
+        order = F.struct(F.xxhash64("id", "band", F.lit(turn)), "id")
+        lead = members.groupBy("band").agg(F.min(order)["id"].alias("a"), F.count("*").alias("n")).where("n > 1")
         pairs = staged(members.join(lead, "band").where("id != a").select("band", "a", F.col("id").alias("b")), "near-copies")
+        if classes is not None:
+            # Texts of one class need no further comparison.
+            own = pairs.join(classes.toDF("a", "class_a"), "a", "left").join(classes.toDF("b", "class_b"), "b", "left")
+            pairs = staged(own.where(F.coalesce("class_a", "a") != F.coalesce("class_b", "b")).select("band", "a", "b"), "near-copies")
         if pairs.isEmpty():
-            return links
-        wanted = pairs.select("a", "b").distinct()
+            return classes
         if items is None:
             ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
             items = staged(_multisets(texts.join(ids, "id", "left_semi")), "near-copies")
-        both = wanted.join(items.toDF("b", "items_b"), "b").join(items.toDF("a", "items_a"), "a")
+        both = pairs.select("a", "b").distinct().join(items.toDF("b", "items_b"), "b").join(items.toDF("a", "items_a"), "a")
         # Sizes first: texts whose lengths differ too much can't be alike.
         sizes = F.least(F.size("items_a"), F.size("items_b")) >= similarity * F.greatest(F.size("items_a"), F.size("items_b"))
         common = F.size(F.array_intersect("items_a", "items_b"))
         alike = F.when(sizes, common >= similarity * (F.size("items_a") + F.size("items_b") - common))
         found = staged(both.where(alike).select("a", "b"), "near-copies")
         links = found if links is None else links.unionByName(found)
+        classes = components(links)
         members = staged(pairs.join(found, ["a", "b"], "left_anti").select("band", F.col("b").alias("id")), "near-copies")
+    return classes
 
 
 def near_copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY) -> DataFrame:
@@ -170,10 +178,10 @@ def near_copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     signed = staged(_signatures(texts), "near-copies")
     usable = F.col("id").isNotNull() & F.col("bag").isNotNull()
     distinct = staged(signed.where(usable).groupBy("bag").agg(F.min("id").alias("first"), F.min_by("bands", "id").alias("bands")), "near-copies")
-    links = _links(distinct.select(F.explode("bands").alias("band"), F.col("first").alias("id")), texts, similarity)
+    found = _classes(distinct.select(F.explode("bands").alias("band"), F.col("first").alias("id")), texts, similarity)
     classes = distinct.select("bag", "first")
-    if links is not None:
-        classes = classes.join(components(links).toDF("first", "class"), "first", "left").select("bag", F.coalesce("class", "first").alias("first"))
+    if found is not None:
+        classes = classes.join(found.toDF("first", "class"), "first", "left").select("bag", F.coalesce("class", "first").alias("first"))
     out = signed.select("id", F.when(usable, F.col("bag")).alias("bag")).join(classes, "bag", "left")
     class_id = F.coalesce("first", "id")
     return out.select(F.col("id").alias(id_col), class_id.alias("class_id"), F.col("id").eqNullSafe(class_id).alias("kept"))
