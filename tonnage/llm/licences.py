@@ -102,8 +102,8 @@ def licence_statements(
     rule_table = F.array(*[F.struct(F.lit(len(r)).alias("n"), F.lit(name).alias("licence"), F.array(*map(F.lit, r)).alias("ids")) for name, r in rules])
 
     def found(sentence: Column, at: Column) -> Column:
-        # A statement on a line of its own may follow or precede a line without an end mark.
-        forms = F.array(sentence, F.substring_index(sentence, "\n", -1), F.substring_index(sentence, "\n", 1))
+        # A statement on a line of its own may stand between lines without an end mark.
+        forms = F.concat(F.array(sentence), F.split(sentence, "\n"))
         hits = F.filter(F.transform(forms, lambda s: F.element_at(ids, normalised(s))), lambda x: x.isNotNull())
         return F.struct(at.alias("at"), F.get(hits, F.lit(0)).alias("id"))
 
