@@ -16,6 +16,7 @@ from tonnage.sources import publish as P
 from tonnage.streaming.latest import county_summary_stream, latest_revision_stream
 
 from .compare import assert_same_rows
+from .factory import reports
 
 RUN_DATE = dt.date(2026, 4, 1)
 
@@ -33,12 +34,25 @@ def _published(spark, root):
     return {t: spark.read.parquet(rec["tables"][t]).collect() for t in PUBLISHED}
 
 
-def test_refresh_restart_equals_clean_refresh(spark, sample, scratch):
+def test_refresh_restart_equals_clean_refresh(spark, sample, scratch, monkeypatch):
     clean_root, restart_root = f"{scratch}/clean", f"{scratch}/restart"
     audit = refresh(spark, sample, clean_root, RUN_DATE, 2025).collect()
     assert sorted(r["table_name"] for r in audit) == sorted(PUBLISHED)
+    write, calls = P.write_table, []
+
+    def write_and_stop(df, path, fmt="parquet"):
+        calls.append(path)
+        if len(calls) == 6:
+            df.limit(1).write.parquet(f"{path}/_temporary/0")
+            raise RuntimeError("stopped during a write")
+        return write(df, path, fmt)
+
+    monkeypatch.setattr(P, "write_table", write_and_stop)
     with pytest.raises(RuntimeError, match="stopped"):
-        refresh(spark, sample, restart_root, RUN_DATE, 2025, stop_after=5)
+        refresh(spark, sample, restart_root, RUN_DATE, 2025)
+    monkeypatch.undo()
+    # A run can also stop while it writes a commit record.
+    os.makedirs(f"{restart_root}/{P.COMMITS}/attempt=stopped/_temporary")
     # A stopped run commits nothing and appends no audit rows.
     assert P.current(spark, restart_root) is None
     assert not os.path.exists(f"{restart_root}/audit")
@@ -50,6 +64,13 @@ def test_refresh_restart_equals_clean_refresh(spark, sample, scratch):
     assert spark.read.parquet(f"{restart_root}/audit").count() == len(PUBLISHED)
     assert {r["rows_loaded"] for r in rerun if r["table_name"] == "counties"} == {len(clean["counties"])}
     assert P.read_committed(spark, restart_root, "facilities").count() == len(clean["facilities"])
+    assert "conflict" in P.current(spark, restart_root)["tables"]["overlay_conflicts"]
+    # After a finished run nothing is reused, and a commit that stopped doesn't block later ones.
+    os.makedirs(f"{restart_root}/{P.COMMITS}/attempt=stopped2")
+    before = P.current(spark, restart_root)
+    refresh(spark, sample, restart_root, RUN_DATE, 2025)
+    after = P.current(spark, restart_root)
+    assert after["commit"] == before["commit"] + 1 and not set(after["tables"].values()) & set(before["tables"].values())
 
 
 def _raw(spark, sample):
@@ -88,6 +109,16 @@ def test_streaming_restart_gives_latest_revisions_and_county_summary(spark, samp
     assert_same_rows(summary.collect(), expected.collect(), rel=1e-9, label="stream summary")
 
 
+def test_validation_csv_keeps_texts_as_they_are(spark, scratch):
+    # Names made up for the test: edge spaces, quotes and a line break.
+    names = ["Foo", "Foo ", ' "Foo"', "F\noo, 2"]
+    rows = [dict(facility_id="SW01", year=y, name=n, cls="Class 1", msw=50, rec=3) for n in names for y in ("2024", "2025")]
+    raw = reports(spark, [dict(r, facility_id=f"SW0{i // 2}") for i, r in enumerate(rows)])
+    for _ in range(2):  # one output folder serves many runs
+        out = run_validation(spark, raw, RUN_DATE, f"{scratch}/csv")
+        assert {r["name"] for r in out["wide"].where("level = 'facility'").collect()} == set(names)
+
+
 def test_validation_run_writes_dated_csv_with_rate_columns_first(spark, sample, scratch):
     out = run_validation(spark, _raw(spark, sample), RUN_DATE, f"{scratch}/validation")
     assert out["path"].endswith("validation_2026-04-01.csv")

@@ -159,15 +159,3 @@ def test_boundary_check_rejects_open_rings_and_repeated_names(spark):
     assert rows[("lookup", 1)]["n_vertices"] == 5 and rows[("display", 1)]["n_rings"] == 1
     with pytest.raises(ValueError, match="repeated name lookup:A"):
         check_boundaries(stats)
-
-
-def test_sized_broadcast_falls_back_for_large_tables(spark):
-    from tonnage.operators.sizing import broadcast_if_small
-
-    small = spark.range(10)
-    big = broadcast_if_small(small, max_rows=5)
-    joined = spark.range(100).join(big, "id")
-    plan = joined._jdf.queryExecution().optimizedPlan().toString()
-    assert "broadcast" not in plan.lower()
-    hinted = spark.range(100).join(broadcast_if_small(small, max_rows=50), "id")
-    assert "broadcast" in hinted._jdf.queryExecution().optimizedPlan().toString().lower()

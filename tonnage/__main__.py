@@ -5,7 +5,7 @@
     python -m tonnage --list
 
 Without ``--output`` the first rows are printed. Settings given with ``--conf key=value``
-are applied to the session before the job runs.
+are those of the new session.
 """
 
 from __future__ import annotations
@@ -46,10 +46,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in registry or not args.source_dir:
         parser.error("give a job name from --list and a source folder")
 
-    spark = build_session(master=args.master)
-    for item in args.conf:
-        key, _, value = item.partition("=")
-        spark.conf.set(key, value)
+    spark = build_session(master=args.master, conf=dict(item.split("=", 1) for item in args.conf))
     if args.run_date:
         spark.conf.set(RUN_DATE_CONF, args.run_date)
     if args.publication_year:

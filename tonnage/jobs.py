@@ -300,12 +300,6 @@ def refresh_all(spark: SparkSession, source_dir: str) -> DataFrame:
     return refresh(spark, source_dir, _publish_root(spark), run_date(spark), publication_year(spark))
 
 
-def refresh_restart(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Finish a refresh that stopped part way: tables the stopped run of the same snapshot
-    completed are reused, the rest are written, and all five are committed together."""
-    return refresh(spark, source_dir, _publish_root(spark), run_date(spark), publication_year(spark))
-
-
 # Directory and spatial -----------------------------------------------------------------
 
 
@@ -377,7 +371,7 @@ def overlay_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _layer_fields(spark: SparkSession, source_dir: str) -> list[str]:
-    rows = _table(spark, source_dir, "layer_fields").orderBy("position").limit(10_000).collect()
+    rows = _table(spark, source_dir, "layer_fields").orderBy("position").collect()
     return [r["field_name"] for r in rows]
 
 

@@ -16,7 +16,6 @@ from .. import fields as FD
 from ..functions import finite_or_null, parse_year, safe_ratio, sum0
 from ..functions.sqltext import ident
 from ..operators.allocate import share_rows, share_sums
-from ..operators.sizing import broadcast_if_small
 from ..operators.spatial import SRID_LONLAT, fixed_point
 
 TONS = ("recycled", "composted", "digested", "landfilled")
@@ -132,7 +131,7 @@ def county_layer(summary: DataFrame, display: DataFrame) -> DataFrame:
 
     The display layer holds one shape per county; it is broadcast once measured small.
     """
-    shapes = broadcast_if_small(display.select("name", "SHAPE"))
+    shapes = display.select("name", "SHAPE")
     return summary.join(shapes, on="name", how="left").select(*summary.columns, "SHAPE")
 
 

@@ -17,8 +17,10 @@ from __future__ import annotations
 import datetime as dt
 import json
 import threading
+import zlib
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,20 +68,26 @@ def duplicates_from_counts(latest: DataFrame) -> DataFrame:
     return dup.groupBy("facility_id").agg(F.array_join(F.array_sort(F.collect_set(FD.YEAR)), ", ").alias("years"))
 
 
+def source_hash() -> str:
+    """Hash of the library's source, so that changed code doesn't reuse tables that older code staged."""
+    found = 0
+    for path in sorted(Path(__file__).parents[1].rglob("*.py")):
+        found = zlib.crc32(path.read_bytes(), found)
+    return f"{found:08x}"
+
+
 class _Stage:
     """Staged tables of one snapshot: reuse finished ones, write the rest once."""
 
-    def __init__(self, spark: SparkSession, root: str, snapshot: str, stop_after: int | None = None):
+    def __init__(self, spark: SparkSession, root: str, snapshot: str):
         self.spark = spark
         self.dir = f"{root}/_staging/snapshot={snapshot}"
         self.attempt = P.new_attempt_id()
-        self.stop_after = stop_after
-        self.written = 0
         self.lock = threading.Lock()
         done = P.read_texts(spark, f"{self.dir}/_done")
         self.done: dict[str, dict] = {}
         if done is not None:
-            for r in done.where(F.col("value").isNotNull()).limit(10_000).collect():
+            for r in done.where(F.col("value").isNotNull()).collect():
                 rec = json.loads(r["value"])
                 self.done[rec["table"]] = rec
 
@@ -88,9 +96,6 @@ class _Stage:
             if name in self.done:
                 rec = self.done[name]
                 return rec["path"], int(rec["rows"])
-            if self.stop_after is not None and self.written >= self.stop_after:
-                raise RuntimeError(f"refresh stopped before writing {name}")
-            self.written += 1
         path = f"{self.dir}/{name}/attempt={self.attempt}"
         rows = P.write_table(build(), path)
         record = {"table": name, "path": path, "rows": rows}
@@ -119,17 +124,17 @@ def refresh(
     publish_root: str,
     run_date: dt.date,
     year: int,
-    stop_after: int | None = None,
 ) -> DataFrame:
     """Rebuild and publish the five tables from one snapshot; return this run's audit rows.
 
-    ``stop_after`` stops the run (raising) after that many table writes have started; it
-    exists to exercise restarts.
+    A run that stopped before its commit is finished by the next one on the same inputs, which
+    reuses the tables it completed. After a commit every table is built anew.
     """
     started = dt.datetime.now(dt.timezone.utc)
     paths = [table_path(source_dir, n) for n in INPUTS]
     snapshot = P.input_fingerprint(spark, paths) + f"-{run_date.isoformat()}-{year}-v{__version__}"
-    stage = _Stage(spark, publish_root, snapshot.replace("/", "_"), stop_after)
+    last = P.current(spark, publish_root)
+    stage = _Stage(spark, publish_root, f"{snapshot}-{source_hash()}-after-{last['commit'] if last else 0}")
     read = {n: spark.read.parquet(table_path(source_dir, n)) for n in INPUTS}
     schema = read["facility_reports"].schema
 
@@ -138,13 +143,16 @@ def refresh(
     stage.table("county_summary", lambda: C.county_summary(stage.read("latest"), schema))
     dup_path, n_dup = stage.table("duplicate_report", lambda: duplicates_from_counts(stage.read("latest")))
 
-    def facilities() -> DataFrame:
+    def overlay() -> tuple[DataFrame, DataFrame]:
         latest = stage.read("latest")
         sites = D.open_located_sites(stage.read("sites"))
         placed = D.placed_sites(sites, D.county_shapes_utm(read["county_lookup"]))
         summary = FA.facility_summary(FA.facility_tons_diverted(latest), R.latest_per_facility(latest))
-        overlaid, _ = D.directory_tonnage_overlay(placed, summary, year)
-        fields = [r["field_name"] for r in read["layer_fields"].orderBy("position").limit(10_000).collect()]
+        return D.directory_tonnage_overlay(placed, summary, year)
+
+    def facilities() -> DataFrame:
+        overlaid, _ = overlay()
+        fields = [r["field_name"] for r in read["layer_fields"].orderBy("position").collect()]
         return D.facility_layer(overlaid, fields, run_date)
 
     def statewide() -> DataFrame:
@@ -164,6 +172,7 @@ def refresh(
 
     tables = {name: path for name, (path, _) in written.items()}
     tables["duplicate_report"] = dup_path
+    tables["overlay_conflicts"], _ = stage.table("overlay_conflicts", lambda: overlay()[1])
     P.commit(spark, publish_root, {"snapshot": snapshot, "run_id": stage.attempt, "tables": tables})
     finished = dt.datetime.now(dt.timezone.utc)
     audit = spark.createDataFrame(
@@ -174,12 +183,17 @@ def refresh(
     return audit.select("table_name", "rows_loaded", "duplicate_facilities", "started_at", "finished_at")
 
 
+# Texts are written as they are, edge spaces included, with quotes doubled.
+CSV_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
+
+
 def run_validation(
     spark: SparkSession, raw: DataFrame, run_date: dt.date, out_dir: str, single_file: bool = False
 ) -> dict[str, DataFrame]:
     """The validation run: facility, county and state comparisons of last year.
 
-    Fails first when the comparison year or the year before has no rows. Writes the wide
+    Fails before anything is written when the comparison year or the year before has no rows.
+    Every run has a new folder under ``out_dir``. Writes the wide
     report (rate columns first) as ``validation_<run date>.csv`` with a header under
     ``out_dir``: a folder of sorted part files, each with the header (one file only with
     ``single_file``, which routes the whole report through one task). Returns
@@ -188,11 +202,13 @@ def run_validation(
     comparison reads them from there.
     """
     year = V.comparison_year(run_date)
+    # Keeping the latest revisions never removes a year, so the accepted rows show which there are.
+    R.check_periods(R.require_periods(accepted_revisions(raw, []), year))
+    out_dir = f"{out_dir}/run={P.new_attempt_id()}"
     measures = list(dict.fromkeys(C.county_measures(raw.schema) + FA.facility_metric_measures()))
     staged = f"{out_dir}/latest_revisions"
     P.write_table(R.latest_revisions(raw, measures, [FD.NAME, FD.CLASSIFICATION]), staged)
     latest = spark.read.parquet(staged)
-    R.check_periods(R.require_periods(latest, year))
     P.write_table(V.facility_comparison_rows(R.drop_null_year_facilities(latest), raw.schema, year), f"{out_dir}/facility_rows")
     rows = spark.read.parquet(f"{out_dir}/facility_rows")
     P.write_table(C.county_summary(latest, raw.schema), f"{out_dir}/county_summary")
@@ -201,6 +217,6 @@ def run_validation(
     wide = V.validation_report(V.facility_yoy(rows, raw.schema, year), V.county_yoy(summary, year), V.state_yoy(metrics, year))
     path = f"{out_dir}/validation_{run_date.isoformat()}.csv"
     report = V.csv_ready(wide)
-    (report.coalesce(1) if single_file else report).write.mode("errorifexists").option("header", True).csv(path)
+    (report.coalesce(1) if single_file else report).write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
     long = V.validation_changes_long(rows, raw.schema, summary, metrics, year)
-    return {"wide": spark.read.option("header", True).schema(wide.schema).csv(path), "long": long, "path": path}
+    return {"wide": spark.read.options(**CSV_OPTIONS, multiLine=True).schema(wide.schema).csv(path), "long": long, "path": path}

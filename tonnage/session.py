@@ -25,9 +25,10 @@ OUTPUT_DIR_CONF = "spark.tonnage.outputDir"
 QUARANTINE_DIR_CONF = "spark.tonnage.quarantineDir"
 
 
-def build_session(app: str = "tonnage", master: str | None = None, shuffle_partitions: int | None = None) -> SparkSession:
+def build_session(app: str = "tonnage", master: str | None = None, shuffle_partitions: int | None = None, conf: dict[str, str] | None = None) -> SparkSession:
     """A session with the settings the jobs assume: UTC time zone, adaptive execution with
-    skew-join splitting, a generated-code size limit the JIT can compile, and no web UI."""
+    skew-join splitting, a generated-code size limit the JIT can compile, and no web UI.
+    ``conf`` adds settings or replaces these."""
     b = SparkSession.builder.appName(app)
     if master:
         b = b.master(master)
@@ -44,6 +45,8 @@ def build_session(app: str = "tonnage", master: str | None = None, shuffle_parti
     )
     if shuffle_partitions:
         b = b.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    for key, value in (conf or {}).items():
+        b = b.config(key, value)
     return b.getOrCreate()
 
 

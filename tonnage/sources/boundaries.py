@@ -35,7 +35,7 @@ def check_boundaries(stats: DataFrame) -> None:
     """Raise ``ValueError`` when a name repeats within a layer or a shape is not closed."""
     repeated = stats.groupBy("layer", "name").count().where(F.col("count") > 1).select("layer", "name")
     open_shapes = stats.where(~F.col("closed")).select("layer", "name")
-    problems = [f"repeated name {r['layer']}:{r['name']}" for r in repeated.limit(20).collect()]
-    problems += [f"shape not closed {r['layer']}:{r['name']}" for r in open_shapes.limit(20).collect()]
+    problems = [f"repeated name {r['layer']}:{r['name']}" for r in repeated.collect()]
+    problems += [f"shape not closed {r['layer']}:{r['name']}" for r in open_shapes.collect()]
     if problems:
         raise ValueError("boundary layers are not well formed: " + "; ".join(problems))

@@ -25,8 +25,6 @@ UOCC_SHEET = "UOCCs"
 # The sheet's own tons-diverted column is dropped: reports are the source of tonnage.
 DROPPED_PREFIX = "tons_of_material_diverted_from_"
 NUMERIC_COLUMNS = ("latitude", "longitude", "gallons_of_used_oil_collected_f")
-# A sheet wider than this is not a directory sheet; guards the driver-side mapping.
-MAX_HEADERS = 10_000
 
 
 def normalized_headers(headers: DataFrame) -> DataFrame:
@@ -46,9 +44,7 @@ def normalized_headers(headers: DataFrame) -> DataFrame:
 
 def header_mapping(headers: DataFrame) -> list[tuple[str, int, str]]:
     """The normalized header mapping on the driver (bounded by the sheets' width)."""
-    rows = normalized_headers(headers).limit(MAX_HEADERS + 1).collect()
-    if len(rows) > MAX_HEADERS:
-        raise ValueError(f"more than {MAX_HEADERS} directory headers; not a directory sheet")
+    rows = normalized_headers(headers).collect()
     return [(r["sheet"], int(r["position"]), r["column"]) for r in rows]
 
 

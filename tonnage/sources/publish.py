@@ -1,10 +1,12 @@
 """Publishing tables so that readers never see a partly written one.
 
 Every table version is written once into a fresh folder and never modified. A version
-becomes visible only through a commit record: a one-row JSON dataset written to its own
-``commit=<n>`` folder under ``_commits``. Spark moves a dataset's single part file into
-place at job commit, so a record is either absent or complete; readers take the highest
-committed number. Stopped writes leave unreferenced folders behind, which readers ignore.
+becomes visible only through a commit record: a one-row JSON dataset written to a folder of
+its own under ``_commits``. Spark moves a dataset's single part file into place at job
+commit, so a record is either absent or complete. The record holds its number, and readers
+take the highest. A stopped write leaves at most a folder without a record, which readers
+and later commits ignore. One writer at a time commits to a root; of two records with one number
+every reader takes the same one.
 
 Only Spark's reader and writer are used, so the same code runs on any file system Spark
 can write to. Nothing is deleted: old versions stay until an operator prunes them.
@@ -63,19 +65,16 @@ def current(spark: SparkSession, root: str) -> dict | None:
     texts = _commit_texts(spark, root)
     if texts is None:
         return None
-    row = texts.orderBy(F.col("commit").desc()).first()
-    return dict(json.loads(row["value"]), commit=int(row["commit"])) if row else None
+    number = F.get_json_object("value", "$.commit").cast("long")
+    row = texts.where(number.isNotNull()).orderBy(number.desc(), "value").first()
+    return json.loads(row["value"]) if row else None
 
 
 def commit(spark: SparkSession, root: str, record: dict) -> int:
-    """Add a commit record with the next number and return that number.
-
-    The folder of a number is written with ``errorifexists``, so two writers racing for
-    one number cannot both succeed.
-    """
+    """Add a commit record with the next number and return that number."""
     last = current(spark, root)
     number = (last["commit"] + 1) if last else 1
-    write_record(spark, f"{root}/{COMMITS}/commit={number:010d}", record)
+    write_record(spark, f"{root}/{COMMITS}/attempt={new_attempt_id()}", dict(record, commit=number))
     return number
 
 
