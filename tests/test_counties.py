@@ -20,86 +20,52 @@ def _by_name(df, year=2022):
     return {r["name"]: r for r in df.where(f"data_year = {year}").collect()}
 
 
-def test_allocation_and_statewide_row(spark):
+def test_shares_split_tons_between_counties_and_out_of_state(spark):
     raw = reports(
         spark,
         [
-            dict(facility_id="SW01", year="2022", msw=50, rec=10, comp=0, dig=10, land=80, Alder_County__c=50, Basin_Ridge_County__c=50),
-            dict(facility_id="SW02", year="2022", msw=50, rec=20, comp=50, dig=0, land=30, Alder_County__c=50, Basin_Ridge_County__c=50),
-        ],
-    )
-    rows = _by_name(C.county_summary(_latest(raw), raw.schema))
-    for county in ("Alder County", "Basin Ridge County"):
-        r = rows[county]
-        assert (r["county_wide_msw_recycled"], r["county_wide_msw_composted"], r["county_wide_msw_digested"]) == (7.5, 12.5, 2.5)
-        assert r["county_wide_msw_landfilled"] == 55
-        assert r["county_wide_msw_diverted_total"] == 22.5
-        assert r["county_wide_msw_recycling_rate"] == pytest.approx(22.5 / 77.5 * 100)
-    state = rows["Statewide"]
-    assert (state["county_wide_msw_recycled"], state["county_wide_msw_landfilled"]) == (15, 110)
-    assert state["county_wide_msw_recycling_rate"] == pytest.approx(22.5 / 77.5 * 100)
-    # Every share column yields a row even when all shares are null; 0/0 reads as 0 here.
-    oos = rows["Out of State"]
-    assert oos["county_wide_msw_recycled"] == 0 and oos["county_wide_msw_recycling_rate"] == 0
-
-
-def test_statewide_includes_out_of_state_but_metrics_exclude_it(spark):
-    raw = reports(
-        spark,
-        [
-            dict(facility_id="SW01", year="2022", msw=100, rec=10, land=10, Alder_County__c=50, oos=50),
+            dict(facility_id="SW11", year="2019", msw=40, rec=25, comp=5, dig=0, land=60, Alder_County__c=20, Basin_Ridge_County__c=70, oos=10),
+            dict(facility_id="SW12", year="2019", msw=100, rec=0, comp=30, dig=6, land=9, Alder_County__c=100),
+            dict(facility_id="SW13", year="2018", msw=100, rec=7, comp=0, dig=0, land=3),
         ],
     )
     summary = C.county_summary(_latest(raw), raw.schema)
-    rows = _by_name(summary)
-    assert rows["Statewide"]["county_wide_msw_recycled"] == 10
-    metrics = C.statewide_metrics(summary).collect()[0]
-    assert metrics["statewide_msw_recycled"] == 5
-    assert metrics["statewide_msw_landfilled"] == 5
-
-
-def test_statewide_metrics_sum_in_state_rows(spark):
-    rows = [
-        ("Alder County", 2022, 10.0, 0.0, 10.0, 80.0),
-        ("Basin Ridge County", 2022, 10.0, 0.0, 0.0, 90.0),
-        ("Cedar Flat County", 2022, 20.0, 50.0, 0.0, 30.0),
-        ("Out of State", 2022, 100.0, 100.0, 100.0, 700.0),
-    ]
-    cols = "name string, data_year int, county_wide_msw_recycled double, county_wide_msw_composted double, county_wide_msw_digested double, county_wide_msw_landfilled double"
-    summary = C.with_totals(spark.createDataFrame(rows, cols), "county_wide_msw", 0.0)
-    r = C.statewide_metrics(summary).collect()[0]
-    assert (r["statewide_msw_recycled"], r["statewide_msw_composted"], r["statewide_msw_digested"], r["statewide_msw_landfilled"]) == (40, 50, 10, 200)
-    assert r["statewide_msw_diverted_total"] == 100
-    assert r["statewide_msw_recycling_rate"] == pytest.approx(100 / 300 * 100)
-
-
-def _recovery(spark, contam_2022=(50, 0), oos_second=0):
-    rows = [
-        dict(facility_id="A", year="2022", msw=100, oos=0, contam=contam_2022[0], rec=50),
-        dict(facility_id="B", year="2022", msw=100, oos=oos_second, contam=contam_2022[1], rec=100),
-        dict(facility_id="A", year="2023", msw=100, oos=0, contam=50, rec=50),
-        dict(facility_id="B", year="2023", msw=100, oos=oos_second, contam=50, rec=40),
-    ]
-    raw = reports(spark, rows)
-    return {r["data_year"]: r["annual_recycling_uncontaminated_rate"] for r in C.recovery_rate(_latest(raw)).collect()}
+    rows = _by_name(summary, 2019)
+    # recycled, composted, digested (municipal part only), landfilled, diverted
+    expected = {
+        "Alder County": (2, 30.4, 6, 21, 38.4),
+        "Basin Ridge County": (7, 1.4, 0, 42, 8.4),
+        "Out of State": (1, 0.2, 0, 6, 1.2),
+        "Statewide": (10, 32, 6, 69, 48),
+    }
+    for name, tons in expected.items():
+        got = [rows[name][f"county_wide_msw_{t}"] for t in ("recycled", "composted", "digested", "landfilled", "diverted_total")]
+        assert got == pytest.approx(tons), name
+        assert rows[name]["county_wide_msw_recycling_rate"] == pytest.approx(tons[4] / (tons[4] + tons[3]) * 100)
+    # Shares that nobody filled in still give a row, with a rate of 0.
+    unshared = _by_name(summary, 2018)
+    assert set(unshared) == set(expected)
+    assert all(r["county_wide_msw_recycled"] == 0 == r["county_wide_msw_recycling_rate"] for r in unshared.values())
+    # The in-state figures leave out of state out and take the rate from the sums.
+    state = C.statewide_metrics(summary).where("data_year = 2019").collect()[0]
+    assert [state[f"statewide_msw_{t}"] for t in ("recycled", "composted", "digested", "landfilled")] == pytest.approx([9, 31.8, 6, 63])
+    assert state["statewide_msw_recycling_rate"] == pytest.approx(46.8 / 109.8 * 100)
 
 
 def test_recovery_rate(spark):
-    assert _recovery(spark) == {2022: pytest.approx(75), 2023: pytest.approx(50)}
-
-
-def test_recovery_rate_null_contamination_keeps_numerator_only(spark):
-    rates = _recovery(spark, contam_2022=(None, None))
-    assert rates[2022] is None and rates[2023] == pytest.approx(50)
-
-
-def test_recovery_rate_out_of_state_removes_tons(spark):
-    assert _recovery(spark, oos_second=100) == {2022: pytest.approx(50), 2023: pytest.approx(50)}
-
-
-def test_recovery_rate_fully_contaminated_gives_zero(spark):
-    raw = reports(spark, [dict(facility_id="A", year="2022", msw=100, oos=0, contam=100, rec=10)])
-    assert C.recovery_rate(_latest(raw)).collect()[0]["annual_recycling_uncontaminated_rate"] == 0
+    def pair(year, first, second):
+        # 18 and 6 in-state municipal tons
+        return [
+            dict(facility_id="SW21", year=year, msw=80, oos=25, rec=30, contam=first),
+            dict(facility_id="SW22", year=year, msw=50, oos=0, rec=12, contam=second),
+        ]
+
+    raw = reports(spark, pair("2019", 10, 40) + pair("2020", None, 40) + pair("2021", None, None) + pair("2022", 100, 40))
+    rates = {r["data_year"]: r["annual_recycling_uncontaminated_rate"] for r in C.recovery_rate(_latest(raw)).collect()}
+    assert rates[2019] == pytest.approx(80)  # 24 of 20 + 10 tons received
+    assert rates[2020] == pytest.approx(240)  # a null contamination counts in the tons recycled only
+    assert rates[2021] is None
+    assert rates[2022] == 0  # nothing but contamination: no end of tons received
 
 
 def test_year_texts_stay_apart_and_malformed_years_read_minus_one(spark):

@@ -17,15 +17,24 @@ from .factory import reports
 PAPER = "Total_Paper_Materials_recycled__c"
 
 
-@pytest.mark.parametrize(("msw", "oos", "amount"), [(100, 0, 20), (50, 0, 10), (100, 50, 10), (50, 50, 5)])
-def test_weighted_material_amounts(spark, msw, oos, amount):
-    rows = [dict(facility_id=f, year="2022", cls="Recycling", msw=msw, oos=oos, rec=10, **{PAPER: 10}) for f in "ab"]
-    raw = reports(spark, rows)
-    got = {r["material"]: r for r in M.materials_recycled(R.latest_revisions(raw)).collect()}
-    assert len(got) == 13
-    assert got["Paper and Paperboard"]["amount"] == amount
-    assert got["Paper and Paperboard"]["percent"] == 1.0
-    assert got["Combined Total of Material Recycled"]["percent"] == 1.0
+def test_weighted_material_amounts(spark):
+    yard = "Total_Yard_Trimmings_received_C__c"
+    raw = reports(
+        spark,
+        [
+            dict(facility_id="SW31", year="2020", cls="Recycling", msw=60, oos=50, rec=40, **{PAPER: 10}),  # weight 0.3
+            dict(facility_id="SW32", year="2020", cls="Recycling", msw=25, oos=None, rec=16, **{PAPER: 8}),  # weight 0.25
+            dict(facility_id="SW33", year="2020", cls="Composts", msw=50, oos=20, **{FD.COMPOSTED_TOTAL: 30, yard: 12}),  # weight 0.4
+        ],
+    )
+    latest = R.latest_revisions(raw)
+    recycled = {r["material"]: (r["amount"], r["percent"]) for r in M.materials_recycled(latest).collect()}
+    assert len(recycled) == 13
+    assert recycled["Paper and Paperboard"] == pytest.approx((5, 5 / 16))
+    assert recycled["Combined Total of Material Recycled"] == pytest.approx((16, 1))
+    composted = {r["material"]: (r["amount"], r["percent"]) for r in M.materials_composted(latest).collect()}
+    assert composted["Yard Trimmings"] == pytest.approx((4.8, 0.4))
+    assert composted["Total Material Received Compost"] == pytest.approx((12, 1))
 
 
 def test_year_without_qualifying_rows_still_lists_every_material(spark):
@@ -34,12 +43,6 @@ def test_year_without_qualifying_rows_still_lists_every_material(spark):
     assert len(rows) == 13 and all(r["amount"] == 0 and r["percent"] is None for r in rows)
 
 
-def test_null_out_of_state_reads_as_zero_in_materials(spark):
-    raw = reports(spark, [dict(facility_id="a", year="2022", cls="Recycling", msw=100, oos=None, rec=8, **{PAPER: 4})])
-    got = {r["material"]: r for r in M.materials_recycled(R.latest_revisions(raw)).collect()}
-    assert got["Paper and Paperboard"]["amount"] == 4 and got["Paper and Paperboard"]["percent"] == 0.5
-
-
 def test_by_class_sums_to_recycled(spark):
     rows = [
         dict(facility_id="a", year="2022", cls="Recycling", msw=100, rec=10, **{PAPER: 3}),
@@ -83,19 +86,26 @@ def test_material_labels(spark):
 
 
 def test_period_comparison(spark):
-    pairs = [(1, 5), (20, 10), (0, 0), (1, 0), (80, 90), (None, 3), (0, 4)]
-    rows = []
-    for i, (prev, cur) in enumerate(pairs):
-        rows += [(f"e{i}", 2024, None if prev is None else float(prev)), (f"e{i}", 2025, float(cur))]
-    rows.append(("gone", 2024, 7.0))
+    # entity: (2024, 2025, change in percent, difference)
+    cases = {
+        "up": (4, 7, 75, 3),
+        "down": (250, 100, -60, -150),
+        "same": (9, 9, 0, 0),
+        "from below zero": (-5, 5, -200, 10),
+        "idle": (0, 0, None, 0),
+        "from zero": (0, -3, -math.inf, -3),
+        "unknown": (None, 2, None, None),
+    }
+    rows = [(e, y, None if v is None else float(v)) for e, c in cases.items() for y, v in zip((2024, 2025), c)]
+    rows += [("closed", 2024, 6.5), ("opened", 2025, 1.5), ("older", 2023, 8.0)]
     df = spark.createDataFrame(rows, "entity string, year int, m double")
     got = {r["entity"]: r for r in compare_periods(df, ["entity"], "year", 2025, 2024, ["m"]).collect()}
-    pct = [got[f"e{i}"]["m_pct_change"] for i in range(len(pairs))]
-    assert pct[:2] == [400, -50] and pct[2] is None and pct[3] == -100 and pct[4] == 12.5
-    assert pct[5] is None and math.isinf(pct[6])
-    assert [got[f"e{i}"]["m_diff"] for i in range(5)] == [4, -10, 0, -1, 10]
-    assert got["gone"]["m_2025"] is None and got["gone"]["m_2024"] == 7 and got["gone"]["m_diff"] is None
-    assert list(got["e0"].asDict()) == ["entity", "m_pct_change", "m_2025", "m_2024", "m_diff"]
+    assert set(got) == {*cases, "closed", "opened"}
+    for entity, (before, now, percent, diff) in cases.items():
+        assert tuple(got[entity]) == (entity, percent, now, before, diff)
+    assert tuple(got["closed"]) == ("closed", None, None, 6.5, None)
+    assert tuple(got["opened"]) == ("opened", None, 1.5, None, None)
+    assert list(got["up"].asDict()) == ["entity", "m_pct_change", "m_2025", "m_2024", "m_diff"]
 
 
 def test_facility_comparison_percent_and_shares(spark):
@@ -119,15 +129,15 @@ def test_facility_comparison_percent_and_shares(spark):
 def test_state_comparison_recomputes_rate_from_sums(spark):
     from tonnage.plans import counties as C
 
-    cols = "name string, data_year int, county_wide_msw_recycled double, county_wide_msw_composted double, county_wide_msw_digested double, county_wide_msw_landfilled double"
-    rows = [
-        ("Alder County", 2024, 1.0, 0.0, 1.0, 10.0),
-        ("Basin Ridge County", 2024, 1.0, 50.0, 0.0, 40.0),
-        ("Alder County", 2025, 2.0, 0.0, 0.0, 30.0),
-        ("Basin Ridge County", 2025, 2.0, 60.0, 0.0, 70.0),
-    ]
-    summary = C.with_totals(spark.createDataFrame(rows, cols), "county_wide_msw", 0.0)
+    tons = {
+        ("Alder County", 2024): (6, 2, 0, 12),
+        ("Cedar Flat County", 2024): (10, 0, 2, 68),
+        ("Alder County", 2025): (9, 3, 0, 28),
+        ("Cedar Flat County", 2025): (12, 0, 1, 47),
+    }
+    cols = "name string, data_year int, " + ", ".join(f"county_wide_msw_{t} double" for t in ("recycled", "composted", "digested", "landfilled"))
+    summary = C.with_totals(spark.createDataFrame([(*k, *map(float, v)) for k, v in tons.items()], cols), "county_wide_msw", 0.0)
     r = V.state_yoy(C.statewide_metrics(summary), 2025).collect()[0]
-    assert (r["statewide_msw_diverted_total_2024"], r["statewide_msw_diverted_total_2025"]) == (53, 64)
-    assert (r["statewide_msw_landfilled_2024"], r["statewide_msw_landfilled_2025"]) == (50, 100)
-    assert r["statewide_msw_recycling_rate_2025"] == pytest.approx(64 / 164 * 100)
+    assert (r["statewide_msw_recycling_rate_2024"], r["statewide_msw_recycling_rate_2025"]) == pytest.approx((20, 25))
+    assert (r["statewide_msw_recycling_rate_pct_change"], r["statewide_msw_recycling_rate_diff"]) == pytest.approx((25, 5))
+    assert (r["statewide_msw_landfilled_2024"], r["statewide_msw_landfilled_2025"]) == (80, 75)

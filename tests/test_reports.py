@@ -14,24 +14,25 @@ from .factory import reports
 
 
 def _rows(spark):
-    # (facility, modified, tons as a marker, year)
-    return reports(
-        spark,
-        [
-            dict(facility_id="1", modified="2022-01-01T00:00:00.000+0000", rec=1, year="2022"),
-            dict(facility_id="2", modified="2022-01-02T00:00:00.000+0000", rec=2, year="2022"),
-            dict(facility_id="1", modified="2023-01-03T00:00:00.000+0000", rec=3, year="2022"),
-            dict(facility_id="2", modified="2023-12-02T00:00:00.000+0000", rec=4, year="2023"),
-        ],
-    )
+    # Recycled tons mark the revision.
+    revisions = [
+        ("SW09", "2018", "2019-02-11", 11),
+        ("SW09", "2018", "2021-07-30", 12),
+        ("SW09", "2018", "2020-05-05", 13),
+        ("SW09", "2019", "2020-05-05", 14),
+        ("SW08", "2018", "2019-03-01", 15),
+        ("SW08", "2018", "2019-04-01", 16),
+        ("SW08", "2019", "2022-01-09", 17),
+        ("SW08", "2019", "2022-01-08", 18),
+    ]
+    return reports(spark, [dict(facility_id=f, year=y, modified=f"{d}T08:30:00.000+0000", rec=m) for f, y, d, m in revisions])
 
 
 def test_latest_keeps_most_recent_and_lists_duplicates(spark):
     raw = _rows(spark)
-    kept = sorted(r[FD.RECYCLED] for r in R.latest_revisions(raw).collect())
-    assert kept == [2, 3, 4]
-    dup = R.duplicate_report(accepted_revisions(raw, [])).collect()
-    assert [(r["facility_id"], r["years"]) for r in dup] == [("1", "2022")]
+    assert sorted(r[FD.RECYCLED] for r in R.latest_revisions(raw).collect()) == [12, 14, 16, 17]
+    dup = {r["facility_id"]: r["years"] for r in R.duplicate_report(accepted_revisions(raw, [])).collect()}
+    assert dup == {"SW09": "2018", "SW08": "2018, 2019"}
 
 
 def test_latest_is_idempotent_and_partition_independent(spark):
@@ -118,21 +119,21 @@ def test_field_check_names_every_missing_field(spark):
 
 
 def test_facility_metrics_propagate_nulls(spark):
+    tons = dict(year="2020", msw=40, rec=15, comp=20, dig=5, land=24)
     raw = reports(
         spark,
         [
-            dict(facility_id="a", year="2022", msw=10, rec=10, comp=0, dig=10, land=80),
-            dict(facility_id="b", year="2022", msw=50, rec=10, comp=0, dig=0, land=90),
-            dict(facility_id="c", year="2022", msw=100, rec=20, comp=50, dig=0, land=30),
-            dict(facility_id="d", year="2022", msw=100, rec=20, comp=None, dig=0, land=30),
+            dict(tons, facility_id="full"),
+            dict(tons, facility_id="gap", comp=None),
+            dict(tons, facility_id="idle", rec=0, comp=0, dig=0, land=0),
         ],
     )
     got = {r["id"]: r for r in FA.facility_metrics(R.latest_revisions(raw)).collect()}
-    assert [got[k]["msw_recycled"] for k in "abc"] == [1, 5, 20]
-    assert got["a"]["msw_recycling_rate"] == pytest.approx(2 / 82 * 100)
-    assert got["b"]["msw_recycling_rate"] == pytest.approx(5 / 95 * 100)
-    assert got["c"]["msw_recycling_rate"] == pytest.approx(70)
-    assert got["d"]["msw_composted"] is None and got["d"]["msw_recycling_rate"] is None
+    full = got["full"]
+    assert [full[f"msw_{t}"] for t in ("recycled", "composted", "digested", "landfilled")] == pytest.approx([6, 8, 2, 24])
+    assert full["msw_recycling_rate"] == pytest.approx(40)
+    assert got["gap"]["msw_recycled"] == pytest.approx(6) and got["gap"]["msw_composted"] is None
+    assert got["gap"]["msw_recycling_rate"] is None and got["idle"]["msw_recycling_rate"] is None
 
 
 def test_latest_contact_details_replace_names(spark):
