@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tonnage.llm.components import components
 from tonnage.llm.exact_copies import drop_exact_copies, exact_groups
 from tonnage.llm.licences import licence_statements
-from tonnage.llm.near_copies import drop_near_copies, near_copy_classes, signature
+from tonnage.llm.near_copies import drop_near_copies, near_copy_classes, signatures
 from tonnage.llm.nearest import hilbert_keys, nearest_neighbours
 from tonnage.llm.packing import packed_pieces
 from tonnage.llm.quality import fit, features, fit_quality, keep_good, quality_scores
@@ -223,7 +223,8 @@ def test_weighted_signatures_are_unbiased():
     for _ in range(40):
         keys, a = r.integers(0, 2**63, 200).astype("u8"), r.integers(1, 7, 200)
         b = np.where(r.random(200) < 0.4, r.integers(1, 7, 200), a)
-        errors.append((signature(keys, a, 512) == signature(keys, b, 512)).mean() - np.minimum(a, b).sum() / np.maximum(a, b).sum())
+        first, second = signatures([(keys, a), (keys, b)], 512)
+        errors.append((first == second).mean() - np.minimum(a, b).sum() / np.maximum(a, b).sum())
     assert abs(np.mean(errors)) < 0.012
 
 

@@ -8,11 +8,12 @@ component keeps its earliest point. Two signatures agree in a component with a p
 to the weighted Jaccard similarity. Points are drawn in the order of time and only until every component
 has one, so a long text costs little more than reading it.
 
-Texts that agree in a band of components are candidates. In each band one of them leads, the others
-are compared with it on their full multisets; those that differ from it and aren't in its class yet are
-compared among themselves in the next round. After ``ROUNDS`` rounds a link can be missing where
-two texts are alike but neither they nor their classes met in any of the bands they share. Equal multisets are one text from the start, so
-large groups of copies never meet pairwise. Links of at least ``SIMILARITY`` make classes.
+Texts that agree in a band of components are candidates. In each band some texts lead, and the others
+are compared with them on their full multisets, unless both are in one class already. Each turn
+has other and more leads (``LEADS``). So a large group of near copies is soon one class and never meets
+pairwise, and the work grows with the number of texts. A link can be missing only in bands where more
+texts than have led stay unlike each other. Equal multisets are one text from the start. Links of
+at least ``SIMILARITY`` make classes.
 
 Texts with fewer than five words have one shingle of all their words. Null texts and texts
 without words are classes of their own, as are rows without an id. Rows that repeat an id are one
@@ -37,10 +38,12 @@ WORDS = 5
 SIMILARITY = 0.8
 # At a similarity of 0.8 a pair shares none of 24 bands of 5 components in 1 of 14,000 cases.
 BANDS, ROWS = 24, 5
-# Times that the texts of a band are compared, each time with another one that leads.
-ROUNDS = 3
+# Texts that lead in each band, by turn.
+LEADS = (1, 1, 4, 16)
 _WORD = re.compile(r"\w+")
 MAX_WORDS = 400_000
+# Shingles, and a thousand points for each text, that are held at a time.
+SIGNED_TOGETHER = 400_000
 _STEP, _A, _B = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
 
 
@@ -79,54 +82,77 @@ def _uniform(x: np.ndarray) -> np.ndarray:
     return ((x >> np.uint64(11)).astype("f8") + 1) / 2**53
 
 
-def signature(keys: np.ndarray, counts: np.ndarray, size: int = BANDS * ROWS) -> np.ndarray:
-    """The earliest point of each component, as a 64-bit hash."""
-    # One process for each shingle and weight interval: its hash, its length, and how much of it counts.
+def signatures(bags: list[tuple[np.ndarray, np.ndarray]], size: int = BANDS * ROWS) -> np.ndarray:
+    """For each multiset (distinct shingles and their counts, at least one), the earliest point of each
+    component, as a 64-bit hash. All are drawn together, which saves most of the time for short texts."""
+    keys, counts = (np.concatenate(x) for x in zip(*bags))
+    owners = np.repeat(np.arange(len(bags)), [len(k) for k, _ in bags])
+    # One process for each shingle and weight interval: its hash, its length, how much of it counts, and its text.
     processes, low, high = [], 0, 1
     while len(keys):
-        processes.append((_mix(keys + np.uint64(high * int(_STEP) % 2**64)), np.full(len(keys), float(high - low)), np.minimum(counts, high) - low))
+        processes.append((_mix(keys + np.uint64(high * int(_STEP) % 2**64)), np.full(len(keys), float(high - low)), np.minimum(counts, high) - low, owners))
         more = counts > high
-        keys, counts, low, high = keys[more], counts[more], high, 2 * high
-    seeds, rates, inside = (np.concatenate(x) for x in zip(*processes))
-    until = size * (np.log(size) + 3) / inside.sum()
-    while True:
-        out, filled = np.zeros(size, "u8"), np.zeros(size, bool)
-        seed, rate, part, time, points = seeds, rates, inside, np.zeros(len(seeds)), []
+        keys, counts, owners, low, high = keys[more], counts[more], owners[more], high, 2 * high
+    seeds, rates, inside, owners = (np.concatenate(x) for x in zip(*processes))
+    until = size * (np.log(size) + 3) / np.bincount(owners, inside)
+    out, filled = np.zeros((len(bags), size), "u8"), np.zeros((len(bags), size), bool)
+    while len(seeds):
+        seed, rate, part, owner, time, points = seeds, rates, inside, owners, np.zeros(len(seeds)), []
         while len(seed):
             seed = _mix(seed + _STEP)
             time = time - np.log(_uniform(seed)) / rate
-            early = time <= until
-            seed, rate, part, time = seed[early], rate[early], part[early], time[early]
+            early = time <= until[owner]
+            seed, rate, part, owner, time = seed[early], rate[early], part[early], owner[early], time[early]
             level = _uniform(_mix(seed ^ _A)) * rate <= part
-            points.append((time[level], seed[level]))
-        time, seed = (np.concatenate(x) for x in zip(*points))
+            points.append((time[level], seed[level], owner[level]))
+        time, seed, owner = (np.concatenate(x) for x in zip(*points))
         order = np.argsort(-time, kind="stable")  # the earliest is written last
-        component = (_mix(seed[order] ^ _B) % np.uint64(size)).astype("i8")
-        out[component], filled[component] = seed[order], True
-        if filled.all():
-            return out
+        seed, owner = seed[order], owner[order]
+        component = (_mix(seed ^ _B) % np.uint64(size)).astype("i8")
+        out[owner, component], filled[owner, component] = seed, True
+        # Texts with an empty component are drawn again, for longer.
+        again = ~filled.all(axis=1)[owners]
+        seeds, rates, inside, owners = seeds[again], rates[again], inside[again], owners[again]
         until *= 2
+    return out
 
 
-def bands(sig: np.ndarray) -> np.ndarray:
-    """A hash of each band of the signature."""
-    rows, out = sig.reshape(BANDS, ROWS), np.arange(BANDS, dtype="u8")
+def bands(found: np.ndarray) -> np.ndarray:
+    """A hash of each band of each signature."""
+    rows, out = found.reshape(-1, BANDS, ROWS), np.arange(BANDS, dtype="u8")
     for i in range(ROWS):
-        out = _mix(out + rows[:, i] + _STEP)
+        out = _mix(out + rows[:, :, i] + _STEP)
     return out.astype("i8")
 
 
 def _signatures(texts: DataFrame) -> DataFrame:
+    """``id, bag, bands, signature``: a hash of the multiset, of each band, and 16 bits of each component."""
+
+    def signed(ids: list, bags: list) -> pa.RecordBatch:
+        full = [bag for bag in bags if len(bag[0])]
+        found = signatures(full) if full else np.zeros((0, BANDS * ROWS), "u8")
+        valid = np.array([len(bag[0]) > 0 for bag in bags])
+        whole = [int(_mix(keys * counts.astype("u8") + _mix(keys)).sum(dtype="u8").astype("i8")) if len(keys) else None for keys, counts in bags]
+        lists = []
+        for values in (bands(found), found.astype("u2").astype("i2")):
+            ends = np.concatenate([[0], valid.cumsum() * values.shape[1]]).astype("i4")
+            lists.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(values.ravel()), mask=pa.array(~valid)))
+        return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(whole, pa.int64()), *lists], ["id", "bag", "bands", "signature"])
+
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bags, found = [], []
-            for text in batch.column(1):
-                keys, counts = shingles(text.as_py() or "")
-                bags.append(int(_mix(keys * counts.astype("u8") + _mix(keys)).sum(dtype="u8").astype("i8")) if len(keys) else None)
-                found.append(bands(signature(keys, counts)) if len(keys) else None)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bags, pa.int64()), pa.array(found, pa.list_(pa.int64()))], ["id", "bag", "bands"])
+            ids, bags, held = [], [], 0
+            for key, text in zip(batch.column(0), batch.column(1)):
+                ids.append(key.as_py())
+                bags.append(shingles(text.as_py() or ""))
+                held += len(bags[-1][0]) + 1000
+                if held >= SIGNED_TOGETHER:
+                    yield signed(ids, bags)
+                    ids, bags, held = [], [], 0
+            if ids:
+                yield signed(ids, bags)
 
-    return texts.mapInArrow(sign, "id long, bag long, bands array<long>")
+    return texts.mapInArrow(sign, "id long, bag long, bands array<long>, signature array<short>")
 
 
 def _multisets(texts: DataFrame) -> DataFrame:
@@ -144,31 +170,44 @@ def _multisets(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(read, "id long, items array<int>")
 
 
-def _classes(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame | None:
-    """``node, component`` of the texts linked to others. ``members``: ``band, id``."""
+def _alike(pairs: DataFrame, signatures: DataFrame, items: DataFrame, similarity: float) -> DataFrame:
+    """The ``pairs`` (``a, b``) whose multisets are at least that similar."""
+    # Pairs whose signatures agree in far fewer components (five standard deviations) than such texts do aren't read.
+    size = BANDS * ROWS
+    least = size * similarity - 5 * (size * similarity * (1 - similarity)) ** 0.5
+    signed = pairs.join(signatures.toDF("b", "signature_b"), "b").join(signatures.toDF("a", "signature_a"), "a")
+    agree = F.size(F.filter(F.zip_with("signature_a", "signature_b", lambda x, y: x == y), lambda same: same))
+    likely = signed.where(agree >= least).select("a", "b")
+    both = likely.join(items.toDF("b", "items_b"), "b").join(items.toDF("a", "items_a"), "a")
+    # Texts whose lengths differ too much can't be alike.
+    sizes = F.least(F.size("items_a"), F.size("items_b")) >= similarity * F.greatest(F.size("items_a"), F.size("items_b"))
+    common = F.size(F.array_intersect("items_a", "items_b"))
+    return both.where(F.when(sizes, common >= similarity * (F.size("items_a") + F.size("items_b") - common))).select("a", "b")
+
+
+def _classes(signed: DataFrame, texts: DataFrame, similarity: float) -> DataFrame | None:
+    """``node, component`` of the texts linked to others. ``signed``: ``id, bands, signature``."""
     links, items, classes = None, None, None
-    for turn in range(ROUNDS):
-        order = F.struct(F.xxhash64("id", "band", F.lit(turn)), "id")
-        lead = members.groupBy("band").agg(F.min(order)["id"].alias("a"), F.count("*").alias("n")).where("n > 1")
-        pairs = staged(members.join(lead, "band").where("id != a").select("band", "a", F.col("id").alias("b")), "near-copies")
-        if classes is not None:
-            # Texts of one class need no further comparison.
-            own = pairs.join(classes.toDF("a", "class_a"), "a", "left").join(classes.toDF("b", "class_b"), "b", "left")
-            pairs = staged(own.where(F.coalesce("class_a", "a") != F.coalesce("class_b", "b")).select("band", "a", "b"), "near-copies")
-        if pairs.isEmpty():
-            return classes
-        if items is None:
-            ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-            items = staged(_multisets(texts.join(ids, "id", "left_semi")), "near-copies")
-        both = pairs.select("a", "b").distinct().join(items.toDF("b", "items_b"), "b").join(items.toDF("a", "items_a"), "a")
-        # Sizes first: texts whose lengths differ too much can't be alike.
-        sizes = F.least(F.size("items_a"), F.size("items_b")) >= similarity * F.greatest(F.size("items_a"), F.size("items_b"))
-        common = F.size(F.array_intersect("items_a", "items_b"))
-        alike = F.when(sizes, common >= similarity * (F.size("items_a") + F.size("items_b") - common))
-        found = staged(both.where(alike).select("a", "b"), "near-copies")
+    members = signed.select(F.explode("bands").alias("band"), "id", F.col("id").alias("class"))
+    for turn, leads in enumerate(LEADS):
+        # Only bands that hold several classes are left.
+        mixed = members.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
+        members = staged(members.join(mixed.select("band"), "band"), "near-copies")
+        part = F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(leads))
+        order = F.struct(F.xxhash64("id", F.lit(-turn - 1)).alias("order"), "id", "class")
+        lead = members.groupBy("band", part.alias("part")).agg(F.min(order).alias("lead"))
+        apart = members.join(lead.select("band", "lead"), "band").where("class != lead.class")
+        if turn:
+            pairs = apart.select(F.least("id", "lead.id").alias("a"), F.greatest("id", "lead.id").alias("b")).distinct()
+        else:
+            # Most texts find their class by one comparison, with a lead that most of the others meet too.
+            pairs = apart.groupBy(F.col("id").alias("b")).agg(F.min("lead")["id"].alias("a")).select("a", "b")
+            items = staged(_multisets(texts.join(members.select("id").distinct(), "id", "left_semi")), "near-copies")
+        found = staged(_alike(pairs, signed.select("id", "signature"), items, similarity), "near-copies")
         links = found if links is None else links.unionByName(found)
-        classes = components(links)
-        members = staged(pairs.join(found, ["a", "b"], "left_anti").select("band", F.col("b").alias("id")), "near-copies")
+        if not found.isEmpty():
+            classes = components(links)
+            members = members.select("band", "id").join(classes.toDF("id", "class"), "id", "left").select("band", "id", F.coalesce("class", "id").alias("class"))
     return classes
 
 
@@ -177,8 +216,9 @@ def near_copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     signed = staged(_signatures(texts), "near-copies")
     usable = F.col("id").isNotNull() & F.col("bag").isNotNull()
-    distinct = staged(signed.where(usable).groupBy("bag").agg(F.min("id").alias("first"), F.min_by("bands", "id").alias("bands")), "near-copies")
-    found = _classes(distinct.select(F.explode("bands").alias("band"), F.col("first").alias("id")), texts, similarity)
+    first = F.min(F.struct("id", "bands", "signature")).alias("first")
+    distinct = staged(signed.where(usable).groupBy("bag").agg(first).select("bag", "first.*").withColumnRenamed("id", "first"), "near-copies")
+    found = _classes(distinct.select(F.col("first").alias("id"), "bands", "signature"), texts, similarity)
     classes = distinct.select("bag", "first")
     if found is not None:
         classes = classes.join(found.toDF("first", "class"), "first", "left").select("bag", F.coalesce("class", "first").alias("first"))
