@@ -22,9 +22,9 @@ document with several texts.
 
 from __future__ import annotations
 
-import re
+import sys
 from collections.abc import Iterable, Iterator
-from hashlib import blake2b
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -40,35 +40,53 @@ SIMILARITY = 0.8
 BANDS, ROWS = 24, 5
 # Texts that lead in each band, by turn.
 LEADS = (1, 1, 4, 16)
-_WORD = re.compile(r"\w+")
-MAX_WORDS = 400_000
 # Shingles, and a thousand points for each text, that are held at a time.
 SIGNED_TOGETHER = 400_000
 _STEP, _A, _B = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
 
 
-class _WordHashes(dict):
-    """64-bit hashes by word."""
+def _mix(x: np.ndarray) -> np.ndarray:
+    x = (x ^ (x >> np.uint64(30))) * _A
+    x = (x ^ (x >> np.uint64(27))) * _B
+    return x ^ (x >> np.uint64(31))
 
-    def __missing__(self, word: str) -> int:
-        found = int.from_bytes(blake2b(word.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
-        if len(self) < MAX_WORDS:
-            self[word] = found
-        return found
 
+@cache
+def _in_words() -> np.ndarray:
+    """Whether each code point is a letter, a digit or an underscore."""
+    return np.array([chr(c).isalnum() or c == ord("_") for c in range(sys.maxunicode + 1)])
 
-_hashes = _WordHashes()
 
+@cache
+def _values() -> np.ndarray:
+    """A random number for each code point."""
+    return _mix(np.arange(1, sys.maxunicode + 2, dtype="u8") * _STEP)
 
-def _mix(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(30))) * _A
-    x = (x ^ (x >> np.uint64(27))) * _B
-    return x ^ (x >> np.uint64(31))
+
+@cache
+def _powers(base: int, exponent: int) -> np.ndarray:
+    """Powers of ``base`` from 0 up to ``2 ** exponent``."""
+    out = np.full(2**exponent + 1, base, "u8")
+    out[0] = 1
+    return np.multiply.accumulate(out)
+
+
+def _words(text: str) -> np.ndarray:
+    """A 64-bit hash of each word of ``text``."""
+    points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "u4")
+    inside = np.zeros(len(points) + 2, bool)
+    inside[1:-1] = _in_words()[points]
+    starts, ends = np.flatnonzero(inside[1:] != inside[:-1]).reshape(-1, 2).T
+    exponent = max(12, len(points).bit_length())
+    # A word is the difference of two running sums, moved to the start of the text.
+    sums = np.zeros(len(points) + 1, "u8")
+    np.cumsum(_values()[points] * _powers(int(_A), exponent)[: len(points)], out=sums[1:])
+    return _mix((sums[ends] - sums[starts]) * _powers(pow(int(_A), -1, 2**64), exponent)[starts])
 
 
 def shingles(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the distinct runs of five words in lower case, and how often each occurs."""
-    words = np.array([_hashes[w] for w in _WORD.findall(text.lower())], "i8").view("u8")
+    words = _words(text.lower())
     n = min(WORDS, len(words))
     if not n:
         return words, np.zeros(0, "i8")
@@ -97,16 +115,21 @@ def signatures(bags: list[tuple[np.ndarray, np.ndarray]], size: int = BANDS * RO
     until = size * (np.log(size) + 3) / np.bincount(owners, inside)
     out, filled = np.zeros((len(bags), size), "u8"), np.zeros((len(bags), size), bool)
     while len(seeds):
-        seed, rate, part, owner, time, points = seeds, rates, inside, owners, np.zeros(len(seeds)), []
+        seed, process, points = seeds, np.arange(len(seeds)), []
+        left = until[owners] * rates  # of the process, at a rate of one
         while len(seed):
             seed = _mix(seed + _STEP)
-            time = time - np.log(_uniform(seed)) / rate
-            early = time <= until[owner]
-            seed, rate, part, owner, time = seed[early], rate[early], part[early], owner[early], time[early]
-            level = _uniform(_mix(seed ^ _A)) * rate <= part
-            points.append((time[level], seed[level], owner[level]))
-        time, seed, owner = (np.concatenate(x) for x in zip(*points))
-        order = np.argsort(-time, kind="stable")  # the earliest is written last
+            left = left + np.log(_uniform(seed))
+            early = np.flatnonzero(left >= 0)
+            seed, process, left = seed[early], process[early], left[early]
+            points.append((seed, process, left))
+        seed, process, left = (np.concatenate(x) for x in zip(*points))
+        rate, part, owner = rates[process], inside[process], owners[process]
+        time = until[owner] - left / rate
+        partly = np.flatnonzero(part < rate)
+        over = partly[_uniform(_mix(seed[partly] ^ _A)) * rate[partly] > part[partly]]
+        time, seed, owner = (np.delete(x, over) for x in (time, seed, owner))
+        order = np.argsort(-time)  # the earliest is written last
         seed, owner = seed[order], owner[order]
         component = (_mix(seed ^ _B) % np.uint64(size)).astype("i8")
         out[owner, component], filled[owner, component] = seed, True
