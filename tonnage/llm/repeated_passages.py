@@ -2,29 +2,30 @@
 
 A byte goes if a string of ``length`` bytes covers it that also starts somewhere else, in the same
 text or in another; strings never reach over the end of a text. Whether two suffixes agree in their
-first ``length`` bytes is all that counts, so suffixes are brought together by fingerprints of
-their beginnings, one bucket of fingerprints at a time, instead of in full order.
-
-Not all suffixes take part. Positions whose remainder by ``PERIOD`` is in a difference cover are
-sampled (one in eleven). Any two positions, moved on by some common distance below ``PERIOD``, are both in the
-sample; so where a string repeats, a sampled suffix in it repeats in at least ``length - PERIOD + 1``
-bytes. Only suffixes just before such samples are compared in full length.
-
-Null texts count as empty. Texts shorter than ``length`` bytes stay as they are. Rows without an id, or
-that repeat one, are read as separate texts, each with a row of the result.
+first ``length`` bytes is all that counts, so fingerprints of their beginnings stand for them. They are dealt
+into buckets, and one bucket is sorted at a time (``_meet``). Three turns keep the buckets few:
+
+1. Positions whose remainder by ``PERIOD`` is in a difference cover are sampled (one in eleven). Any two
+   positions, moved on by some common distance below ``PERIOD``, are both in the sample; so where a string
+   repeats, a sampled suffix in it repeats in at least ``length - PERIOD + 1`` bytes.
+2. Those samples are compared in ``length + PERIOD - 1`` bytes. Where so long a string repeats, all of it goes,
+   and only its first occurrence takes part in the last turn. So long ties are settled by their samples.
+3. Other suffixes less than ``PERIOD`` before a sample of the first turn are compared in ``length`` bytes.
+
+The work is one query over one shuffle of the texts. Null texts count as empty. Texts shorter than ``length``
+bytes stay as they are. Rows without an id, or that repeat one, are read as separate texts, each with a row
+of the result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .staging import staged
-
 LENGTH = 200
 # Every remainder by PERIOD is a difference of two members of COVER.
 PERIOD = 133
@@ -32,7 +33,8 @@ COVER = (0, 1, 3, 12, 20, 34, 38, 81, 88, 94, 104, 109)
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
 _BYTES = np.random.default_rng(7).integers(1, 2**63, 256).astype("u8")
-BATCH_ROWS = 500_000
+# Fingerprints that a task holds before it deals them out, and about as many that a bucket gets in the first turn.
+HELD = 2_000_000
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -69,60 +71,142 @@ def starts_before(samples: np.ndarray, n: int, length: int) -> np.ndarray:
     return np.flatnonzero(change.cumsum()[: max(0, n - length + 1)] > 0)
 
 
-def _fingerprinted(texts: DataFrame, length: int, samples: bool) -> DataFrame:
-    """``print, row, at``: fingerprints of the sampled suffixes, or of those before samples in ``found``."""
+def _planes(values: np.ndarray) -> bytes:
+    """Differences of neighbours, all first bytes before all second bytes and so on, which compresses well."""
+    return np.diff(values, prepend=values.dtype.type(0)).view("u1").reshape(-1, values.itemsize).T.tobytes()
+
+
+def _values(planes: bytes, kind: str) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.cumsum(np.frombuffer(planes, "u1").reshape(size, -1).T.copy().view(kind).ravel(), dtype=kind)
+
+
+def _dealt(texts: DataFrame, choose: Callable, buckets: int, kind: str) -> DataFrame:
+    """The fingerprints that ``choose`` makes of each text (``row, data, id`` and what it was found to repeat), as one row for each bucket and block of texts.
+
+    Of equal fingerprints in a block, the first goes to their bucket. All of them are known to repeat, and go
+    without the fingerprint to a bucket that depends on the text. So no bucket gets a frequent string more
+    than once a block.
+    """
+    columns = ["bucket", "settled", "prints", "rows", "at"]
+
+    def deal(held: list) -> Iterator[pa.RecordBatch]:
+        held.sort(key=lambda x: x[0])
+        rows = np.repeat(np.array([x[0] for x in held], "i8"), [len(x[1]) for x in held])
+        at, prints = np.concatenate([x[1] for x in held]).astype("i4"), np.concatenate([x[2] for x in held])
+        order = np.argsort(prints, kind="stable")
+        same = prints[order][1:] == prints[order][:-1]
+        later, repeated = np.zeros(len(at), bool), np.zeros(len(at), bool)
+        later[order[1:][same]] = True
+        repeated[order[:-1][same]] = True
+        repeated |= later
+        out = []
+        for settled, chosen in ((False, np.flatnonzero(~later)), (True, np.flatnonzero(repeated))):
+            to = (rows[chosen].astype("u8") if settled else prints[chosen] >> np.uint64(40)) % np.uint64(buckets)
+            chosen = chosen[np.argsort(to, kind="stable")]
+            ends = np.bincount(to.astype("i8"), minlength=buckets).cumsum()
+            for bucket, part in enumerate(np.split(chosen, ends[:-1])):
+                if len(part):
+                    # Settled positions that aren't the first of the block are marked by a complement.
+                    places = np.where(later[part], ~at[part], at[part])
+                    out.append((bucket, settled, b"" if settled else prints[part].astype(kind).tobytes(), _planes(rows[part]), _planes(places)))
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), (pa.int32(), pa.bool_(), pa.binary(), pa.binary(), pa.binary()))], columns)
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n = [], 0
         for batch in batches:
-            out, held = [], 0
-            for i in range(batch.num_rows):
-                data = batch.column(1)[i].as_py()
-                at = sampled(len(data), length) if samples else starts_before(np.array(batch.column(2)[i].as_py(), "i8"), len(data), length)
+            for row, data, *found in zip(*batch.columns[:2], *batch.columns[3:]):
+                data = data.as_py()
+                at, length = choose(len(data), *[np.array(f.as_py() or [], "i4") for f in found])
                 if len(at):
-                    prints = Fingerprints(data).of(at, length - PERIOD + 1 if samples else length)
-                    out.append((prints, np.full(len(at), batch.column(0)[i].as_py()), at.astype("i4")))
-                    held += len(at)
-                if held >= BATCH_ROWS:
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], ["print", "row", "at"])
-                    out, held = [], 0
-            if out:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], ["print", "row", "at"])
-
-    return texts.mapInArrow(read, "print long, row long, at int")
-
-
-def _repeated(prints: DataFrame) -> DataFrame:
-    """``row, found``: the positions in each text whose fingerprint occurs more than once."""
-    same = Window.partitionBy("print").orderBy("row", "at")
-    # A neighbour in the order is enough; the rows of a print are never held together.
-    twice = F.lag("at").over(same).isNotNull() | F.lead("at").over(same).isNotNull()
-    return staged(prints.withColumn("twice", twice).where("twice").groupBy("row").agg(F.collect_list("at").alias("found")), "repeated-passages")
+                    held.append((row.as_py(), at, Fingerprints(data).of(at, length).view("u8")))
+                    n += len(at)
+                if n >= HELD:
+                    yield from deal(held)
+                    held, n = [], 0
+        if held:
+            yield from deal(held)
+
+    return texts.mapInArrow(read, "bucket int, settled boolean, prints binary, rows binary, at binary")
+
+
+def _meet(dealt: DataFrame, kind: str) -> DataFrame:
+    """``row, found``: the positions in each text whose fingerprint occurs more than once, as complements
+    where it isn't the first of its kind."""
+
+    def sort(bucket: pa.Table) -> pa.Table:
+        parts = [[], []]
+        for settled, prints, rows, at in zip(*(bucket.column(c).to_pylist() for c in ("settled", "prints", "rows", "at"))):
+            parts[settled].append((np.frombuffer(prints, kind), _values(rows, "i8"), _values(at, "i4")))
+        rows, at = [x[1] for x in parts[True]], [x[2] for x in parts[True]]
+        if parts[False]:
+            prints, row, place = (np.concatenate(c) for c in zip(*parts[False]))
+            order = np.lexsort((row, prints))
+            prints, row, place = prints[order], row[order], place[order]
+            same = np.concatenate([[False], prints[1:] == prints[:-1], [False]])
+            twice = same[1:] | same[:-1]
+            rows.append(row[twice])
+            at.append(np.where(same[:-1], ~place, place)[twice])
+        rows, at = np.concatenate(rows), np.concatenate(at)
+        order = np.argsort(rows, kind="stable")
+        row, first = np.unique(rows[order], return_index=True)
+        found = pa.ListArray.from_arrays(pa.array(np.append(first, len(rows)).astype("i4")), pa.array(at[order]))
+        return pa.table({"row": pa.array(row), "part": found})
+
+    parts = dealt.groupBy("bucket").applyInArrow(sort, "row long, part array<int>")
+    return parts.groupBy("row").agg(F.flatten(F.collect_list("part")).alias("found"))
+
+
+def _places(found: np.ndarray) -> np.ndarray:
+    return np.unique(np.where(found < 0, ~found, found))
+
+
+def _over(starts: np.ndarray, length: int, n: int) -> np.ndarray:
+    """Which of ``n`` bytes lie in one of the strings of ``length`` bytes from ``starts``."""
+    change = np.zeros(n + length + 1, "i4")
+    np.add.at(change, starts, 1)
+    np.add.at(change, starts + length, -1)
+    return change.cumsum()[:n] > 0
 
 
 def without_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: its id, ``n_bytes`` of its text in UTF-8, ``removed`` (start and end of each
     maximal run of removed bytes) and ``kept``, the other bytes in order. ``length`` is at least ``PERIOD``."""
     data = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
-    texts = staged(docs.select(F.monotonically_increasing_id().alias("row"), data.alias("data"), F.col(id_col).cast("long").alias("id")), "repeated-passages")
-    near = _repeated(_fingerprinted(texts.select("row", "data").where(F.octet_length("data") >= length), length, True))
-    exact = _repeated(_fingerprinted(texts.select("row", "data").join(near, "row"), length, False))
+    n_bytes = docs.agg(F.sum(F.octet_length(data))).first()[0] or 0
+    buckets = 1 + n_bytes * len(COVER) // PERIOD // HELD
+    # Every turn reads the same shuffled texts, so all columns stay in each of them.
+    texts = docs.select(F.monotonically_increasing_id().alias("row"), data.alias("data"), F.col(id_col).cast("long").alias("id")).repartition("row")
+    short, long = length - PERIOD + 1, length + PERIOD - 1
+
+    def in_cover(n: int) -> tuple[np.ndarray, int]:
+        return sampled(n, length), short
+
+    def in_full(n: int, near: np.ndarray) -> tuple[np.ndarray, int]:
+        near = _places(near)
+        return near[near + long <= n], long
+
+    def at_edges(n: int, near: np.ndarray, far: np.ndarray) -> tuple[np.ndarray, int]:
+        starts = starts_before(_places(near), n, length)
+        return starts[~_over(~far[far < 0], PERIOD, n)[starts]], length
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            spans, kept = [], []
-            for data, found in zip(batch.column(1), batch.column(2)):
-                data, change = data.as_py(), np.zeros(len(data.as_py()) + 1, "i4")
-                if found.is_valid:
-                    starts = np.array(found.as_py(), "i8")
-                    change[starts] += 1
-                    change[starts + length] -= 1
-                gone = change.cumsum()[:-1] > 0
+            ids, sizes, spans, kept = batch.column(2), [], [], []
+            for text, far, exact in zip(batch.column(1), batch.column(3), batch.column(4)):
+                text = text.as_py()
+                far, exact = (_places(np.array(f.as_py() or [], "i4")) for f in (far, exact))
+                gone = _over(far, long, len(text)) | _over(exact, length, len(text))
                 edges = np.flatnonzero(np.diff(np.concatenate([[0], gone, [0]])))
+                sizes.append(len(text))
                 spans.append([{"start": int(a), "end": int(b)} for a, b in edges.reshape(-1, 2)])
-                kept.append(np.frombuffer(data, "u1")[~gone].tobytes())
+                kept.append(np.frombuffer(text, "u1")[~gone].tobytes())
             span = pa.struct([("start", pa.int32()), ("end", pa.int32())])
-            lengths = pa.array([len(d.as_py()) for d in batch.column(1)], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column(0), lengths, pa.array(spans, pa.list_(span)), pa.array(kept, pa.binary())], ["id", "n_bytes", "removed", "kept"])
+            yield pa.RecordBatch.from_arrays([ids, pa.array(sizes, pa.int64()), pa.array(spans, pa.list_(span)), pa.array(kept, pa.binary())], ["id", "n_bytes", "removed", "kept"])
 
-    all_texts = texts.join(exact, "row", "left").select("id", "data", "found")
+    near = _meet(_dealt(texts, in_cover, buckets, "u4"), "u4").withColumnRenamed("found", "near")
+    some = texts.join(near.hint("shuffle_hash"), "row")
+    far = _meet(_dealt(some, in_full, buckets, "u8"), "u8").withColumnRenamed("found", "far")
+    exact = _meet(_dealt(some.join(far.hint("shuffle_hash"), "row", "left"), at_edges, buckets, "u8"), "u8").withColumnRenamed("found", "exact")
+    all_texts = texts.join(far.hint("shuffle_hash"), "row", "left").join(exact.hint("shuffle_hash"), "row", "left")
     return all_texts.mapInArrow(cut, "id long, n_bytes long, removed array<struct<start: int, end: int>>, kept binary").withColumnRenamed("id", id_col)
