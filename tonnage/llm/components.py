@@ -21,6 +21,12 @@ def _to_smallest(links: DataFrame, by: str) -> DataFrame:
     return out.where("a != b").distinct()
 
 
+def nearly_components(links: DataFrame) -> DataFrame:
+    """As ``components``, after one round: chains may still be in several parts, stars are whole."""
+    round_ = _to_smallest(_to_smallest(links.toDF("a", "b"), "larger"), "smaller")
+    return round_.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component"))
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node, component``: every linked node but the smallest of its component, with that smallest node.
 

@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .components import components
+from .components import components, nearly_components
 from .staging import staged
 
 WORDS = 5
@@ -208,9 +208,9 @@ def _alike(pairs: DataFrame, signatures: DataFrame, items: DataFrame, similarity
     return both.where(F.when(sizes, common >= similarity * (F.size("items_a") + F.size("items_b") - common))).select("a", "b")
 
 
-def _classes(signed: DataFrame, texts: DataFrame, similarity: float) -> DataFrame | None:
+def _classes(signed: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """``node, component`` of the texts linked to others. ``signed``: ``id, bands, signature``."""
-    links, items, classes = None, None, None
+    links, items = None, None
     members = signed.select(F.explode("bands").alias("band"), "id", F.col("id").alias("class"))
     for turn, leads in enumerate(LEADS):
         # Only bands that hold several classes are left.
@@ -228,10 +228,11 @@ def _classes(signed: DataFrame, texts: DataFrame, similarity: float) -> DataFram
             items = staged(_multisets(texts.join(members.select("id").distinct(), "id", "left_semi")), "near-copies")
         found = staged(_alike(pairs, signed.select("id", "signature"), items, similarity), "near-copies")
         links = found if links is None else links.unionByName(found)
-        if not found.isEmpty():
-            classes = components(links)
-            members = members.select("band", "id").join(classes.toDF("id", "class"), "id", "left").select("band", "id", F.coalesce("class", "id").alias("class"))
-    return classes
+        if turn < len(LEADS) - 1 and not found.isEmpty():
+            # Classes in several parts only cost comparisons, so one round of merging is enough here.
+            classes = nearly_components(links).toDF("id", "class")
+            members = members.select("band", "id").join(classes, "id", "left").select("band", "id", F.coalesce("class", "id").alias("class"))
+    return components(links)
 
 
 def near_copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY) -> DataFrame:
@@ -242,9 +243,7 @@ def near_copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     first = F.min(F.struct("id", "bands", "signature")).alias("first")
     distinct = staged(signed.where(usable).groupBy("bag").agg(first).select("bag", "first.*").withColumnRenamed("id", "first"), "near-copies")
     found = _classes(distinct.select(F.col("first").alias("id"), "bands", "signature"), texts, similarity)
-    classes = distinct.select("bag", "first")
-    if found is not None:
-        classes = classes.join(found.toDF("first", "class"), "first", "left").select("bag", F.coalesce("class", "first").alias("first"))
+    classes = distinct.select("bag", "first").join(found.toDF("first", "class"), "first", "left").select("bag", F.coalesce("class", "first").alias("first"))
     out = signed.select("id", F.when(usable, F.col("bag")).alias("bag")).join(classes, "bag", "left")
     class_id = F.coalesce("first", "id")
     return out.select(F.col("id").alias(id_col), class_id.alias("class_id"), F.col("id").eqNullSafe(class_id).alias("kept"))
