@@ -247,6 +247,25 @@ def test_near_copies(docs, empty):
     assert near_copy_classes(empty).count() == 0
 
 
+def test_near_copies_in_large_groups(spark):
+    # Made-up words. Five edits leave two texts at most 0.78 alike, one edit 0.95, three edits of one original 0.86.
+    r, words = random.Random(3), [f"w{i}" for i in range(200)]
+
+    def edited(text, n):
+        out = list(text)
+        for i in r.sample(range(5, 195, 5), n):
+            out[i] = f"x{r.getrandbits(60)}"
+        return out
+
+    unlike = [edited(words, 5) for _ in range(800)]
+    twins = [edited(t, 1) for t in unlike]
+    other = [f"v{i}" for i in range(200)]
+    texts = unlike + twins + [edited(other, 3) for _ in range(600)] + [other]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {x.doc_id: x.class_id for x in near_copy_classes(docs).collect()}
+    assert got == {i: i % 800 if i < 1600 else 1600 for i in range(len(texts))}
+
+
 def test_components(spark):
     links = [(i, i + 1) for i in range(20, 40)] + [(1, 9), (9, 5), (7, 7)]
     got = dict(components(spark.createDataFrame(links, "a long, b long")).collect())

@@ -8,12 +8,13 @@ component keeps its earliest point. Two signatures agree in a component with a p
 to the weighted Jaccard similarity. Points are drawn in the order of time and only until every component
 has one, so a long text costs little more than reading it.
 
-Texts that agree in a band of components are candidates. In each band some texts lead, and the others
-are compared with them on their full multisets, unless both are in one class already. Each turn
-has other and more leads (``LEADS``). So a large group of near copies is soon one class and never meets
-pairwise, and the work grows with the number of texts. A link can be missing only in bands where more
-texts than have led stay unlike each other. Equal multisets are one text from the start. Links of
-at least ``SIMILARITY`` make classes.
+Texts that agree in a band of components are candidates. First, each text is compared with one lead: of
+the texts it shares bands with, the one that most others share bands with, too. In a group of copies
+that were edited apart, that is mostly their original, so even a large group is soon one class. Then
+every band that still holds several classes is settled: each pair of texts of different
+classes in it is compared on the full multisets. Only groups of texts that resemble each other without
+being near duplicates cost pairwise work. Equal multisets are one text from the start. Links of at
+least ``SIMILARITY`` make classes.
 
 Texts with fewer than five words have one shingle of all their words. Null texts and texts
 without words are classes of their own, as are rows without an id. Rows that repeat an id are one
@@ -38,8 +39,8 @@ WORDS = 5
 SIMILARITY = 0.8
 # At a similarity of 0.8 a pair shares none of 24 bands of 5 components in 1 of 14,000 cases.
 BANDS, ROWS = 24, 5
-# Texts that lead in each band, by turn.
-LEADS = (1, 1, 4, 16)
+# Texts of a band that are compared with as many others in one group.
+GROUP_TEXTS = 500
 # Shingles, and a thousand points for each text, that are held at a time.
 SIGNED_TOGETHER = 400_000
 _STEP, _A, _B = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
@@ -208,31 +209,78 @@ def _alike(pairs: DataFrame, signatures: DataFrame, items: DataFrame, similarity
     return both.where(F.when(sizes, common >= similarity * (F.size("items_a") + F.size("items_b") - common))).select("a", "b")
 
 
+def _links(group: pa.Table, similarity: float) -> pa.Table:
+    """Links that join the classes of a group: each text with ``minor`` is compared with those with ``member``."""
+    ids, classes, member, minor = (group.column(c).to_numpy().copy() for c in ("id", "class", "member", "minor"))
+    items = group.column("items").combine_chunks()
+    sizes = items.value_lengths().to_numpy()
+    starts = sizes.cumsum(dtype="i8") - sizes
+    keys, numbers = np.unique(items.flatten().to_numpy(), return_inverse=True)
+    a, b, marked = [], [], np.zeros(len(keys), "i4")
+    for i in np.flatnonzero(minor):
+        apart = member & (classes != classes[i])
+        if not apart.any():
+            continue
+        own = numbers[starts[i] : starts[i] + sizes[i]]
+        marked[own] = 1
+        common = np.add.reduceat(marked[numbers], starts)
+        marked[own] = 0
+        alike = np.flatnonzero(apart & (common >= similarity * (sizes[i] + sizes - common)))
+        # One link to each class is enough; from here on they are one.
+        joined, first = np.unique(classes[alike], return_index=True)
+        a += [ids[i]] * len(first)
+        b += ids[alike[first]].tolist()
+        classes[np.isin(classes, joined)] = classes[i]
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
+def _settled(members: DataFrame, items: DataFrame, similarity: float) -> DataFrame:
+    """Links (``a, b``) between the classes that meet in a band. ``members``: ``band, id, class``."""
+    # Of two texts of different classes, one at least is outside the band's largest class.
+    ids = F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("ids")
+    counts = members.groupBy("band", "class").agg(F.count("*").alias("n"), ids)
+    largest = F.max(F.struct("n", "class")).alias("largest")
+    mixed = counts.groupBy("band").agg(F.sum("n").alias("n"), F.sum("ids").alias("ids"), largest).where("n > largest.n")
+    # Bands with the same texts are settled once.
+    mixed = mixed.groupBy("n", "ids").agg(F.min(F.struct("band", "largest")).alias("one")).select(
+        F.col("one.band").alias("band"),
+        F.col("one.largest.class").alias("largest"),
+        F.ceil(F.col("n") / GROUP_TEXTS).cast("int").alias("parts"),
+        F.ceil((F.col("n") - F.col("one.largest.n")) / GROUP_TEXTS).cast("int").alias("minor_parts"),
+    )
+    part, minor_part = F.pmod(F.xxhash64("id"), "parts").cast("int"), F.pmod(F.xxhash64("id"), "minor_parts").cast("int")
+    own = members.join(mixed, "band").withColumn("own", part).withColumn("own_minor", F.when(F.col("class") != F.col("largest"), minor_part))
+    # A text meets all minor parts as a member of its own part, and all parts as one of its minor part.
+    as_member = F.transform(F.sequence(F.lit(0), F.col("minor_parts") - 1), lambda m: F.struct(F.col("own").alias("part"), m.alias("minor_part")))
+    as_minor = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda p: F.struct(p.alias("part"), F.col("own_minor").alias("minor_part")))
+    places = F.when(F.col("own_minor").isNull(), as_member).otherwise(F.array_union(as_member, as_minor))
+    dealt = own.join(items.where(F.size("items") > 0), "id").select("band", F.explode(places).alias("place"), "id", "class", "own", "own_minor", "items")
+    dealt = dealt.select(
+        "band",
+        "place.*",
+        "id",
+        "class",
+        (F.col("own") == F.col("place.part")).alias("member"),
+        F.col("own_minor").eqNullSafe(F.col("place.minor_part")).alias("minor"),
+        "items",
+    )
+    return dealt.groupBy("band", "part", "minor_part").applyInArrow(lambda group: _links(group, similarity), "a long, b long")
+
+
 def _classes(signed: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """``node, component`` of the texts linked to others. ``signed``: ``id, bands, signature``."""
-    links, items = None, None
-    members = signed.select(F.explode("bands").alias("band"), "id", F.col("id").alias("class"))
-    for turn, leads in enumerate(LEADS):
-        # Only bands that hold several classes are left.
-        mixed = members.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
-        members = staged(members.join(mixed.select("band"), "band"), "near-copies")
-        part = F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(leads))
-        order = F.struct(F.xxhash64("id", F.lit(-turn - 1)).alias("order"), "id", "class")
-        lead = members.groupBy("band", part.alias("part")).agg(F.min(order).alias("lead"))
-        apart = members.join(lead.select("band", "lead"), "band").where("class != lead.class")
-        if turn:
-            pairs = apart.select(F.least("id", "lead.id").alias("a"), F.greatest("id", "lead.id").alias("b")).distinct()
-        else:
-            # Most texts find their class by one comparison, with a lead that most of the others meet too.
-            pairs = apart.groupBy(F.col("id").alias("b")).agg(F.min("lead")["id"].alias("a")).select("a", "b")
-            items = staged(_multisets(texts.join(members.select("id").distinct(), "id", "left_semi")), "near-copies")
-        found = staged(_alike(pairs, signed.select("id", "signature"), items, similarity), "near-copies")
-        links = found if links is None else links.unionByName(found)
-        if turn < len(LEADS) - 1 and not found.isEmpty():
-            # Classes in several parts only cost comparisons, so one round of merging is enough here.
-            classes = nearly_components(links).toDF("id", "class")
-            members = members.select("band", "id").join(classes, "id", "left").select("band", "id", F.coalesce("class", "id").alias("class"))
-    return components(links)
+    members = signed.select(F.explode("bands").alias("band"), "id")
+    shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    members = staged(members.join(shared, "band"), "near-copies")
+    items = staged(_multisets(texts.join(members.select("id").distinct(), "id", "left_semi")), "near-copies")
+    company = members.groupBy("id").agg(F.sum("n").alias("company"))
+    leads = members.join(company, "id").groupBy("band").agg(F.max(F.struct("company", "id")).alias("lead"))
+    pairs = members.join(leads, "band").where("id != lead.id").groupBy(F.col("id").alias("b")).agg(F.max("lead")["id"].alias("a")).select("a", "b")
+    links = staged(_alike(pairs, signed.select("id", "signature"), items, similarity), "near-copies")
+    # Classes in several parts only cost comparisons, so one round of merging is enough here.
+    classes = nearly_components(links).toDF("id", "class")
+    members = members.select("band", "id").join(classes, "id", "left").select("band", "id", F.coalesce("class", "id").alias("class"))
+    return components(links.unionByName(_settled(staged(members, "near-copies"), items, similarity)))
 
 
 def near_copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY) -> DataFrame:
