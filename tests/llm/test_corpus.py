@@ -127,6 +127,44 @@ def test_licences(spark, empty):
     assert licence_statements(empty).count() == 0
 
 
+def test_licence_files(spark):
+    # The usual files, with a made-up holder.
+    mit = """MIT License
+
+Copyright (c) 2020 A Name
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED.
+"""
+    isc = """ISC License
+
+Copyright (c) 2020, A Name
+
+Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+"""
+    texts = [mit, isc, mit.replace("\n", "\r\n"), "/*\n * " + isc.replace("\n", "\n * ") + "/"]
+    found = licence_statements(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.licence) for r in found) == [(0, "MIT"), (1, "ISC"), (2, "MIT"), (3, "ISC")]
+
+
+def test_licence_lines_without_end_marks(spark):
+    text = "A title\nReleased under the MIT License\nLicensed under CC BY 4.0\n\nLicensed under CC0 1.0\nmore"
+    found = licence_statements(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert [r.licence for r in found] == ["MIT", "CC-BY-4.0", "CC0-1.0"]
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_word_encoder_equals_tokenizer(name):
     from tokenizers import Tokenizer

@@ -1,8 +1,9 @@
 """Licence statements in texts, recognised by their sentences.
 
 A text is split into sentences, and each sentence is normalised (lower case, letters and digits
-only) and looked up among the sentences of known licence statements. What remains of a text is
-a short sequence of sentence identifiers. A rule names a licence by an ordered sequence of
+only) and looked up among the sentences of known licence statements. Titles, copyright lines and
+statements often have no end mark, so known sentences are also found where they fill one or more whole
+lines between two end marks. What remains of a text is a short sequence of sentence identifiers. A rule names a licence by an ordered sequence of
 identifiers; it matches where known sentences follow each other in that order, whatever unknown
 sentences stand between them. Of the rules that match from the same sentence on, the longest
 counts, so the two- and three-clause forms of one licence are told apart.
@@ -101,19 +102,18 @@ def licence_statements(
     ids = F.create_map(*[F.lit(x) for pair in known.items() for x in pair])
     rule_table = F.array(*[F.struct(F.lit(len(r)).alias("n"), F.lit(name).alias("licence"), F.array(*map(F.lit, r)).alias("ids")) for name, r in rules])
 
+    # Known sentences that start and end with a line, the longest first.
+    gap, edge = r"[^\p{L}\p{N}]++", r"[^\p{L}\p{N}\n]*+"
+    lines = f"(?dm)^{edge}({'|'.join(gap.join(s.split(' ')) for s in sorted(known, key=len, reverse=True))}){edge}$"
+
     def found(sentence: Column, at: Column) -> Column:
-        # A statement on a line of its own may stand between lines without an end mark.
-        forms = F.concat(F.array(sentence), F.split(sentence, "\n"))
-        hits = F.filter(F.transform(forms, lambda s: F.element_at(ids, normalised(s))), lambda x: x.isNotNull())
-        return F.struct(at.alias("at"), F.get(hits, F.lit(0)).alias("id"))
+        hits = F.regexp_extract_all(F.lower(sentence), F.lit(lines), F.lit(1))
+        return F.transform(hits, lambda s: F.struct(at.alias("at"), F.element_at(ids, normalised(s)).alias("id")))
 
     # Texts without the first words of any statement are left out before they are split.
     openings = "|".join(sorted({r"[^\p{L}\p{N}]+".join(s.split(" ")[:3]) for s in known if known[s] in {r[0] for _, r in rules}}))
     marked = docs.where(F.col(text_col).rlike(f"(?i){openings}"))
-    hits = F.filter(
-        F.transform(sentences(F.col(text_col)), found),
-        lambda h: h.isNotNull() & h["id"].isNotNull(),
-    )
+    hits = F.flatten(F.transform(sentences(F.col(text_col)), found))
     rows = marked.select(F.col(id_col).alias("key"), hits.alias("hits")).where(F.size("hits") > 0)
     rows = rows.withColumn("ids", F.transform("hits", lambda h: h["id"]))
 
