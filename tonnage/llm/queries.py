@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tonnage.session import table_path
 
 from .exact_copies import exact_groups
+from .languages import fit_languages, with_language
 from .licences import licence_statements
 from .near_copies import near_copy_classes
 from .nearest import nearest_neighbours
@@ -98,3 +99,10 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     found = without_repeats(_table(spark, source_dir, "documents"))
     n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["start"])
     return found.select("doc_id", "n_bytes", n_removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def text_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The language of every document, from a model of the three quarters that aren't held out."""
+    docs = _table(spark, source_dir, "documents")
+    model = fit_languages(docs.where(~_held_out()))
+    return with_language(docs.select("doc_id", "text"), model).select("doc_id", _held_out().alias("held_out"), "lang_pred", "score")
