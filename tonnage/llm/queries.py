@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tonnage.session import table_path
 
+from .alignment import aligned_tokens, with_link_counts
 from .exact_copies import exact_groups
 from .languages import fit_languages, with_language
 from .licences import licence_statements
@@ -106,3 +107,10 @@ def text_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = _table(spark, source_dir, "documents")
     model = fit_languages(docs.where(~_held_out()))
     return with_language(docs.select("doc_id", "text"), model).select("doc_id", _held_out().alias("held_out"), "lang_pred", "score")
+
+
+def aligned_tokenizers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document."""
+    aligned = aligned_tokens(_table(spark, source_dir, "documents"), tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return with_link_counts(aligned.withColumn("groups_sha256", digest).drop("groups"))
