@@ -120,25 +120,72 @@ POLYGONS = [
 ]
 
 
-@pytest.mark.parametrize("max_vertices", [10**6, 0], ids=["broadcast", "grid"])
-def test_points_in_polygons_match_brute_force(spark, max_vertices):
+def _star(cx, cy, radius, n, seed):
+    """A jagged ring around a centre."""
+    r = random.Random(seed)
+    turns = [(i / n * 2 * math.pi, radius * r.uniform(0.5, 1)) for i in range(n)]
+    points = [_v(cx + d * math.cos(t), cy + d * math.sin(t)) for t, d in turns]
+    return [*points, points[0]]
+
+
+# One polygon around everything, and a spot where many small ones crowd.
+CROWDED = [("Huge", {"rings": [_star(25, 5, 400, 500, 1), _square(0, 0, 1, 1)], "srid": 0})]
+CROWDED += [(f"Lot {i}", {"rings": [_star(7 + i % 9 / 9, 7 + i // 9 / 9, 0.08, 40, i)], "srid": 0}) for i in range(81)]
+
+
+@pytest.mark.parametrize("layer", [POLYGONS, POLYGONS + CROWDED], ids=["plain", "crowded"])
+@pytest.mark.parametrize("cell_edges", [1, 32])
+def test_points_in_polygons_match_brute_force(spark, layer, cell_edges):
     rng = random.Random(3)
-    pts = [(i, rng.uniform(-2, 52), rng.uniform(-2, 14)) for i in range(400)]
-    pts += [(1000, 5.0, 0.0), (1001, 3.0, 4.0), (1002, 10.0, 5.0), (1003, None, 1.0), (1004, 4.5, 4.5)]
+    pts = [(i, rng.uniform(-2, 52), rng.uniform(-2, 14)) for i in range(400)] + [(i, rng.uniform(6.9, 8.1), rng.uniform(6.9, 8.1)) for i in range(400, 800)]
+    pts += [(i, rng.uniform(-400, 450), rng.uniform(-400, 450)) for i in range(800, 900)]
+    edge = {(1000, "Holed"), (1001, "Holed"), (1002, "Holed")}
+    pts += [(1000, 5.0, 0.0), (1001, 3.0, 4.0), (1002, 10.0, 5.0), (1003, None, 1.0), (1004, 4.5, 4.5), (1005, 9.0, 6.0), (1006, 45.0, 1.0)]
     points = spark.createDataFrame(pts, "pid int, x double, y double")
-    polys = spark.createDataFrame(POLYGONS, f"name string, SHAPE {S.POLYGON_TYPE}")
-    got = S.points_in_polygons(points, polys, "x", "y", max_broadcast_vertices=max_vertices, cell_size=4.0, eps=1e-9).collect()
-    pairs = sorted((r["pid"], r["name"] or "") for r in got)
+    polys = spark.createDataFrame(layer, f"name string, SHAPE {S.POLYGON_TYPE}")
+    got = S.points_in_polygons(points, polys, "x", "y", eps=1e-9, cell_edges=cell_edges).collect()
     expected = []
     for pid, x, y in pts:
-        hits = [] if x is None else [n for n, s in POLYGONS if _even_odd(x, y, s["rings"])]
-        edge = {1000, 1001, 1002}
-        if pid in edge:
-            hits = []
+        hits = [] if x is None else [n for n, s in layer if _even_odd(x, y, s["rings"]) and (pid, n) not in edge]
         expected += [(pid, n) for n in hits] or [(pid, "")]
-    assert pairs == sorted(expected)
-    names = dict(pairs)
-    assert names[1004] == ""  # inside the hole
+    assert sorted((r["pid"], r["name"] or "") for r in got) == sorted(expected)
+
+
+def test_grid_cells_hold_their_own_edges(spark):
+    polys = spark.createDataFrame(CROWDED, f"name string, SHAPE {S.POLYGON_TYPE}")
+    cuts, parts = S.polygon_grid(polys, "SHAPE", 100.0, 1e-9)
+    assert cuts.agg(F.max("_cut")).first()[0] > 0
+    assert parts.where("name = 'Huge'").agg(F.max(F.size("_edges"))).first()[0] < 100
+
+
+def test_no_polygons(spark):
+    points = spark.createDataFrame([(1, 0.5, 0.5)], "pid int, x double, y double")
+    polys = spark.createDataFrame([("Empty", {"rings": [], "srid": 0})], f"name string, SHAPE {S.POLYGON_TYPE}")
+    assert [tuple(r) for r in S.points_in_polygons(points, polys, "x", "y").collect()] == [(1, 0.5, 0.5, None)]
+
+
+def test_reprojection_goes_by_the_stored_srid(spark):
+    rng = random.Random(4)
+    ring = [(rng.uniform(-117, -105), rng.uniform(30, 48)) for _ in range(50)]
+    shape = {"rings": [[_v(*p) for p in ring], [_v(*ring[3])], []], "srid": S.SRID_LONLAT}
+    df = spark.createDataFrame([(1, shape), (2, None)], f"id int, SHAPE {S.POLYGON_TYPE}").withColumn("utm", S.reproject_polygon(F.col("SHAPE"), S.SRID_UTM12N))
+    moved = df.select("SHAPE", "utm", *[S.reproject_polygon(F.col(c), s).alias(f"{c}_{s}") for c in ("SHAPE", "utm") for s in (S.SRID_LONLAT, S.SRID_UTM12N)])
+    row, none = moved.orderBy(F.col("SHAPE").isNull()).collect()
+    assert row["SHAPE_4326"] == row["SHAPE"] and row["utm_26912"] == row["utm"] == row["SHAPE_26912"] and row["utm"]["srid"] == S.SRID_UTM12N
+    assert row["utm_4326"]["srid"] == S.SRID_LONLAT and [len(r) for r in row["utm_4326"]["rings"]] == [50, 1, 0]
+    for (lon, lat), there, back in zip(ring, row["utm"]["rings"][0], row["utm_4326"]["rings"][0]):
+        assert (back["x"], back["y"]) == pytest.approx((lon, lat), abs=1e-9)
+        assert inverse(there["x"], there["y"]) == pytest.approx((lon, lat), abs=1e-8)
+    assert all(none[c] is None for c in moved.columns)
+
+
+@pytest.mark.parametrize("srid", [3857, None])
+def test_unknown_srid_fails_by_name(spark, srid):
+    df = spark.createDataFrame([(1, {"rings": [_square(0, 0, 1, 1)], "srid": srid})], f"id int, SHAPE {S.POLYGON_TYPE}")
+    with pytest.raises(Exception, match=f"SRID {srid or 'null'}"):
+        df.select(S.reproject_polygon(F.col("SHAPE"), S.SRID_UTM12N)).collect()
+    with pytest.raises(ValueError, match="SRID 3857"):
+        S.reproject_polygon(F.col("SHAPE"), 3857)
 
 
 def test_title_case_splits_at_every_non_letter(spark):

@@ -9,10 +9,11 @@ from ..functions import title_case, utc_midnight
 from ..operators.overlay import overlay_non_null
 from ..operators.spatial import (
     SRID_LONLAT,
+    SRID_UTM12N,
     point,
     points_in_polygons,
     project_points,
-    project_polygon,
+    reproject_polygon,
 )
 
 OPEN_STATUSES = ("Open", "OPEN")
@@ -38,11 +39,16 @@ def site_points_utm(open_sites: DataFrame) -> DataFrame:
 
 
 def county_shapes_utm(lookup: DataFrame) -> DataFrame:
-    """The county lookup layer with every vertex projected to UTM 12N."""
-    return lookup.select("objectid", "NAME", project_polygon(F.col("SHAPE")).alias("SHAPE"))
+    """The county lookup layer in UTM 12N, from whichever reference system each shape is stored in."""
+    return reproject_layer(lookup.select("objectid", "NAME", "SHAPE"), SRID_UTM12N)
 
 
-def placed_sites(open_sites: DataFrame, shapes_utm: DataFrame, **join_options) -> DataFrame:
+def reproject_layer(layer: DataFrame, srid: int) -> DataFrame:
+    """A boundary layer with its shapes in the reference system ``srid``; fails on shapes in an unknown one."""
+    return layer.withColumn("SHAPE", reproject_polygon(F.col("SHAPE"), srid))
+
+
+def placed_sites(open_sites: DataFrame, shapes_utm: DataFrame) -> DataFrame:
     """Open located sites with ``county_name``: one row per county strictly containing the
     site, or one row with a null county.
 
@@ -52,14 +58,14 @@ def placed_sites(open_sites: DataFrame, shapes_utm: DataFrame, **join_options) -
     """
     counties = shapes_utm.select(title_case("NAME").alias("county_name"), "SHAPE")
     projected = project_points(open_sites, "longitude", "latitude", "_x", "_y").drop("srid")
-    placed = points_in_polygons(projected, counties, "_x", "_y", "SHAPE", **join_options)
+    placed = points_in_polygons(projected, counties, "_x", "_y", "SHAPE")
     return placed.drop("_x", "_y")
 
 
-def site_county(points_utm: DataFrame, shapes_utm: DataFrame, **join_options) -> DataFrame:
+def site_county(points_utm: DataFrame, shapes_utm: DataFrame) -> DataFrame:
     """One row per (site, county strictly containing it); one null-county row otherwise."""
     counties = shapes_utm.select(title_case("NAME").alias("county_name"), "SHAPE")
-    placed = points_in_polygons(points_utm.select("row_id", "x", "y"), counties, "x", "y", "SHAPE", **join_options)
+    placed = points_in_polygons(points_utm.select("row_id", "x", "y"), counties, "x", "y", "SHAPE")
     return placed.select("row_id", "county_name")
 
 
