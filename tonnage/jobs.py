@@ -19,6 +19,7 @@ from .plans.activity import approx_active_facilities as active_facilities
 from .plans import directory as D
 from .plans import facilities as FA
 from .plans import materials as M
+from .plans import monitoring as MO
 from .plans import reports as R
 from .plans import validation as V
 from .plans.runs import refresh, run_validation, write_quarantine
@@ -125,6 +126,24 @@ def require_periods(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.require_periods(latest, V.comparison_year(run_date(spark)))
 
 
+def facility_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Periods of unchanged name and classification per facility."""
+    return MO.facility_history(_reports(spark, source_dir))
+
+
+def measure_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Measures that are negative or far above the facility's other years."""
+    raw = _reports(spark, source_dir)
+    measures = FD.measure_columns(raw.schema)
+    return MO.measure_outliers(R.latest_revisions(raw, measures, [FD.NAME]), measures)
+
+
+def overdue_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Facilities that reported the year before the comparison year but not yet that year."""
+    raw, latest = _latest(spark, source_dir, list(dict.fromkeys([*FD.DIVERSION_COLUMNS, FD.LANDFILLED])), [FD.NAME, FD.PHONE, FD.WEBSITE])
+    return MO.overdue_reports(raw, latest, _sites(spark, source_dir), V.comparison_year(run_date(spark)))
+
+
 # Counties and state --------------------------------------------------------------------
 
 
@@ -184,6 +203,12 @@ def approx_active_facilities(spark: SparkSession, source_dir: str) -> DataFrame:
     return active_facilities(latest, raw.schema)
 
 
+def release_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each county's figures at their release and now."""
+    raw = _reports(spark, source_dir)
+    return MO.release_restatements(raw, raw.schema)
+
+
 # Facilities ----------------------------------------------------------------------------
 
 
@@ -354,6 +379,16 @@ def directory_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     return write_quarantine(spark, rejected, _quarantine_root(spark), "directory_rejects")
 
 
+def facility_layer_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Directory lines that the facility layer drops or shows incomplete, with reasons,
+    written to their own quarantine table."""
+    sites = _sites(spark, source_dir)
+    _, latest = _latest(spark, source_dir, list(FD.DIVERSION_COLUMNS), CONTACT_TEXTS)
+    placed = _placed(spark, source_dir, D.open_located_sites(sites))
+    rejected = D.facility_layer_rejects(sites, placed, _facility_summary(latest), publication_year(spark))
+    return write_quarantine(spark, rejected, _quarantine_root(spark), "facility_layer_rejects")
+
+
 def _overlay(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
     sited = _placed(spark, source_dir, D.open_located_sites(_sites(spark, source_dir)))
     _, latest = _latest(spark, source_dir, list(FD.DIVERSION_COLUMNS), CONTACT_TEXTS)

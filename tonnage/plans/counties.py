@@ -32,7 +32,7 @@ def county_measures(schema: StructType) -> list[str]:
     return [FD.MSW_PERCENT, *FD.share_columns(schema), FD.RECYCLED, FD.COMPOSTED, FD.DIGESTED, FD.LANDFILLED]
 
 
-def _allocation_sums(latest: DataFrame, schema: StructType) -> tuple[DataFrame, dict[str, str]]:
+def _allocation_sums(latest: DataFrame, schema: StructType, by: tuple[str, ...] = ()) -> tuple[DataFrame, dict[str, str]]:
     shares = FD.share_columns(schema)
     m = f"({ident(FD.MSW_PERCENT)} / 100)"
     amounts = {
@@ -43,7 +43,7 @@ def _allocation_sums(latest: DataFrame, schema: StructType) -> tuple[DataFrame,
     }
     values = [FD.MSW_PERCENT, FD.RECYCLED, FD.COMPOSTED, FD.DIGESTED, FD.LANDFILLED]
     dated = latest.where(F.col(FD.YEAR).isNotNull())
-    return share_sums(dated, [FD.YEAR], shares, amounts, values), {s: FD.share_label(s) for s in shares}
+    return share_sums(dated, [FD.YEAR, *by], shares, amounts, values), {s: FD.share_label(s) for s in shares}
 
 
 def _tons_columns(prefix: str) -> list[str]:
@@ -67,12 +67,12 @@ def with_totals(df: DataFrame, prefix: str, zero_over_zero: float | None) -> Dat
     return df.withColumns({f"{prefix}_diverted_total": diverted, f"{prefix}_recycling_rate": rate})
 
 
-def county_summary_keyed(latest: DataFrame, schema: StructType) -> DataFrame:
-    """:func:`county_summary` with the raw year text of each row in ``_year_text``."""
-    sums, labels = _allocation_sums(latest, schema)
+def county_summary_keyed(latest: DataFrame, schema: StructType, by: tuple[str, ...] = ()) -> DataFrame:
+    """:func:`county_summary` with the raw year text of each row in ``_year_text``, apart for each value of ``by``."""
+    sums, labels = _allocation_sums(latest, schema, by)
     tons = _tons_columns("county_wide_msw")
-    rows = share_rows(sums, [FD.YEAR], labels, tons, total_label=STATEWIDE)
-    out = rows.select("name", parse_year(FD.YEAR).alias("data_year"), *tons, F.col(FD.YEAR).alias(YEAR_TEXT_COLUMN))
+    rows = share_rows(sums, [FD.YEAR, *by], labels, tons, total_label=STATEWIDE)
+    out = rows.select("name", parse_year(FD.YEAR).alias("data_year"), *tons, F.col(FD.YEAR).alias(YEAR_TEXT_COLUMN), *by)
     return with_totals(out, "county_wide_msw", 0.0)
 
 

@@ -90,6 +90,32 @@ def directory_rejects(sites: DataFrame, placed: DataFrame) -> DataFrame:
     return left_out.unionByName(unplaced)
 
 
+def facility_layer_rejects(sites: DataFrame, placed: DataFrame, summary: DataFrame, year: int) -> DataFrame:
+    """Directory lines that the published layer leaves out or shows incomplete, with every reason.
+
+    ``placed`` is :func:`placed_sites` of the open located sites. Those are published, perhaps without a
+    county, without tonnage in ``year``, or with the sheet's contact details because several ``summary`` rows match.
+    """
+    columns = ["row_id", "sheet", "id_", "facility_name", "status", "latitude", "longitude"]
+    usable = F.coalesce(_usable("latitude") & _usable("longitude"), F.lit(False))
+    is_open = F.coalesce(F.col("status").isin(*OPEN_STATUSES), F.lit(False))
+    left_out = sites.where(~(usable & is_open)).select(*columns, F.lit(False).alias("published"), F.lit(None).cast("string").alias("county_name"))
+    # A site in overlapping counties has a row for each.
+    shown = placed.dropDuplicates(["row_id"]).select(*columns, F.lit(True).alias("published"), "county_name")
+    tonnage = F.coalesce(*[F.col(c) for c in TONNAGE_COLUMNS])
+    reports = summary.where((F.col("data_year") == year) & F.col("id_").isNotNull()).groupBy("id_").agg(F.count("*").alias("summary_rows"), F.count(tonnage).alias("with_tonnage"))
+    rows = left_out.unionByName(shown).join(reports, "id_", "left").na.fill(0, ["summary_rows", "with_tonnage"])
+    checks = {
+        "no_coordinates": ~usable,
+        "no_county": F.col("published") & F.col("county_name").isNull(),
+        "no_tonnage": F.col("published") & (F.col("sheet") == "Facilities") & (F.col("with_tonnage") == 0),
+        "not_open": ~is_open,
+        "overlay_conflict": F.col("published") & (F.col("summary_rows") > 1),
+    }
+    reasons = F.array_compact(F.array(*[F.when(check, name) for name, check in checks.items()]))
+    return rows.select(*columns, "published", reasons.alias("reasons"), "summary_rows").where(F.size("reasons") > 0)
+
+
 def directory_tonnage_overlay(
     sited: DataFrame, summary: DataFrame, year: int
 ) -> tuple[DataFrame, DataFrame]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import fields as FD
@@ -37,19 +37,23 @@ def facility_metrics(latest: DataFrame, extra: tuple[str, ...] = ()) -> DataFram
     )
 
 
+def diverted_tons() -> Column:
+    """The nine diversion measures of a row added up, null as 0."""
+    total = F.lit(0.0)
+    for c in FD.DIVERSION_COLUMNS:
+        total = total + F.coalesce(F.col(c), F.lit(0.0))
+    return total
+
+
 def facility_tons_diverted(latest: DataFrame) -> DataFrame:
     """Tons each facility diverted from landfills per (year text, name, facility id).
 
     Sums the nine diversion measures (null as 0) and, separately, the combined recycled
     tons; an exact 0 becomes null. No municipal-waste weight applies.
     """
-    row_total = None
-    for c in FD.DIVERSION_COLUMNS:
-        term = F.coalesce(F.col(c), F.lit(0.0))
-        row_total = term if row_total is None else row_total + term
     keyed = latest.where(F.col(FD.YEAR).isNotNull() & F.col(FD.NAME).isNotNull() & F.col("facility_id").isNotNull())
     sums = keyed.groupBy(FD.YEAR, FD.NAME, "facility_id").agg(
-        sum0(row_total).alias("_diverted"), sum0(F.coalesce(F.col(FD.RECYCLED), F.lit(0.0))).alias("_recycled")
+        sum0(diverted_tons()).alias("_diverted"), sum0(F.coalesce(F.col(FD.RECYCLED), F.lit(0.0))).alias("_recycled")
     )
     return sums.select(
         parse_year(FD.YEAR).alias("data_year"),
