@@ -147,7 +147,7 @@ def test_latest_contact_details_replace_names(spark):
     latest = R.latest_revisions(raw)
     contact = R.latest_per_facility(latest).collect()
     assert [(r["id_"], r["facility_name"], r["accept_material_dropped_off_by_"]) for r in contact] == [("123", "Foo", "No")]
-    summary = FA.facility_summary(FA.facility_tons_diverted(latest), R.latest_per_facility(latest)).collect()
+    summary = FA.facility_summary(latest).collect()
     assert {r["facility_name"] for r in summary} == {"Foo"} and len(summary) == 2
 
 

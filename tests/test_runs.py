@@ -142,3 +142,42 @@ def test_quarantine_writes_a_committed_table(spark, sample, scratch):
     record = P.current(spark, f"{scratch}/q/report_rejects")
     assert record["rows"] == rejected.count() == written.count()
     assert_same_rows(written.collect(), rejected.collect(), rel=0, label="quarantine")
+
+
+def test_one_table_is_published_alone(spark, sample, scratch):
+    from tonnage import jobs
+    from tonnage.session import PUBLISH_DIR_CONF
+
+    before = spark.conf.get(PUBLISH_DIR_CONF, None)
+    spark.conf.set(PUBLISH_DIR_CONF, f"{scratch}/alone")
+    try:
+        found = {name: job(spark, sample) for name, job in [
+            ("materials_recycled", jobs.materials_recycled), ("statewide", jobs.statewide_summary), ("facilities", jobs.facility_layer), ("counties", jobs.county_layer)
+        ]}
+        first = P.current(spark, f"{scratch}/alone")
+        jobs.statewide_summary(spark, sample)
+    finally:
+        if before is None:
+            spark.conf.unset(PUBLISH_DIR_CONF)
+        else:
+            spark.conf.set(PUBLISH_DIR_CONF, before)
+    last = P.current(spark, f"{scratch}/alone")
+    assert sorted(last["tables"]) == sorted(found)
+    assert {t for t in found if last["tables"][t] != first["tables"][t]} == {"statewide"}
+    assert last["rows"] == {"statewide": found["statewide"].count()}
+    published = P.read_committed(spark, f"{scratch}/alone", "materials_recycled")
+    assert published.columns == ["year_", "material", "amount", "percent_", "SHAPE"] and published.count() == found["materials_recycled"].count()
+
+
+@pytest.mark.parametrize("job", ["facility_summary", "materials_recycled", "facility_metric_yoy"])
+def test_the_export_is_scanned_once_for_its_columns(spark, sample, job, monkeypatch):
+    from tonnage import jobs
+
+    monkeypatch.setattr(jobs, "publish_alone", lambda spark, root, name, table: table)
+    spark.conf.set("spark.sql.maxMetadataStringLength", 100_000)
+    plan = getattr(jobs, job)(spark, sample)._jdf.queryExecution().executedPlan().toString()
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    schemas = [line.split("ReadSchema: ")[1] for line in plan.splitlines() if "ReadSchema: " in line]
+    # The facility comparison reads the ids of facilities without a year, too.
+    assert len(schemas) == (2 if job == "facility_metric_yoy" else 1)
+    assert not any("Total_Yard_Trimmings_received_C__c" in s for s in schemas)

@@ -12,6 +12,7 @@ those columns, and the accepted-revision filter is pushed into the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from . import fields as FD
 from .plans import counties as C
@@ -22,7 +23,7 @@ from .plans import materials as M
 from .plans import monitoring as MO
 from .plans import reports as R
 from .plans import validation as V
-from .plans.runs import refresh, run_validation, write_quarantine
+from .plans.runs import publish_alone, refresh, run_validation, write_quarantine
 from .session import (
     OUTPUT_DIR_CONF,
     PUBLISH_DIR_CONF,
@@ -177,16 +178,18 @@ def recovery_rate(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def statewide_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Publishable statewide table: totals, recycling and recovery rates, placeholder point."""
+    """Publish the statewide table: totals, recycling and recovery rates, placeholder point."""
     raw = _reports(spark, source_dir)
     measures = list(dict.fromkeys(C.county_measures(raw.schema) + C.recovery_measures()))
     latest = R.latest_revisions(raw, measures, [])
-    return C.statewide_summary(C.statewide_metrics(C.county_summary(latest, raw.schema)), C.recovery_rate(latest))
+    summary = C.statewide_summary(C.statewide_metrics(C.county_summary(latest, raw.schema)), C.recovery_rate(latest))
+    return publish_alone(spark, _publish_root(spark), "statewide", summary)
 
 
 def county_layer(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The county summary with each county's display shape."""
-    return C.county_layer(_county_summary(spark, source_dir), _table(spark, source_dir, "county_display"))
+    """Publish the county summary with each county's display shape."""
+    layer = C.county_layer(_county_summary(spark, source_dir), _table(spark, source_dir, "county_display"))
+    return publish_alone(spark, _publish_root(spark), "counties", layer)
 
 
 def county_share_totals(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -224,29 +227,30 @@ def facility_tons_diverted(spark: SparkSession, source_dir: str) -> DataFrame:
     return FA.facility_tons_diverted(latest)
 
 
-def _facility_summary(latest: DataFrame) -> DataFrame:
-    return FA.facility_summary(FA.facility_tons_diverted(latest), R.latest_per_facility(latest))
-
-
 def facility_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Published facility summary with current names and contact details."""
     _, latest = _latest(spark, source_dir, list(FD.DIVERSION_COLUMNS), CONTACT_TEXTS)
-    return _facility_summary(latest)
+    return FA.facility_summary(latest)
 
 
 # Materials -----------------------------------------------------------------------------
 
 
+def _published_materials(spark: SparkSession, name: str, materials: DataFrame) -> DataFrame:
+    written = publish_alone(spark, _publish_root(spark), name, M.publishable(materials))
+    return written.select("year_", "material", "amount", written["percent_"].alias("percent"))
+
+
 def materials_recycled(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Weighted recycled material tons and fractions per year."""
-    _, latest = _latest(spark, source_dir, M.material_measures(), [FD.CLASSIFICATION])
-    return M.materials_recycled(latest)
+    """Publish the weighted recycled material tons and fractions per year."""
+    _, latest = _latest(spark, source_dir, M.material_measures("recycled"), [FD.CLASSIFICATION])
+    return _published_materials(spark, "materials_recycled", M.materials_recycled(latest))
 
 
 def materials_composted(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Weighted composted material tons and fractions per year."""
-    _, latest = _latest(spark, source_dir, M.material_measures(), [FD.CLASSIFICATION])
-    return M.materials_composted(latest)
+    """Publish the weighted composted material tons and fractions per year."""
+    _, latest = _latest(spark, source_dir, M.material_measures("composted"), [FD.CLASSIFICATION])
+    return _published_materials(spark, "materials_composted", M.materials_composted(latest))
 
 
 def material_amounts_by_class(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -258,44 +262,54 @@ def material_amounts_by_class(spark: SparkSession, source_dir: str) -> DataFrame
 # Validation ----------------------------------------------------------------------------
 
 
-def _validation_inputs(spark: SparkSession, source_dir: str):
+def _compared(spark: SparkSession, source_dir: str, measures, texts: list[str]) -> tuple[StructType, int, DataFrame]:
+    """The export's schema, the comparison year and the latest revisions with what a comparison reads.
+
+    Fails when the year or the one before has no reports; keeping the latest revisions never removes a
+    year, so the accepted rows show that.
+    """
     raw = _reports(spark, source_dir)
     year = V.comparison_year(run_date(spark))
-    measures = list(dict.fromkeys(C.county_measures(raw.schema) + FA.facility_metric_measures()))
-    latest = R.latest_revisions(raw, measures, [FD.NAME, FD.CLASSIFICATION])
-    R.check_periods(R.require_periods(latest, year))
-    rows = V.facility_comparison_rows(R.drop_null_year_facilities(latest), raw.schema, year)
-    return raw, year, latest, rows
+    R.check_periods(R.require_periods(accepted_revisions(raw, [], []), year))
+    return raw.schema, year, R.latest_revisions(raw, list(dict.fromkeys(measures(raw.schema))), texts)
+
+
+def _compared_facilities(spark: SparkSession, source_dir: str, shares: bool = True) -> tuple[StructType, int, DataFrame]:
+    def measures(schema: StructType) -> list[str]:
+        return [*FA.facility_metric_measures(), *(FD.county_share_columns(schema) if shares else [])]
+
+    schema, year, latest = _compared(spark, source_dir, measures, [FD.NAME, FD.CLASSIFICATION])
+    return schema, year, V.facility_comparison_rows(R.drop_null_year_facilities(latest), schema, year, shares)
 
 
 def facility_metric_yoy(spark: SparkSession, source_dir: str) -> DataFrame:
     """Facility metric comparison between the comparison year and the year before."""
-    _, year, _, rows = _validation_inputs(spark, source_dir)
+    _, year, rows = _compared_facilities(spark, source_dir, shares=False)
     return V.facility_metric_yoy(rows, year)
 
 
 def facility_share_yoy(spark: SparkSession, source_dir: str) -> DataFrame:
     """Facility county-share comparison, one row per facility entity and county."""
-    raw, year, _, rows = _validation_inputs(spark, source_dir)
-    return V.facility_share_yoy(rows, raw.schema, year)
+    schema, year, rows = _compared_facilities(spark, source_dir)
+    return V.facility_share_yoy(rows, schema, year)
 
 
 def facility_yoy(spark: SparkSession, source_dir: str) -> DataFrame:
     """Wide facility comparison: metrics and every county share, four columns each."""
-    raw, year, _, rows = _validation_inputs(spark, source_dir)
-    return V.facility_yoy(rows, raw.schema, year)
+    schema, year, rows = _compared_facilities(spark, source_dir)
+    return V.facility_yoy(rows, schema, year)
 
 
 def county_yoy(spark: SparkSession, source_dir: str) -> DataFrame:
     """County, out-of-state and Statewide comparison."""
-    raw, year, latest, _ = _validation_inputs(spark, source_dir)
-    return V.county_yoy(C.county_summary(latest, raw.schema), year)
+    schema, year, latest = _compared(spark, source_dir, C.county_measures, [])
+    return V.county_yoy(C.county_summary(latest, schema), year)
 
 
 def state_yoy(spark: SparkSession, source_dir: str) -> DataFrame:
     """In-state statewide comparison as one row."""
-    raw, year, latest, _ = _validation_inputs(spark, source_dir)
-    return V.state_yoy(C.statewide_metrics(C.county_summary(latest, raw.schema)), year)
+    schema, year, latest = _compared(spark, source_dir, C.county_measures, [])
+    return V.state_yoy(C.statewide_metrics(C.county_summary(latest, schema)), year)
 
 
 def _validation(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
@@ -385,14 +399,14 @@ def facility_layer_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     sites = _sites(spark, source_dir)
     _, latest = _latest(spark, source_dir, list(FD.DIVERSION_COLUMNS), CONTACT_TEXTS)
     placed = _placed(spark, source_dir, D.open_located_sites(sites))
-    rejected = D.facility_layer_rejects(sites, placed, _facility_summary(latest), publication_year(spark))
+    rejected = D.facility_layer_rejects(sites, placed, FA.facility_summary(latest), publication_year(spark))
     return write_quarantine(spark, rejected, _quarantine_root(spark), "facility_layer_rejects")
 
 
 def _overlay(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
     sited = _placed(spark, source_dir, D.open_located_sites(_sites(spark, source_dir)))
     _, latest = _latest(spark, source_dir, list(FD.DIVERSION_COLUMNS), CONTACT_TEXTS)
-    return D.directory_tonnage_overlay(sited, _facility_summary(latest), publication_year(spark))
+    return D.directory_tonnage_overlay(sited, FA.facility_summary(latest), publication_year(spark))
 
 
 def directory_tonnage_overlay(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -411,13 +425,14 @@ def _layer_fields(spark: SparkSession, source_dir: str) -> list[str]:
 
 
 def facility_layer(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The published facility layer."""
+    """Publish the facility layer."""
     overlaid, _ = _overlay(spark, source_dir)
-    return D.facility_layer(overlaid, _layer_fields(spark, source_dir), run_date(spark))
+    layer = D.facility_layer(overlaid, _layer_fields(spark, source_dir), run_date(spark))
+    return publish_alone(spark, _publish_root(spark), "facilities", layer)
 
 
 def directory_report_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
     """Directory ids without this year's report, and reported ids without a site."""
     _, latest = _latest(spark, source_dir, list(FD.DIVERSION_COLUMNS), CONTACT_TEXTS)
-    return D.directory_report_mismatch(_sites(spark, source_dir), _facility_summary(latest), publication_year(spark))
+    return D.directory_report_mismatch(_sites(spark, source_dir), FA.facility_summary(latest), publication_year(spark))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import title_case, utc_midnight
-from ..operators.overlay import overlay_non_null
+from ..operators.overlay import MATCHES, conflicts, overlay_non_null
 from ..operators.spatial import (
     SRID_LONLAT,
     SRID_UTM12N,
@@ -116,16 +116,21 @@ def facility_layer_rejects(sites: DataFrame, placed: DataFrame, summary: DataFra
     return rows.select(*columns, "published", reasons.alias("reasons"), "summary_rows").where(F.size("reasons") > 0)
 
 
-def directory_tonnage_overlay(
-    sited: DataFrame, summary: DataFrame, year: int
-) -> tuple[DataFrame, DataFrame]:
-    """Attach the year's report tonnage to sites and overwrite contact details.
+def overlaid_sites(sited: DataFrame, summary: DataFrame, year: int) -> DataFrame:
+    """Sites with the year's report tonnage and report contact details, and in ``n_updates`` the
+    number of summary rows that each one matches."""
+    return overlay_non_null(sited, summary.where(F.col("data_year") == year), "id_", CONTACT_COLUMNS, TONNAGE_COLUMNS)
 
-    Returns the overlaid sites and the short ids with several summary rows (conflicts),
-    which keep their sheet contact details.
-    """
-    updates = summary.where(F.col("data_year") == year)
-    return overlay_non_null(sited, updates, "id_", CONTACT_COLUMNS, TONNAGE_COLUMNS)
+
+def overlay_conflicts(overlaid: DataFrame) -> DataFrame:
+    """Short ids with several summary rows, whose sites keep their sheet contact details."""
+    return conflicts(overlaid, "id_")
+
+
+def directory_tonnage_overlay(sited: DataFrame, summary: DataFrame, year: int) -> tuple[DataFrame, DataFrame]:
+    """:func:`overlaid_sites` without the match count, and the conflicts."""
+    overlaid = overlaid_sites(sited, summary, year)
+    return overlaid.drop(MATCHES), overlay_conflicts(overlaid)
 
 
 def facility_layer(overlaid: DataFrame, layer_fields: list[str], run_date) -> DataFrame:

@@ -65,21 +65,32 @@ def facility_tons_diverted(latest: DataFrame) -> DataFrame:
     )
 
 
-def facility_summary(tons: DataFrame, latest_facility: DataFrame) -> DataFrame:
+def facility_summary(latest: DataFrame) -> DataFrame:
     """Tons per year and facility with the facility's current name and contact details.
 
-    Left join on the short id: a row that matches nothing keeps nulls; a short id shared by
-    several facility ids yields one row per match. The name of every year is replaced by
-    the latest name.
+    Current details come from the facility's most recently modified row, and are matched by short id: a short id
+    shared by several facility ids yields one row per match, one without a dated revision keeps nulls. The name of
+    every year is replaced by the latest name.
+
+    Both sides come from one pass over the latest revisions: those of a facility, at most one per year text, are
+    gathered in an array.
     """
-    contact = latest_facility.select("id_", "facility_name", "phone_no_", "website", "accept_material_dropped_off_by_")
-    return tons.drop("facility_id", "facility_name").join(contact, on="id_", how="left").select(
-        "data_year",
-        "id_",
-        "tons_of_material_diverted_from_",
-        "tons_recycled_at_recycle_fac",
-        "accept_material_dropped_off_by_",
-        "phone_no_",
-        "website",
-        "facility_name",
+    dated = F.col(FD.YEAR).isNotNull() & F.col(FD.NAME).isNotNull()
+    recycled = F.coalesce(F.col(FD.RECYCLED), F.lit(0.0))
+    tons = F.struct(
+        parse_year(FD.YEAR).alias("data_year"),
+        F.nullif(diverted_tons(), F.lit(0.0)).alias("tons_of_material_diverted_from_"),
+        F.nullif(recycled, F.lit(0.0)).alias("tons_recycled_at_recycle_fac"),
+    )
+    contact = F.struct(
+        F.col(FD.DROP_OFF).alias("accept_material_dropped_off_by_"), F.col(FD.PHONE).alias("phone_no_"), F.col(FD.WEBSITE).alias("website"), F.col(FD.NAME).alias("facility_name")
+    )
+    newest = F.when(F.col("modified").isNotNull(), F.struct("modified", FD.ID, FD.YEAR))
+    facilities = latest.where(F.col("facility_id").isNotNull()).groupBy("facility_id").agg(
+        F.collect_list(F.when(dated, tons)).alias("tons"), F.max_by(contact, newest).alias("contact")
+    )
+    by_short_id = facilities.groupBy(short_facility_id("facility_id").alias("id_")).agg(
+        F.flatten(F.collect_list("tons")).alias("tons"), F.collect_list("contact").alias("contacts")
     )
+    rows = by_short_id.select("id_", "contacts", F.explode("tons").alias("tons")).select("id_", "tons", F.explode_outer("contacts").alias("contact"))
+    return rows.select("tons.data_year", "id_", "tons.tons_of_material_diverted_from_", "tons.tons_recycled_at_recycle_fac", "contact.*")

@@ -21,9 +21,10 @@ from ..operators.stack import stack_rows
 from .counties import PLACEHOLDER_POINT
 
 
-def material_measures() -> list[str]:
+def material_measures(*sets: str) -> list[str]:
+    """Measures that the material tables read, for both sets or the named ones."""
     cols = [FD.OUT_OF_STATE, FD.MSW_PERCENT]
-    for total, parts in FD.MATERIAL_SETS.values():
+    for total, parts in (FD.MATERIAL_SETS[s] for s in sets or FD.MATERIAL_SETS):
         cols += [total, *parts]
     return list(dict.fromkeys(cols))
 

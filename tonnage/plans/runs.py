@@ -118,6 +118,18 @@ def write_quarantine(spark: SparkSession, rejected: DataFrame, root: str, name:
     return spark.read.parquet(path)
 
 
+def publish_alone(spark: SparkSession, publish_root: str, name: str, table: DataFrame) -> DataFrame:
+    """Replace the published table ``name``, all or nothing, and return it as written.
+
+    The other published tables stay as they are. The commit record holds the number of rows loaded.
+    """
+    path = f"{publish_root}/versions/{name}/attempt={P.new_attempt_id()}"
+    rows = P.write_table(table, path)
+    last = P.current(spark, publish_root)
+    P.commit(spark, publish_root, {"tables": {**(last["tables"] if last else {}), name: path}, "rows": {name: rows}})
+    return spark.read.schema(table.schema).parquet(path)
+
+
 def refresh(
     spark: SparkSession,
     source_dir: str,
@@ -143,17 +155,15 @@ def refresh(
     stage.table("county_summary", lambda: C.county_summary(stage.read("latest"), schema))
     dup_path, n_dup = stage.table("duplicate_report", lambda: duplicates_from_counts(stage.read("latest")))
 
-    def overlay() -> tuple[DataFrame, DataFrame]:
-        latest = stage.read("latest")
+    def overlay() -> DataFrame:
         sites = D.open_located_sites(stage.read("sites"))
         placed = D.placed_sites(sites, D.county_shapes_utm(read["county_lookup"]))
-        summary = FA.facility_summary(FA.facility_tons_diverted(latest), R.latest_per_facility(latest))
-        return D.directory_tonnage_overlay(placed, summary, year)
+        return D.overlaid_sites(placed, FA.facility_summary(stage.read("latest")), year)
 
     def facilities() -> DataFrame:
-        overlaid, _ = overlay()
+        stage.table("overlay", overlay)
         fields = [r["field_name"] for r in read["layer_fields"].orderBy("position").collect()]
-        return D.facility_layer(overlaid, fields, run_date)
+        return D.facility_layer(stage.read("overlay"), fields, run_date)
 
     def statewide() -> DataFrame:
         return C.statewide_summary(C.statewide_metrics(stage.read("county_summary")), C.recovery_rate(stage.read("latest")))
@@ -172,7 +182,7 @@ def refresh(
 
     tables = {name: path for name, (path, _) in written.items()}
     tables["duplicate_report"] = dup_path
-    tables["overlay_conflicts"], _ = stage.table("overlay_conflicts", lambda: overlay()[1])
+    tables["overlay_conflicts"], _ = stage.table("overlay_conflicts", lambda: D.overlay_conflicts(stage.read("overlay")))
     P.commit(spark, publish_root, {"snapshot": snapshot, "run_id": stage.attempt, "tables": tables})
     finished = dt.datetime.now(dt.timezone.utc)
     audit = spark.createDataFrame(

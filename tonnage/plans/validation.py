@@ -31,14 +31,14 @@ def comparison_year(run_date) -> int:
     return run_date.year - 1
 
 
-def facility_comparison_rows(kept_latest: DataFrame, schema: StructType, current_year: int) -> DataFrame:
-    """Facility metrics, municipal percent and county shares for the two compared years.
+def facility_comparison_rows(kept_latest: DataFrame, schema: StructType, current_year: int, with_shares: bool = True) -> DataFrame:
+    """Facility metrics, municipal percent and (``with_shares``) county shares for the two compared years.
 
     ``kept_latest`` are latest revisions of facilities without a null-year row. Where a
     facility id has several rows in one year (year texts that read alike), the most
     recently modified one counts, a null time first.
     """
-    shares = FD.county_share_columns(schema)
+    shares = FD.county_share_columns(schema) if with_shares else []
     rows = facility_metrics(
         kept_latest,
         extra=(
