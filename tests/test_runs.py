@@ -81,8 +81,8 @@ def test_merges_in_any_order_equal_latest_revisions(spark, sample, scratch):
     raw = _raw(spark, sample)
     expected = R.latest_revisions(raw).collect()
     parts = raw.randomSplit([1.0, 1.0, 1.0], seed=11)
-    forward = merge_batches(spark, f"{scratch}/fwd", [(f"b{i}", p) for i, p in enumerate(parts)], n_buckets=4)
-    backward = merge_batches(spark, f"{scratch}/bwd", [(f"b{i}", p) for i, p in reversed(list(enumerate(parts)))], n_buckets=4)
+    forward = merge_batches(spark, f"{scratch}/fwd", [(f"b{i}", p) for i, p in enumerate(parts)])
+    backward = merge_batches(spark, f"{scratch}/bwd", [(f"b{i}", p) for i, p in reversed(list(enumerate(parts)))])
     assert_same_rows(forward.collect(), expected, rel=0, label="forward")
     assert_same_rows(backward.collect(), expected, rel=0, label="backward")
     # Replaying a merged batch is skipped and leaves the table unchanged.
@@ -90,6 +90,39 @@ def test_merges_in_any_order_equal_latest_revisions(spark, sample, scratch):
     assert_same_rows(read_latest_table(spark, f"{scratch}/fwd").collect(), expected, rel=0, label="replay")
 
 
+def test_a_small_batch_writes_about_its_own_size(spark, scratch):
+    def batch(first, n, time):
+        rows = [{"Id": f"{time}-{i}", "facility_id": f"SW{i:05d}", "year": str(2020 + i % 3), "modified": time, "name": time} for i in range(first, first + n)]
+        return reports(spark, rows)
+
+    root, days = f"{scratch}/small", [f"2024-01-{d:02d} 00:00:00" for d in range(1, 10)]
+    merge_batch(spark, root, batch(0, 400, days[0]), "first")
+    sizes = []
+    for i, day in enumerate(days[1:]):
+        merge_batch(spark, root, batch(7 * i, 10, day), f"stream#{i}")
+        sizes.append([run["rows"] for run in P.current(spark, root)["runs"]])
+    # The large run stays as it is while the small ones grow beside it.
+    assert all(s[0] == 400 and len(s) <= 3 for s in sizes)
+    names = {r.facility_id: r[FD.NAME] for r in read_latest_table(spark, root).collect()}
+    assert len(names) == 400 and names["SW00000"] == days[1] and names["SW00007"] == days[2] and names["SW00399"] == days[0]
+    assert merge_batch(spark, root, batch(0, 10, "2025-01-01 00:00:00"), "stream#3") is False
+    assert {r[FD.YEAR] for r in read_latest_table(spark, root, {2021}).collect()} == {"2021"}
+
+
+def test_replaced_revisions_leave_nothing_in_the_streamed_summary(spark, scratch):
+    def arrive(name, rec, time, **more):
+        row = {"facility_id": "SW00001", "year": "2023", "modified": time, "msw": 33.3, "rec": rec, "comp": 0, "dig": 0, "land": 0, "Alder_County__c": 70.1, **more}
+        raw = reports(spark, [row, row], ("Alder_County__c",))
+        raw.write.parquet(f"{scratch}/arrivals/{name}")
+        found = county_summary_stream(spark, f"{scratch}/arrivals/*", raw.schema, f"{scratch}/live", f"{scratch}/live-checkpoint").collect()
+        return {(r["name"], r.data_year): (r.county_wide_msw_recycled, r.county_wide_msw_recycling_rate) for r in found}
+
+    assert arrive("a", 0.1, "2024-02-01 00:00:00")["Alder County", 2023] == (pytest.approx(0.701 * 0.333 * 0.1), 100.0)
+    assert arrive("b", 7.7, "2024-01-01 00:00:00")["Alder County", 2023] == (pytest.approx(0.701 * 0.333 * 0.1), 100.0)  # late and older
+    found = arrive("c", 0, "2024-03-01 00:00:00")
+    assert found["Alder County", 2023] == found["Statewide", 2023] == (0.0, 0.0)
+
+
 def test_streaming_restart_gives_latest_revisions_and_county_summary(spark, sample, scratch):
     from tonnage.plans import counties as C
 
@@ -100,10 +133,10 @@ def test_streaming_restart_gives_latest_revisions_and_county_summary(spark, samp
     # Newer revisions arrive first; older ones arrive after a restart and must not win.
     late.coalesce(1).write.parquet(f"{landing}/a")
     table = latest_revision_stream(spark, f"{landing}/*", raw.schema, f"{scratch}/t", f"{scratch}/cp", files_per_batch=1)
-    summary = county_summary_stream(spark, f"{landing}/*", raw.schema, f"{scratch}/t2", f"{scratch}/s2", f"{scratch}/cp2", files_per_batch=1)
+    summary = county_summary_stream(spark, f"{landing}/*", raw.schema, f"{scratch}/t2", f"{scratch}/cp2", files_per_batch=1)
     early.coalesce(1).write.parquet(f"{landing}/b")
     table = latest_revision_stream(spark, f"{landing}/*", raw.schema, f"{scratch}/t", f"{scratch}/cp", files_per_batch=1)
-    summary = county_summary_stream(spark, f"{landing}/*", raw.schema, f"{scratch}/t2", f"{scratch}/s2", f"{scratch}/cp2", files_per_batch=1)
+    summary = county_summary_stream(spark, f"{landing}/*", raw.schema, f"{scratch}/t2", f"{scratch}/cp2", files_per_batch=1)
     assert_same_rows(table.collect(), R.latest_revisions(raw).collect(), rel=0, label="stream latest")
     expected = C.county_summary(R.latest_revisions(raw, C.county_measures(raw.schema)), raw.schema)
     assert_same_rows(summary.collect(), expected.collect(), rel=1e-9, label="stream summary")

@@ -28,18 +28,19 @@ def share_sums(
     shares: Sequence[str],
     amounts: Mapping[str, Amount],
     value_cols: Sequence[str],
+    total: Callable[[str], str] = sum0,
 ) -> DataFrame:
     """Per group and share column: for each amount, the sum of ``amount(share / 100)``.
 
     ``amounts`` maps an output name to a function from the SQL text of the row's share
     fraction to the SQL text of its amount, over ``value_cols``; a product with a null
-    factor adds nothing and an empty sum is 0. Shares are used as reported, never
+    factor adds nothing and an empty sum is 0; ``total`` may sum in another way. Shares are used as reported, never
     rescaled. Every (group, share column) pair present in the input gets a row, even when
     all its shares are null.
     """
     keep = [*group_cols, *value_cols]
     long = df.select(*keep, *shares).unpivot(keep, list(shares), SHARE_COLUMN, SHARE_VALUE)
-    aggs = [F.expr(f"{sum0(fn(f'({SHARE_VALUE} / 100)'))} AS {ident(name)}") for name, fn in amounts.items()]
+    aggs = [F.expr(f"{total(fn(f'({SHARE_VALUE} / 100)'))} AS {ident(name)}") for name, fn in amounts.items()]
     return long.groupBy(*group_cols, SHARE_COLUMN).agg(*aggs)
 
 

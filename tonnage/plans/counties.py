@@ -8,6 +8,8 @@ partition to a few rows per year before the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -15,6 +17,7 @@ from pyspark.sql.types import StructType
 from .. import fields as FD
 from ..functions import finite_or_null, parse_year, safe_ratio, sum0
 from ..functions.sqltext import ident
+from ..functions.sqltext import sum0 as sql_sum0
 from ..operators.allocate import share_rows, share_sums
 from ..operators.spatial import SRID_LONLAT, fixed_point
 
@@ -32,7 +35,10 @@ def county_measures(schema: StructType) -> list[str]:
     return [FD.MSW_PERCENT, *FD.share_columns(schema), FD.RECYCLED, FD.COMPOSTED, FD.DIGESTED, FD.LANDFILLED]
 
 
-def _allocation_sums(latest: DataFrame, schema: StructType, by: tuple[str, ...] = ()) -> tuple[DataFrame, dict[str, str]]:
+def allocation_sums(
+    latest: DataFrame, schema: StructType, by: tuple[str, ...] = (), total: Callable[[str], str] = sql_sum0
+) -> tuple[DataFrame, dict[str, str]]:
+    """The four tonnages per year text, ``by`` and share column, and the label of each share column."""
     shares = FD.share_columns(schema)
     m = f"({ident(FD.MSW_PERCENT)} / 100)"
     amounts = {
@@ -43,7 +49,7 @@ def _allocation_sums(latest: DataFrame, schema: StructType, by: tuple[str, ...]
     }
     values = [FD.MSW_PERCENT, FD.RECYCLED, FD.COMPOSTED, FD.DIGESTED, FD.LANDFILLED]
     dated = latest.where(F.col(FD.YEAR).isNotNull())
-    return share_sums(dated, [FD.YEAR, *by], shares, amounts, values), {s: FD.share_label(s) for s in shares}
+    return share_sums(dated, [FD.YEAR, *by], shares, amounts, values, total), {s: FD.share_label(s) for s in shares}
 
 
 def _tons_columns(prefix: str) -> list[str]:
@@ -53,7 +59,7 @@ def _tons_columns(prefix: str) -> list[str]:
 def county_allocation(latest: DataFrame, schema: StructType) -> DataFrame:
     """Per year text and share column: shares of municipal tons recycled, composted,
     digested, and of landfilled tons (landfilled is not scaled by the municipal percent)."""
-    sums, labels = _allocation_sums(latest, schema)
+    sums, labels = allocation_sums(latest, schema)
     tons = _tons_columns("county_wide_msw")
     rows = share_rows(sums, [FD.YEAR], labels, tons)
     return rows.select("name", parse_year(FD.YEAR).alias("data_year"), *tons)
@@ -67,15 +73,20 @@ def with_totals(df: DataFrame, prefix: str, zero_over_zero: float | None) -> Dat
     return df.withColumns({f"{prefix}_diverted_total": diverted, f"{prefix}_recycling_rate": rate})
 
 
-def county_summary_keyed(latest: DataFrame, schema: StructType, by: tuple[str, ...] = ()) -> DataFrame:
-    """:func:`county_summary` with the raw year text of each row in ``_year_text``, apart for each value of ``by``."""
-    sums, labels = _allocation_sums(latest, schema, by)
+def summary_of(sums: DataFrame, schema: StructType, by: tuple[str, ...] = ()) -> DataFrame:
+    """The county summary from :func:`allocation_sums`, with the raw year text of each row in ``_year_text``."""
     tons = _tons_columns("county_wide_msw")
+    labels = {s: FD.share_label(s) for s in FD.share_columns(schema)}
     rows = share_rows(sums, [FD.YEAR, *by], labels, tons, total_label=STATEWIDE)
     out = rows.select("name", parse_year(FD.YEAR).alias("data_year"), *tons, F.col(FD.YEAR).alias(YEAR_TEXT_COLUMN), *by)
     return with_totals(out, "county_wide_msw", 0.0)
 
 
+def county_summary_keyed(latest: DataFrame, schema: StructType, by: tuple[str, ...] = ()) -> DataFrame:
+    """:func:`county_summary` with the raw year text of each row in ``_year_text``, apart for each value of ``by``."""
+    return summary_of(allocation_sums(latest, schema, by)[0], schema, by)
+
+
 def county_summary(latest: DataFrame, schema: StructType) -> DataFrame:
     """County allocation plus a 'Statewide' row per year text (out of state included),
     with diverted total and recycling rate on every row (0/0 reads as 0)."""

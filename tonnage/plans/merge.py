@@ -1,22 +1,23 @@
 """Upserting batches of report revisions into a stored latest-revision table.
 
-The stored table keeps one row per (facility_id, year text), wide, split into parts by
-the report year the text reads as and by a hash bucket of the key. New revisions
-concern recent report years (corrections arrive a few years late at most), so a batch
-touches the parts of a few years only: for each touched part the stored rows and the
-batch's accepted rows are reduced with the same keep-latest rule as
-:func:`tonnage.plans.reports.latest_revisions`, written to a fresh folder, and a commit
-record maps every part to its current folder (untouched parts keep theirs). Readers
-follow the latest commit, so the table is never seen partly merged.
-
-Each commit also names the batch it merged. A batch already named in the log is skipped,
-and merging a batch twice would change nothing anyway: keep-latest is idempotent,
-commutative and associative, so any batch order gives the same table, up to ties.
+The table is a list of runs, written once each. A run holds at most one row per (facility_id, year text), and
+reading the table reduces all runs with the same keep-latest rule as
+:func:`tonnage.plans.reports.latest_revisions`. A merge writes the batch as a new run. If the runs before it aren't
+several times as large, it takes their rows in as well, so a small batch writes about its own size, there are only a few runs,
+and each row is rewritten only a few times however large the table grows.
+
+A run is split by report year. Corrections concern recent years, so readers of some years skip the rest.
+
+A merge takes effect through one commit record, which names the runs and the batches merged so far. Readers
+follow the latest record, so the table is never seen partly merged, and a batch that is merged again is skipped. Merging
+it twice would change nothing anyway: keep-latest gives the same table for any order of batches, up to ties.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import fields as FD
@@ -26,98 +27,106 @@ from ..sources import publish as P
 from ..sources.reports import accepted_revisions
 from .reports import REVISION_KEY
 
-DEFAULT_BUCKETS = 16
-BUCKET = "bucket"
 YEAR_PART = "year_part"
+# A run is rewritten with a later one unless it has more than this many times its rows.
+GROWTH = 4
 
 
-def year_part() -> F.Column:
+def year_part() -> Column:
     """Report year a row is stored under (malformed and missing year texts under -1)."""
     return F.coalesce(parse_year(FD.YEAR), F.lit(-1))
 
 
-def bucket_of(n_buckets: int) -> F.Column:
-    """Hash bucket of the revision key.
-
-    Uses the same Murmur3 hash and modulus as Spark's hash partitioning, so after
-    ``repartition(n_buckets, *key)`` every task holds exactly one bucket and writes one
-    file per bucket.
-    """
-    return F.pmod(F.hash(*[F.col(k) for k in REVISION_KEY]), F.lit(n_buckets)).cast("int")
+def latest_of(rows: DataFrame) -> DataFrame:
+    """One row per revision key: the latest."""
+    return keep_latest(rows, [*REVISION_KEY], recency_rank("modified", tiebreak=[FD.ID]))
 
 
-def batch_merged(spark: SparkSession, table_root: str, batch_id: str) -> bool:
-    """True when a commit of ``table_root`` records ``batch_id``."""
-    texts = P.read_texts(spark, f"{table_root}/{P.COMMITS}")
-    if texts is None:
-        return False
-    return texts.where(F.get_json_object("value", "$.batch") == batch_id).limit(1).count() > 0
-
-
-def _part_key(year: int, bucket: int) -> str:
-    return f"{year}/{bucket}"
+def _runs(spark: SparkSession, runs: list[dict], years: set[int] | None = None) -> DataFrame | None:
+    """The rows of some runs, of all or some report years."""
+    if not runs:
+        return None
+    paths = [run["path"] for run in runs]
+    rows = spark.read.option("basePath", paths[0].rpartition("/")[0]).parquet(*paths)
+    return (rows if years is None else rows.where(F.col(YEAR_PART).isin(*years))).drop(YEAR_PART, "attempt")
 
 
 def read_latest_table(spark: SparkSession, table_root: str, years: set[int] | None = None) -> DataFrame | None:
     """The stored latest-revision table (wide), or None before the first merge.
 
-    With ``years``, only the parts of those report years are read.
+    With ``years``, only the rows of those report years are read.
     """
     record = P.current(spark, table_root)
-    if record is None:
-        return None
-    paths = [p for k, p in record["buckets"].items() if years is None or int(k.split("/")[0]) in years]
-    return spark.read.parquet(*paths) if paths else None
+    rows = _runs(spark, record["runs"], years) if record else None
+    return None if rows is None else latest_of(rows)
+
+
+def is_merged(record: dict, batch_id: str) -> bool:
+    """Whether a commit record names the batch. Batches ``name#number`` come in order, so the last number is enough."""
+    name, _, number = batch_id.rpartition("#")
+    return int(number) <= record["last"].get(name, -1) if name and number.isdigit() else batch_id in record["batches"]
+
+
+def _with_batch(record: dict, batch_id: str) -> dict:
+    name, _, number = batch_id.rpartition("#")
+    if name and number.isdigit():
+        return {**record, "last": {**record["last"], name: int(number)}}
+    return {**record, "batches": [*record["batches"], batch_id]}
 
 
 def merge_batch(
-    spark: SparkSession, table_root: str, batch: DataFrame, batch_id: str, n_buckets: int = DEFAULT_BUCKETS
+    spark: SparkSession,
+    table_root: str,
+    batch: DataFrame,
+    batch_id: str,
+    derive: Callable[[dict, DataFrame | None, DataFrame], dict] | None = None,
 ) -> bool:
     """Merge the accepted revisions of ``batch`` (raw export rows) into the table.
 
-    Returns False when the batch was already merged. The bucket count is fixed by the
-    first merge.
+    Returns False when the batch was already merged. ``derive(record, before, after)`` may add fields to the commit
+    record, from the last record and the latest rows of the batch's keys before and after the merge. They take effect
+    together with the merge.
     """
-    if batch_merged(spark, table_root, batch_id):
+    record = P.current(spark, table_root) or {"runs": [], "last": {}, "batches": [], "commit": 0}
+    if is_merged(record, batch_id):
         return False
-    record = P.current(spark, table_root)
-    if record is not None:
-        n_buckets = int(record["n_buckets"])
-    buckets: dict[str, str] = dict(record["buckets"]) if record else {}
-
-    rank = recency_rank("modified", tiebreak=[FD.ID])
-    routing = {YEAR_PART: year_part(), BUCKET: bucket_of(n_buckets)}
-    # Reduce the batch first: the partial aggregate combines a hot key on the map side.
-    incoming = keep_latest(accepted_revisions(batch), [*REVISION_KEY], rank).withColumns(routing)
-    # The touched parts need only the key columns; at most (report years x buckets) pairs
-    # reach the driver.
-    parts = accepted_revisions(batch, [], []).select(*[c.alias(n) for n, c in routing.items()]).distinct()
-    touched = sorted((int(r[YEAR_PART]), int(r[BUCKET])) for r in parts.collect())
-    if touched:
-        stored_paths = [buckets[_part_key(*t)] for t in touched if _part_key(*t) in buckets]
-        combined = incoming
-        if stored_paths:
-            stored = spark.read.parquet(*stored_paths).withColumns(routing)
-            combined = stored.unionByName(incoming)
-        # Both sides hold at most one row per key now, so this shuffle is skew-free, and the
-        # keep-latest below reuses its partitioning: each task holds one hash bucket.
-        merged = keep_latest(combined.repartition(n_buckets, *REVISION_KEY), [*REVISION_KEY], rank)
-        attempt = P.new_attempt_id()
-        version = f"{table_root}/versions/attempt={attempt}"
-        merged.write.mode("errorifexists").partitionBy(YEAR_PART, BUCKET).parquet(version)
-        for y, b in touched:
-            buckets[_part_key(y, b)] = f"{version}/{YEAR_PART}={y}/{BUCKET}={b}"
-    P.commit(spark, table_root, {"batch": batch_id, "n_buckets": n_buckets, "buckets": buckets})
+    # Only the year text is read. At most one row for each report year reaches the driver.
+    counts = accepted_revisions(batch, [], []).groupBy(year_part().alias("year")).count().collect()
+    size, years, runs = sum(r["count"] for r in counts), {r["year"] for r in counts}, list(record["runs"])
+    added: dict = {}
+    if size:
+        incoming = latest_of(accepted_revisions(batch))
+        if derive:
+            added = derive(record, *_touched(spark, runs, years, incoming))
+        taken = []
+        while runs and runs[-1]["rows"] <= GROWTH * size:
+            taken.append(runs.pop())
+            size += taken[-1]["rows"]
+        stored = _runs(spark, taken)
+        merged = incoming if stored is None else latest_of(stored.unionByName(incoming))
+        path = f"{table_root}/runs/attempt={P.new_attempt_id()}"
+        rows = P.write_table(merged.withColumn(YEAR_PART, year_part()).hint("rebalance", F.col(YEAR_PART)), path, partition_by=[YEAR_PART])
+        runs.append({"path": path, "rows": rows})
+    P.commit(spark, table_root, _with_batch({**record, **added, "runs": runs}, batch_id), last=record)
     return True
 
 
-def merge_batches(
-    spark: SparkSession, table_root: str, batches: list[tuple[str, DataFrame]], n_buckets: int = DEFAULT_BUCKETS
-) -> DataFrame:
+def _touched(spark: SparkSession, runs: list[dict], years: set[int], incoming: DataFrame) -> tuple[DataFrame | None, DataFrame]:
+    """The latest rows of the incoming keys, before and after the merge."""
+    stored = _runs(spark, runs, years)
+    if stored is None:
+        return None, incoming
+    keys = incoming.select(*[F.col(k).alias(f"_{k}") for k in REVISION_KEY])
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in REVISION_KEY]
+    before = latest_of(stored.join(keys, same, "left_semi"))
+    return before, latest_of(before.unionByName(incoming))
+
+
+def merge_batches(spark: SparkSession, table_root: str, batches: list[tuple[str, DataFrame]]) -> DataFrame:
     """Merge ``(batch_id, rows)`` pairs in turn, skipping those already merged, and return
     the resulting table. Rerunning after a stop resumes from the commit log."""
     for batch_id, rows in batches:
-        merge_batch(spark, table_root, rows, batch_id, n_buckets)
+        merge_batch(spark, table_root, rows, batch_id)
     table = read_latest_table(spark, table_root)
     if table is None:
         raise ValueError("no batch has been merged")

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -28,14 +29,14 @@ def new_attempt_id() -> str:
     return uuid.uuid4().hex
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> int:
-    """Write ``df`` to a new folder ``path`` (which must not exist) and return its row count.
+def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] = ()) -> int:
+    """Write ``df`` to a new folder ``path`` (which must not exist), in subfolders by ``partition_by``, and return its row count.
 
     The count is observed during the write itself, so the data is computed once.
     """
     obs = Observation("rows_written")
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    observed.write.mode("errorifexists").format(fmt).save(path)
+    observed.write.mode("errorifexists").partitionBy(*partition_by).format(fmt).save(path)
     return int(obs.get["rows"])
 
 
@@ -70,9 +71,9 @@ def current(spark: SparkSession, root: str) -> dict | None:
     return json.loads(row["value"]) if row else None
 
 
-def commit(spark: SparkSession, root: str, record: dict) -> int:
-    """Add a commit record with the next number and return that number."""
-    last = current(spark, root)
+def commit(spark: SparkSession, root: str, record: dict, last: dict | None = None) -> int:
+    """Add a commit record with the next number and return that number. ``last`` is the current record, if known."""
+    last = last or current(spark, root)
     number = (last["commit"] + 1) if last else 1
     write_record(spark, f"{root}/{COMMITS}/attempt={new_attempt_id()}", dict(record, commit=number))
     return number

@@ -1,17 +1,15 @@
 """Structured Streaming: keep the latest revisions and the county summary current.
 
-Report revisions arrive as files in a landing folder. Each micro-batch is upserted into
-the bucketed latest-revision table of :mod:`tonnage.plans.merge` from ``foreachBatch``.
-The stream's checkpoint records which files each batch read; the merge's commit log
-records which batches took effect, keyed by the checkpoint location and batch id, so a
+Report revisions arrive as files in a landing folder. Each micro-batch is merged into the
+latest-revision table of :mod:`tonnage.plans.merge` from ``foreachBatch``. The stream's checkpoint records which
+files each batch read; the table's commit record names the last batch merged, so a
 batch replayed after a restart is skipped and none is lost or counted twice. No
 watermark is used: a revision may arrive years late and must still win if it is newer,
 so no arrival is ever dropped.
 
-The county summary is kept per year text. After a batch is merged, only the year texts
-the batch touched are recomputed, reading only the stored table's parts for those report
-years; the rows of every other year text are carried over from the previous summary
-version, and the new version is committed as a whole.
+The county summary is kept as sums per year text and share column, a few hundred rows. A batch subtracts what its keys
+counted before the merge and adds what they count after it. The sums are decimals, so what is
+subtracted leaves no rest, and they are committed in the same record as the merge.
 """
 
 from __future__ import annotations
@@ -21,10 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from .. import fields as FD
+from ..operators.allocate import SHARE_COLUMN
 from ..plans import counties as C
-from ..plans.merge import DEFAULT_BUCKETS, merge_batch, read_latest_table, year_part
+from ..plans.merge import merge_batch, read_latest_table
 from ..sources import publish as P
 
+_EXACT = "decimal(38,12)"
+
 
 def _stream(spark: SparkSession, landing_dir: str, schema: StructType, files_per_batch: int | None) -> DataFrame:
     reader = spark.readStream.schema(schema)
@@ -48,16 +49,15 @@ def latest_revision_stream(
     checkpoint: str,
     files_per_batch: int | None = None,
     available_now: bool = True,
-    n_buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame | None:
-    """Upsert arriving revisions into the latest-revision table at ``table_root``.
+    """Merge arriving revisions into the latest-revision table at ``table_root``.
 
     With ``available_now`` the query processes what has arrived and stops; otherwise it
     runs until stopped. Returns the table as it stands when the query ends.
     """
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(spark, table_root, batch, f"{checkpoint}#{batch_id}", n_buckets)
+        merge_batch(spark, table_root, batch, f"{checkpoint}#{batch_id}")
 
     _run(_stream(spark, landing_dir, schema, files_per_batch), upsert, checkpoint, available_now)
     return read_latest_table(spark, table_root)
@@ -68,44 +68,40 @@ def county_summary_stream(
     landing_dir: str,
     schema: StructType,
     table_root: str,
-    summary_root: str,
     checkpoint: str,
     files_per_batch: int | None = None,
     available_now: bool = True,
-    n_buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
-    """Keep the county summary at ``summary_root`` current as revisions arrive.
+    """Keep the latest-revision table at ``table_root`` and its county summary current as revisions arrive.
 
-    Returns the committed summary (without the internal year-text column).
+    Returns the committed summary.
     """
-    measures = C.county_measures(schema)
+    tons = [f"county_wide_msw_{t}" for t in C.TONS]
+
+    def exact_sum(amount: str) -> str:
+        return f"coalesce(sum(CAST({amount} AS {_EXACT})), CAST(0 AS {_EXACT}))"
+
+    def update_sums(record: dict, before: DataFrame | None, after: DataFrame) -> dict:
+        parts = [C.allocation_sums(after, schema, total=exact_sum)[0]]
+        if before is not None:
+            old = C.allocation_sums(before, schema, total=exact_sum)[0]
+            parts.append(old.select(FD.YEAR, SHARE_COLUMN, *[(-F.col(t)).alias(t) for t in tons]))
+        if "county_sums" in record:
+            parts.append(spark.read.parquet(record["county_sums"]))
+        sums = parts[0]
+        for part in parts[1:]:
+            sums = sums.unionByName(part)
+        sums = sums.groupBy(FD.YEAR, SHARE_COLUMN).agg(*[F.sum(t).cast(_EXACT).alias(t) for t in tons])
+        path = f"{table_root}/county_sums/attempt={P.new_attempt_id()}"
+        P.write_table(sums, path)
+        return {"county_sums": path}
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        batch_key = f"{checkpoint}#{batch_id}"
-        merge_batch(spark, table_root, batch, batch_key, n_buckets)
-        done = P.read_texts(spark, f"{summary_root}/{P.COMMITS}")
-        if done is not None and done.where(F.get_json_object("value", "$.batch") == batch_key).limit(1).count() > 0:
-            return
-        touched = batch.select(F.col(FD.YEAR).alias("_touched")).where(F.col("_touched").isNotNull()).distinct()
-        # Only the report years the batch touched are read back (a bounded list of years).
-        years = {int(r[0]) for r in batch.select(year_part()).distinct().collect()}
-        latest = read_latest_table(spark, table_root, years)
-        if latest is None:
-            return
-        latest = latest.select(FD.YEAR, *measures)
-        recomputed = C.county_summary_keyed(latest.join(touched, latest[FD.YEAR] == touched["_touched"], "left_semi"), schema)
-        previous = P.current(spark, summary_root)
-        if previous is not None:
-            kept = spark.read.parquet(previous["tables"]["summary"]).join(
-                touched, F.col(C.YEAR_TEXT_COLUMN) == touched["_touched"], "left_anti"
-            )
-            recomputed = kept.unionByName(recomputed)
-        path = f"{summary_root}/versions/attempt={P.new_attempt_id()}"
-        P.write_table(recomputed, path)
-        P.commit(spark, summary_root, {"batch": batch_key, "tables": {"summary": path}})
+        merge_batch(spark, table_root, batch, f"{checkpoint}#{batch_id}", update_sums)
 
     _run(_stream(spark, landing_dir, schema, files_per_batch), update, checkpoint, available_now)
-    current = P.current(spark, summary_root)
-    if current is None:
+    record = P.current(spark, table_root)
+    if record is None or "county_sums" not in record:
         raise ValueError("no revisions have arrived")
-    return spark.read.parquet(current["tables"]["summary"]).drop(C.YEAR_TEXT_COLUMN)
+    sums = spark.read.parquet(record["county_sums"])
+    return C.summary_of(sums.withColumns({t: F.col(t).cast("double") for t in tons}), schema).drop(C.YEAR_TEXT_COLUMN)
