@@ -170,7 +170,7 @@ def test_word_encoder_equals_tokenizer(name):
     from tokenizers import Tokenizer
 
     path, r = _tokenizer(name), random.Random(5)
-    alphabet = [*"aXz09 ' \t\n.,!?_sÉß", "Σ", "İ", "́", "\x85", "\xa0", " ", "\x1c", "\x00", "漢", "😀", "J̌", "'re ", "<|endoftext|>"]
+    alphabet = [*"aXz09 ' \t\n.,!?_sÉß", "Σ", "İ", "́", "\x85", "\xa0", " ", "\x1c", "\x00", "漢", "😀", "J̌", "'re ", "<|endoftext|>", "<|ENDOFTEXT|>", "<|StartOfText|>"]
     texts = ["".join(r.choices(alphabet, k=r.randint(0, 30))) for _ in range(5000)]
     want = [np.array(e.ids, "<u4").tobytes() for e in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
     assert list(WordEncoder(path).encode(texts)) == want
@@ -280,7 +280,7 @@ def test_near_copies(docs, empty):
                     least[i] = min(least[i], least[j])
     got = {r.doc_id: r.class_id for r in near_copy_classes(docs).collect()}
     assert got == dict(enumerate(least))
-    left = drop_near_copies(docs)
+    left = drop_near_copies(docs.withColumnRenamed("row", "gone")).withColumnRenamed("gone", "row")
     assert left.columns == docs.columns and sorted(r.doc_id for r in left.collect()) == sorted(set(least))
     assert near_copy_classes(empty).count() == 0
 

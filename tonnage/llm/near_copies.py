@@ -29,9 +29,10 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .caches import keep, release_others
 from .components import components, nearly_components
 from .staging import staged
 
@@ -41,6 +42,8 @@ SIMILARITY = 0.8
 BANDS, ROWS = 24, 5
 # Texts of a band that are compared with as many others in one group.
 GROUP_TEXTS = 500
+# Bits of the filter that tells which texts share a band, sent to every worker (8 MB).
+FILTER_BITS = 1 << 26
 # Shingles, and a thousand points for each text, that are held at a time.
 SIGNED_TOGETHER = 400_000
 _STEP, _A, _B = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
@@ -72,6 +75,11 @@ def _powers(base: int, exponent: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
+def _release() -> None:
+    for cached in (_in_words, _values, _powers):
+        cached.cache_clear()
+
+
 def _words(text: str) -> np.ndarray:
     """A 64-bit hash of each word of ``text``."""
     points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "u4")
@@ -164,6 +172,8 @@ def _signatures(texts: DataFrame) -> DataFrame:
         return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(whole, pa.int64()), *lists], ["id", "bag", "bands", "signature"])
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_others("near copies")
+        keep("near copies", _release)
         for batch in batches:
             ids, bags, held = [], [], 0
             for key, text in zip(batch.column(0), batch.column(1)):
@@ -179,11 +189,27 @@ def _signatures(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(sign, "id long, bag long, bands array<long>, signature array<short>")
 
 
-def _multisets(texts: DataFrame) -> DataFrame:
-    """``id, items``: the text's shingles, the second and later occurrences as items of their own."""
+def _bit() -> Column:
+    """The place of an id in the filter, counted from 1."""
+    return F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS)) + 1
+
+
+def _multisets(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """``id, items``: the text's shingles, the second and later occurrences as items of their own.
+
+    All texts with one of ``ids`` have a row, and few others do: a filter of fixed size says where they are read, so texts aren't
+    moved to find their ids.
+    """
+    marks = ids.groupBy(F.bitmap_bucket_number(_bit()).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(_bit())).alias("bits")).toArrow()
+    wanted = np.zeros(FILTER_BITS // 8, "u1").reshape(-1, 4096)
+    for part, bits in zip(*(c.to_pylist() for c in marks.columns)):
+        wanted[part - 1] = np.frombuffer(bits, "u1")
+    shared = texts.sparkSession.sparkContext.broadcast(wanted.ravel())
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            bit = batch.column(2).to_numpy() - 1
+            batch = batch.filter(pa.array(shared.value[bit >> 3] >> (bit & 7).astype("u1") & 1 == 1))
             rows = []
             for text in batch.column(1):
                 keys, counts = shingles(text.as_py() or "")
@@ -191,7 +217,7 @@ def _multisets(texts: DataFrame) -> DataFrame:
                 rows.append(np.unique(_mix(np.repeat(keys, counts) + nth.astype("u8") * _STEP).astype("u4").astype("i4")))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.list_(pa.int32()))], ["id", "items"])
 
-    return texts.mapInArrow(read, "id long, items array<int>")
+    return texts.where("id IS NOT NULL").select("id", "text", _bit().alias("bit")).mapInArrow(read, "id long, items array<int>")
 
 
 def _alike(pairs: DataFrame, signatures: DataFrame, items: DataFrame, similarity: float) -> DataFrame:
@@ -272,7 +298,7 @@ def _classes(signed: DataFrame, texts: DataFrame, similarity: float) -> DataFram
     members = signed.select(F.explode("bands").alias("band"), "id")
     shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     members = staged(members.join(shared, "band"), "near-copies")
-    items = staged(_multisets(texts.join(members.select("id").distinct(), "id", "left_semi")), "near-copies")
+    items = staged(_multisets(texts, members), "near-copies")
     company = members.groupBy("id").agg(F.sum("n").alias("company"))
     leads = members.join(company, "id").groupBy("band").agg(F.max(F.struct("company", "id")).alias("lead"))
     pairs = members.join(leads, "band").where("id != lead.id").groupBy(F.col("id").alias("b")).agg(F.max("lead")["id"].alias("a")).select("a", "b")
@@ -300,4 +326,5 @@ def near_copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY) -> DataFrame:
     """``docs`` with one document of each class of near duplicates, columns unchanged."""
     gone = staged(near_copy_classes(docs, id_col, text_col, similarity).where("not kept").select(F.col(id_col).alias("gone")).distinct(), "near-copies")
-    return docs.join(gone, F.col(id_col).cast("long") == F.col("gone"), "left_anti")
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(id_col).cast("long").alias("id"))
+    return rows.join(gone, F.col("id") == F.col("gone"), "left_anti").select("row.*")

@@ -24,6 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .caches import keep
+
 # Most labelled texts that a model is fitted on.
 MAX_ROWS = 8000
 # Hashed n-grams.
@@ -54,6 +56,8 @@ class _Hashes(dict):
 
     def __missing__(self, token: str) -> tuple[int, int]:
         found = crc32(token.lower().encode("utf-8", "replace")), crc32(_shape(token).encode("utf-8", "replace"))
+        if not self:
+            keep("quality", self.clear)
         if len(self) < MAX_TOKENS:
             self[token] = found
         return found

@@ -13,6 +13,8 @@ import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
+from .caches import keep, release_others
+
 # Unicode white space.
 _SPACE = "\t-\r \x85\xa0  -     　"
 # Latin letters and ASCII marks. Between two of these runs every pattern of the tokenizers here cuts; that holds
@@ -30,7 +32,7 @@ _BEYOND_LATIN = re.compile("[^\x00-\xff]")
 MAX_WORDS = 400_000
 MAX_WORD_CHARS = 100
 # Characters encoded together.
-GROUP_CHARS = 4_000_000
+GROUP_CHARS = 1_000_000
 
 
 class WordEncoder:
@@ -80,11 +82,16 @@ class WordEncoder:
         """The text in lower case where the tokenizer drops case and both agree on what that is."""
         return text.lower() if self._words is _WITHOUT_SPACE and not _BEYOND_LATIN.search(text) else text
 
+    def _has_special(self, text: str) -> bool:
+        """Whether a special token is in the text. Tokenizers that drop case find it in any case."""
+        text = text.lower() if self._words is _WITHOUT_SPACE else text
+        return any(s in text for s in self._specials)
+
     def _group(self, texts: list[str]) -> Iterator[bytes]:
         if self._words is None:
             yield from self._encode(texts)
             return
-        split = [None if any(s in t for s in self._specials) else self._words.findall(self._folded(t)) for t in texts]
+        split = [None if self._has_special(t) else self._words.findall(self._folded(t)) for t in texts]
         new = list(set().union(*(w for w in split if w)) - self._ids.keys())
         self._ids.update(zip(new, self._encode(new)))
         get = self._ids.__getitem__
@@ -99,6 +106,12 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=2)
+def _encoder(path: str) -> WordEncoder:
+    return WordEncoder(path)
+
+
 def word_encoder(path: str) -> WordEncoder:
     """The worker's encoder for the tokenizer in ``path``."""
-    return WordEncoder(path)
+    release_others("tokens")
+    keep("tokens", _encoder.cache_clear)
+    return _encoder(path)
