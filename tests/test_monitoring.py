@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from tonnage import fields as FD
+from tonnage import jobs
 from tonnage.plans import directory as D
 from tonnage.plans import monitoring as M
 from tonnage.plans.reports import latest_revisions
@@ -133,3 +134,77 @@ def test_reasons_why_the_layer_lacks_a_site(spark):
 @pytest.mark.parametrize("job", [M.facility_history, lambda raw: M.release_restatements(raw, raw.schema)])
 def test_no_reports(spark, job):
     assert job(reports(spark, [])).count() == 0
+
+
+def test_progress_counts_what_was_known_on_each_day(spark):
+    def row(i, facility, year, modified, land, **more):
+        return {"Id": i, "facility_id": facility, "year": year, "modified": modified, "Alder_County__c": 100, "oos": 50, "land": land, "msw": 100, "rec": 2 * land, **more}
+
+    raw = reports(spark, [
+        row("a", "SW1", "2023", "2024-03-31 23:59:59", 1),
+        row("b", "SW1", "2023", "2024-04-20 00:00:00", 10),  # a correction
+        row("b", "SW1", "2023", "2024-04-20 00:00:00", 10),  # exported twice
+        row("c", "SW2", "2023", "2024-05-01 00:00:00", 100),
+        row("d", "SW1", "2024", "2025-05-15 00:00:00", 5),
+        row("e", None, "2024", None, 7),
+        row("f", "SW3", "2024", "2025-01-01 00:00:00", 9, Status__c="Draft"),
+    ])
+    got = {(r.data_year, r.check_date.month): tuple(r)[2:] for r in M.filing_progress(raw, raw.schema).collect()}
+    assert got == {
+        (2023, 4): (1, 0, 2.0, 1.0),
+        (2023, 5): (1, 0, 20.0, 10.0),
+        (2023, 6): (2, 0, 220.0, 110.0),
+        (2024, 4): (0, 2, 14.0, 7.0),
+        (2024, 5): (0, 2, 14.0, 7.0),
+        (2024, 6): (1, 1, 24.0, 12.0),
+    }
+
+
+def test_change_drivers_and_flows_by_hand(spark):
+    raw = reports(spark, [
+        {"facility_id": "SW00001", "year": "2024", "name": "Old", "modified": "2025-01-01 00:00:00", "Alder_County__c": 50, "oos": 50, "land": 10},
+        {"facility_id": "SW00001", "year": "2025", "name": "New", "modified": "2026-01-01 00:00:00", "Alder_County__c": 100, "oos": 0, "land": 20},
+        {"facility_id": None, "year": "2025", "name": "Nobody", "Alder_County__c": 10, "oos": -10, "land": 30},
+    ])
+    latest = latest_revisions(raw)
+    got = {(r.name, r.facility_id): tuple(r)[3:] for r in M.county_change_drivers(latest, raw.schema, 2025).collect()}
+    assert got == {
+        ("Alder County", "SW00001"): ("New", 20.0, 5.0, 15.0, 300.0),
+        ("Alder County", None): (None, 3.0, 0.0, 3.0, 60.0),
+        ("Out of State", "SW00001"): ("New", 0.0, 5.0, -5.0, -100.0),
+        ("Out of State", None): (None, -3.0, 0.0, -3.0, -60.0),
+        ("Statewide", "SW00001"): ("New", 20.0, 10.0, 10.0, 100.0),
+    }
+
+    placed = spark.createDataFrame([("1", "Basin"), ("1", "Basin"), ("1", None), ("2", "Basin")], "id_ string, county_name string")
+    short = latest.select(M.short_facility_id("facility_id").alias("id_")).where("id_ IS NOT NULL").first().id_
+    placed = placed.replace({"1": short}, subset=["id_"])
+    flows = {tuple(r)[:3]: r.msw_landfilled for r in M.county_waste_flows(latest, raw.schema, placed).collect()}
+    assert flows == {
+        (2024, "Alder County", "Basin County"): 5.0,
+        (2024, "Out of State", "Basin County"): 5.0,
+        (2025, "Alder County", "Basin County"): 20.0,
+        (2025, "Alder County", None): 3.0,
+        (2025, "Out of State", None): -3.0,
+    }
+    two = placed.unionByName(spark.createDataFrame([(short, "Alder")], placed.schema))
+    assert {r.to_name for r in M.county_waste_flows(latest, raw.schema, two).collect()} == {None}
+
+
+def test_drivers_and_flows_add_up_to_the_county_tables(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    parts = jobs.county_change_drivers(spark, folder).groupBy("name", "metric").sum("diff", "pct_points").collect()
+    whole = {r.name: r for r in jobs.county_yoy(spark, folder).collect()}
+    assert {p.name for p in parts} <= whole.keys()
+    for name, metric, diff, points in parts:
+        assert diff == pytest.approx(whole[name][f"county_wide_{metric}_diff"], rel=1e-6, abs=1e-6)
+        change = whole[name][f"county_wide_{metric}_pct_change"]
+        if change is not None and abs(change) != float("inf"):
+            assert points == pytest.approx(change, rel=1e-6, abs=1e-6)
+
+    tons = ("recycled", "composted", "digested", "landfilled")
+    flows = jobs.county_waste_flows(spark, folder).groupBy("data_year", "from_name").sum(*[f"msw_{t}" for t in tons]).collect()
+    allocated = jobs.county_allocation(spark, folder).groupBy("data_year", "name").sum(*[f"county_wide_msw_{t}" for t in tons]).collect()
+    got, expected = ({tuple(r)[:2]: tuple(r)[2:] for r in rows if any(r[2:])} for rows in (flows, allocated))
+    assert got.keys() == expected.keys()
+    assert all(got[k] == pytest.approx(expected[k], rel=1e-9) for k in got)

@@ -145,6 +145,12 @@ def overdue_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     return MO.overdue_reports(raw, latest, _sites(spark, source_dir), V.comparison_year(run_date(spark)))
 
 
+def filing_progress(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How complete each report year was at its validation dates."""
+    raw = _reports(spark, source_dir)
+    return MO.filing_progress(raw, raw.schema)
+
+
 # Counties and state --------------------------------------------------------------------
 
 
@@ -212,6 +218,20 @@ def release_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
     return MO.release_restatements(raw, raw.schema)
 
 
+def county_change_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each facility's part in its counties' and the statewide change since the year before."""
+    schema, year, latest = _compared(spark, source_dir, C.county_measures, [FD.NAME])
+    return MO.county_change_drivers(latest, schema, year)
+
+
+def county_waste_flows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tons per year from the county they come from to the county that handles them."""
+    raw = _reports(spark, source_dir)
+    shapes = D.county_shapes_utm(_table(spark, source_dir, "county_lookup"))
+    placed = D.placed_sites(D.located_sites(_sites(spark, source_dir)), shapes)
+    return MO.county_waste_flows(R.latest_revisions(raw, C.county_measures(raw.schema), []), raw.schema, placed)
+
+
 # Facilities ----------------------------------------------------------------------------
 
 

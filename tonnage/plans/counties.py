@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from .. import fields as FD
 from ..functions import finite_or_null, parse_year, safe_ratio, sum0
-from ..functions.sqltext import ident
+from ..functions.sqltext import ident, text
 from ..functions.sqltext import sum0 as sql_sum0
 from ..operators.allocate import share_rows, share_sums
 from ..operators.spatial import SRID_LONLAT, fixed_point
@@ -28,6 +28,8 @@ OUT_OF_STATE_LABEL = "Out of State"
 PLACEHOLDER_POINT = (12495000.0, 5188000.0)
 # Internal column carrying the raw year text of a summary row, for replacing one group.
 YEAR_TEXT_COLUMN = "_year_text"
+# What a row's allocated tons are made of, besides its shares.
+AMOUNT_VALUES = [FD.MSW_PERCENT, FD.RECYCLED, FD.COMPOSTED, FD.DIGESTED, FD.LANDFILLED]
 
 
 def county_measures(schema: StructType) -> list[str]:
@@ -35,21 +37,38 @@ def county_measures(schema: StructType) -> list[str]:
     return [FD.MSW_PERCENT, *FD.share_columns(schema), FD.RECYCLED, FD.COMPOSTED, FD.DIGESTED, FD.LANDFILLED]
 
 
+def _amounts(prefix: str) -> dict[str, Callable[[str], str]]:
+    """SQL of each tonnage allocated to a share, from that of the share's fraction."""
+    m = f"({ident(FD.MSW_PERCENT)} / 100)"
+    return {
+        f"{prefix}_recycled": lambda s: f"{s} * {m} * {ident(FD.RECYCLED)}",
+        f"{prefix}_composted": lambda s: f"{s} * {m} * {ident(FD.COMPOSTED)}",
+        f"{prefix}_digested": lambda s: f"{s} * {m} * {ident(FD.DIGESTED)}",
+        f"{prefix}_landfilled": lambda s: f"{s} * {ident(FD.LANDFILLED)}",
+    }
+
+
 def allocation_sums(
     latest: DataFrame, schema: StructType, by: tuple[str, ...] = (), total: Callable[[str], str] = sql_sum0
 ) -> tuple[DataFrame, dict[str, str]]:
     """The four tonnages per year text, ``by`` and share column, and the label of each share column."""
     shares = FD.share_columns(schema)
-    m = f"({ident(FD.MSW_PERCENT)} / 100)"
-    amounts = {
-        "county_wide_msw_recycled": lambda s: f"{s} * {m} * {ident(FD.RECYCLED)}",
-        "county_wide_msw_composted": lambda s: f"{s} * {m} * {ident(FD.COMPOSTED)}",
-        "county_wide_msw_digested": lambda s: f"{s} * {m} * {ident(FD.DIGESTED)}",
-        "county_wide_msw_landfilled": lambda s: f"{s} * {ident(FD.LANDFILLED)}",
-    }
-    values = [FD.MSW_PERCENT, FD.RECYCLED, FD.COMPOSTED, FD.DIGESTED, FD.LANDFILLED]
     dated = latest.where(F.col(FD.YEAR).isNotNull())
-    return share_sums(dated, [FD.YEAR, *by], shares, amounts, values, total), {s: FD.share_label(s) for s in shares}
+    amounts = _amounts("county_wide_msw")
+    return share_sums(dated, [FD.YEAR, *by], shares, amounts, AMOUNT_VALUES, total), {s: FD.share_label(s) for s in shares}
+
+
+def contributions(rows: DataFrame, schema: StructType, keep: list[str]) -> DataFrame:
+    """What each row adds to the four tonnages of each ``name`` (a share column's label), next to its ``keep`` columns.
+
+    Amounts with a null factor are 0, and names to which a row adds nothing are left out.
+    """
+    labels = {s: FD.share_label(s) for s in FD.share_columns(schema)}
+    amounts = {name: f"coalesce({amount('(share / 100)')}, 0D)" for name, amount in _amounts("msw").items()}
+    long = rows.unpivot([*keep, *AMOUNT_VALUES], list(labels), "column", "share").where("share <> 0")
+    name = F.expr(f"CASE column {' '.join(f'WHEN {text(c)} THEN {text(label)}' for c, label in labels.items())} END")
+    out = long.select(*keep, name.alias("name"), *[F.expr(e).alias(n) for n, e in amounts.items()])
+    return out.where(" OR ".join(f"{n} <> 0" for n in amounts))
 
 
 def _tons_columns(prefix: str) -> list[str]:

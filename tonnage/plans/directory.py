@@ -26,10 +26,14 @@ def _usable(c: str) -> F.Column:
     return F.col(c).isNotNull() & (F.col(c) != 0)
 
 
+def located_sites(sites: DataFrame) -> DataFrame:
+    """Sites with non-null, non-zero coordinates. Swapped or out-of-state ones are not checked."""
+    return sites.where(_usable("latitude") & _usable("longitude"))
+
+
 def open_located_sites(sites: DataFrame) -> DataFrame:
-    """Sites whose status is exactly 'Open' or 'OPEN' and whose coordinates are non-null
-    and non-zero. Swapped or out-of-state coordinates are not checked."""
-    return sites.where(F.col("status").isin(*OPEN_STATUSES) & _usable("latitude") & _usable("longitude"))
+    """Located sites whose status is exactly 'Open' or 'OPEN'."""
+    return located_sites(sites).where(F.col("status").isin(*OPEN_STATUSES))
 
 
 def site_points_utm(open_sites: DataFrame) -> DataFrame:

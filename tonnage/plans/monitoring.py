@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from .. import fields as FD
 from ..functions import parse_year, safe_ratio, short_facility_id
 from ..functions.sqltext import ident, text
+from ..operators.allocate import SHARE_COLUMN
 from ..operators.compare import change_expressions
 from ..operators.latest import recency_rank
 from ..sources.reports import accepted_revisions
@@ -24,6 +25,8 @@ from .reports import REVISION_KEY
 OUTLIER_FACTOR = 100
 # Day and month of the year after the report year on which its figures go live.
 RELEASE_DAY = "05-20"
+# Days of the year after the report year on which the reports are validated.
+CHECK_DAYS = ("04-01", "05-01", "06-01")
 
 
 def _runs(rows: DataFrame, part: list[str]) -> DataFrame:
@@ -145,3 +148,87 @@ def overdue_reports(raw: DataFrame, latest: DataFrame, sites: DataFrame, year: i
         "tons_diverted",
         "tons_landfilled",
     )
+
+
+def filing_progress(raw: DataFrame, schema: StructType) -> DataFrame:
+    """How complete each report year was on its ``CHECK_DAYS``: facilities that had reported, those awaited because they had
+    reported for the year before only, and the in-state tons known by then.
+
+    Only revisions known on the day take part (those without a time included), so one that was corrected later counts
+    again there. Each (facility, year) shrinks to the time it first reported, and each report to its newest revision on
+    each day, before anything is counted.
+    """
+    accepted = accepted_revisions(raw, C.county_measures(schema), []).withColumn("data_year", parse_year(FD.YEAR)).where("data_year BETWEEN 1 AND 9998")
+    texts = [F.concat(F.lpad((F.col("data_year") + 1).cast("string"), 4, "0"), F.lit(f"-{d}")) for d in CHECK_DAYS]
+    days = [F.to_date(t) for t in texts]
+    known = [F.col("modified").isNull() | (F.col("modified") < F.to_timestamp(F.concat(t, F.lit(" 00:00:00Z")))) for t in texts]
+    on_days = F.explode(F.array(*[F.struct(d.alias("check_date"), k.alias("known")) for d, k in zip(days, known)]))
+
+    first = F.when(F.max(F.col("modified").isNull()), F.lit(None)).otherwise(F.min("modified"))
+    reported = accepted.groupBy("facility_id", "data_year").agg(first.alias("modified"))
+    # A report also tells that one is awaited for the year after it.
+    both = F.explode(F.array(F.struct("data_year", F.lit(True).alias("own")), F.struct((F.col("data_year") + 1).alias("data_year"), F.lit(False).alias("own"))))
+    each = reported.select("facility_id", "modified", both.alias("b")).select("facility_id", "modified", "b.*").where("data_year <= 9998")
+    each = each.select("facility_id", "data_year", "own", on_days.alias("d")).groupBy("facility_id", "data_year", "d.check_date").agg(
+        F.max("own").alias("occurs"), F.max(F.expr("own AND d.known")).alias("done"), F.max(F.expr("NOT own AND d.known")).alias("before")
+    )
+    counts = each.groupBy("data_year", "check_date").agg(
+        F.max("occurs").alias("occurs"),
+        F.count_if(F.expr("facility_id IS NOT NULL AND done")).alias("facilities"),
+        F.count_if(F.expr("facility_id IS NOT NULL AND before AND NOT done")).alias("awaited"),
+    )
+
+    rank = recency_rank("modified", tiebreak=[FD.ID])
+    row = F.struct(*C.county_measures(schema))
+    newest = accepted.groupBy(*REVISION_KEY, "data_year").agg(*[F.max_by(row, F.when(k, rank)).alias(f"day{i}") for i, k in enumerate(known)])
+    states = F.explode(F.array(*[F.struct(d.alias("check_date"), F.col(f"day{i}").alias("row")) for i, d in enumerate(days)]))
+    rows = newest.select(FD.YEAR, states.alias("s")).where("s.row IS NOT NULL").select(FD.YEAR, "s.check_date", "s.row.*")
+    sums, _ = C.allocation_sums(rows, schema, by=("check_date",))
+    recycled, composted, digested, landfilled = (F.sum(F.when(F.col(SHARE_COLUMN) != FD.OUT_OF_STATE, F.col(f"county_wide_msw_{t}"))) for t in C.TONS)
+    tons = sums.groupBy(parse_year(FD.YEAR).alias("data_year"), "check_date").agg(
+        F.coalesce(recycled + composted + digested, F.lit(0.0)).alias("tons_diverted"), F.coalesce(landfilled, F.lit(0.0)).alias("tons_landfilled")
+    )
+    return counts.where("occurs").drop("occurs").join(tons, ["data_year", "check_date"], "left")
+
+
+def county_change_drivers(latest: DataFrame, schema: StructType, year: int) -> DataFrame:
+    """Each facility's part in the change of a county's, out of state's or the statewide tons from the year before to ``year``.
+
+    ``pct_points`` relates it to all tons of the year before, so a name's facilities add up to its change in percent.
+    The facility's current name comes from the same pass as its reports of the two years.
+    """
+    values = [*C.AMOUNT_VALUES, *FD.share_columns(schema)]
+    dated = latest.withColumn("data_year", parse_year(FD.YEAR))
+    newest = F.when(F.col("facility_id").isNotNull() & F.col("modified").isNotNull(), F.struct("modified", FD.ID, FD.YEAR))
+    compared = F.when(F.col("data_year").isin(year - 1, year), F.struct(FD.YEAR, "data_year", *values))
+    reports = dated.groupBy("facility_id").agg(F.max_by(FD.NAME, newest).alias("facility_name"), F.collect_list(compared).alias("rows"))
+    rows = reports.select("facility_id", "facility_name", F.explode("rows").alias("r")).select("facility_id", "facility_name", "r.*")
+
+    keep = ["facility_id", "facility_name", FD.YEAR, "data_year"]
+    metrics = [f"msw_{t}" for t in C.TONS]
+    by_name = C.contributions(rows, schema, keep)
+    overall = by_name.groupBy(*keep).agg(*[F.sum(m).alias(m) for m in metrics]).withColumn("name", F.lit(C.STATEWIDE))
+    long = by_name.unionByName(overall).unpivot([*keep, "name"], metrics, "metric", "tons").where("tons <> 0")
+    current, previous = (F.coalesce(F.sum(F.when(F.col("data_year") == y, F.col("tons"))), F.lit(0.0)) for y in (year, year - 1))
+    each = long.groupBy("name", "metric", "facility_id", "facility_name").agg(current.alias("current"), previous.alias("previous"))
+    each = each.withColumn("diff", F.col("current") - F.col("previous"))
+    # One row per name and metric: as many as the export has share columns, four times.
+    totals = each.groupBy("name", "metric").agg(F.sum("previous").alias("total"))
+    points = safe_ratio("diff", "total") * 100
+    return each.join(F.broadcast(totals), ["name", "metric"]).select(
+        "name", "metric", "facility_id", "facility_name", "current", "previous", "diff", points.alias("pct_points")
+    )
+
+
+def county_waste_flows(latest: DataFrame, schema: StructType, placed: DataFrame) -> DataFrame:
+    """Tons per year from the county they come from to the county of the facility that reports them.
+
+    ``placed`` holds directory lines (``id_``) with their ``county_name``. A facility whose lines lie in several counties, or in
+    none, has no known county.
+    """
+    one = F.when(F.min("county_name") == F.max("county_name"), F.concat(F.min("county_name"), F.lit(" County")))
+    where = placed.where("id_ IS NOT NULL").groupBy("id_").agg(one.alias("to_name"))
+    dated = latest.where(F.col(FD.YEAR).isNotNull()).withColumns({"data_year": parse_year(FD.YEAR), "id_": short_facility_id("facility_id")})
+    metrics = [f"msw_{t}" for t in C.TONS]
+    flows = C.contributions(dated.join(where, "id_", "left"), schema, ["data_year", "to_name"])
+    return flows.groupBy("data_year", F.col("name").alias("from_name"), "to_name").agg(*[F.sum(m).alias(m) for m in metrics])

@@ -9,7 +9,10 @@ typed rows is a single map-only projection.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import to_double
@@ -27,19 +30,42 @@ DROPPED_PREFIX = "tons_of_material_diverted_from_"
 NUMERIC_COLUMNS = ("latitude", "longitude", "gallons_of_used_oil_collected_f")
 
 
-def normalized_headers(headers: DataFrame) -> DataFrame:
-    """(sheet, position, column) with normalized names; blank and dropped headers removed."""
-    h = F.regexp_replace(F.col("header"), r"\s*[\r\n]+\s*", " ")
-    h = F.when((F.col("sheet") == UOCC_SHEET) & (h == "Type"), F.lit("Class")).otherwise(h)
+# Columns of the typed site table after its sheet.
+SITE_COLUMNS = (
+    "id_",
+    "facility_name",
+    "status",
+    "class",
+    "facility_type",
+    "address",
+    "city",
+    "latitude",
+    "longitude",
+    "phone_no_",
+    "website",
+    "accept_material_dropped_off_by_",
+    "gallons_of_used_oil_collected_f",
+    "notes",
+)
+# Cells read of each line of a CSV file. Files with wider lines are refused.
+CSV_WIDTH = 200
+
+
+def column_name(sheet: Column, header: Column) -> Column:
+    """The normalized column name of a header, null for blank and dropped ones."""
+    h = F.regexp_replace(header, r"\s*[\r\n]+\s*", " ")
+    h = F.when((sheet == UOCC_SHEET) & (h == "Type"), F.lit("Class")).otherwise(h)
     name = F.lower(F.regexp_replace(h, "[^0-9A-Za-z]", "_"))
     for old, new in HEADER_RENAMES.items():
         name = F.when(name == old, F.lit(new)).otherwise(name)
-    blank = F.regexp_replace(F.col("header"), r"\s", "") == ""
-    return (
-        headers.where(~blank)
-        .select("sheet", "position", name.alias("column"))
-        .where(~F.col("column").startswith(DROPPED_PREFIX))
-    )
+    blank = F.regexp_replace(header, r"\s", "") == ""
+    return F.when(~blank & ~name.startswith(DROPPED_PREFIX), name)
+
+
+def normalized_headers(headers: DataFrame) -> DataFrame:
+    """(sheet, position, column) with normalized names; blank and dropped headers removed."""
+    named = headers.select("sheet", "position", column_name(F.col("sheet"), F.col("header")).alias("column"))
+    return named.where("column IS NOT NULL")
 
 
 def header_mapping(headers: DataFrame) -> list[tuple[str, int, str]]:
@@ -72,3 +98,35 @@ def directory_sites_from(lines: DataFrame, mapping: list[tuple[str, int, str]])
 def directory_sites(spark: SparkSession, lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Both sheets as one typed site table with normalized column names."""
     return directory_sites_from(lines, header_mapping(headers))
+
+
+def _csv_lines(spark: SparkSession, path: str, header: bool) -> DataFrame:
+    """``file`` and ``cells`` of every line; ``header`` leaves out the first line of each file."""
+    schema = ", ".join(f"c{i} string" for i in range(CSV_WIDTH + 1))
+    lines = spark.read.csv(path, schema=schema, header=header, multiLine=True, escape='"', lineSep="\n", maxCharsPerColumn=-1)
+    too_wide = F.raise_error(F.lit(f"a line has more than {CSV_WIDTH} cells"))
+    cells = F.when(F.col(f"c{CSV_WIDTH}").isNull(), F.array(*[f"c{i}" for i in range(CSV_WIDTH)])).otherwise(too_wide)
+    return lines.select(F.col("_metadata.file_path").alias("file"), cells.alias("cells"))
+
+
+def sites_from_csv(spark: SparkSession, sheets: Mapping[str, str]) -> DataFrame:
+    """The typed site table from CSV exports: ``sheets`` maps each sheet's name to its file or folder of files.
+
+    Every file starts with a line of headers and may have its columns in an order of its own; cells are found by
+    the header above them, the first one where a name repeats. Quoted cells may hold line breaks. Empty cells are null.
+    """
+
+    def sheet_lines(sheet: str, path: str) -> DataFrame:
+        numbered = _csv_lines(spark, path, header=False).withColumn("n", F.monotonically_increasing_id())
+        headers = numbered.groupBy("file").agg(F.min_by("cells", "n").alias("headers"))
+        names = F.transform("headers", lambda h: F.coalesce(column_name(F.lit(sheet), h), F.lit("")))
+        lines = _csv_lines(spark, path, header=True).join(headers.select("file", names.alias("names")), "file")
+        return lines.select(F.lit(sheet).alias("sheet"), "names", "cells")
+
+    def site_column(name: str) -> Column:
+        place = F.array_position("names", F.lit(name)).cast("int")
+        cell = F.when(place > 0, F.nullif(F.get("cells", place - 1), F.lit("")))
+        return (to_double(cell) if name in NUMERIC_COLUMNS else cell).alias(name)
+
+    lines = reduce(DataFrame.unionByName, [sheet_lines(s, p) for s, p in sheets.items()])
+    return lines.select("sheet", *map(site_column, SITE_COLUMNS))
