@@ -16,6 +16,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tonnage.llm import files
 from tonnage.llm.components import components
 from tonnage.llm.exact_copies import drop_exact_copies, exact_groups
 from tonnage.llm.licences import licence_statements
@@ -159,6 +160,30 @@ copyright notice and this permission notice appear in all copies.
     assert sorted((r.doc_id, r.licence) for r in found) == [(0, "MIT"), (1, "ISC"), (2, "MIT"), (3, "ISC")]
 
 
+def test_licence_titles_notices_and_holders(spark):
+    # Openings of the usual files and notices, with made-up holders.
+    clause = "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.\n\n2. "
+    clause += "Redistributions in binary form must reproduce the above copyright notice,\n   this list of conditions and the following disclaimer in the documentation\n"
+    clause += "   and/or other materials provided with the distribution.\n\n"
+    end = "may be used to endorse or promote products derived from\n   this software without specific prior written permission.\n"
+    notice = "This library is free software; you can redistribute it and/or\nmodify it under the terms of the GNU {} Public\nLicense as published by the Free Software "
+    notice += "Foundation; either\nversion {} of the License, or (at your option) any later version.\n"
+    want = {
+        f"1. {clause}3. Neither the name of A Name, Inc. nor the names of its\n   contributors {end}": ["BSD-3-Clause"],
+        f"* {clause}* Neither the name of Name nor the names of its contributors {end}": ["BSD-3-Clause"],
+        f"1. {clause}THIS SOFTWARE IS PROVIDED": ["BSD-2-Clause"],
+        "                                 Apache License\n                           Version 2.0, January 2004\n                        http://www.apache.org/licenses/\n\n   TERMS": ["Apache-2.0"],
+        "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n Copyright (C) 2007": ["GPL-3.0-only"],
+        notice.format("Lesser General", "2.1"): ["LGPL-2.1-or-later"],
+        notice.format("General", "2"): ["GPL-2.0-or-later"],
+        "We read the Apache License Version 2.0, January 2004 edition, aloud.": [],
+    }
+    found = defaultdict(list)
+    for r in licence_statements(spark.createDataFrame(list(enumerate(want)), "doc_id long, text string")).collect():
+        found[r.doc_id].append(r.licence)
+    assert [found[i] for i in range(len(want))] == list(want.values())
+
+
 def test_licence_lines_without_end_marks(spark):
     text = "A title\nReleased under the MIT License\nLicensed under CC BY 4.0\n\nLicensed under CC0 1.0\nmore"
     found = licence_statements(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
@@ -337,6 +362,17 @@ def test_nearest_neighbours(spark):
     assert np.mean(hits) >= 0.9
     assert nearest_neighbours(vectors.limit(0), F.lit(True)).count() == 0
 
+    again = vectors.where("vec_id BETWEEN 500 AND 600")
+    repeated = again.unionByName(again.where("vec_id = 520").crossJoin(spark.range(30)).drop("id"))
+    rows = [nearest_neighbours(v, F.col("vec_id") == 500, k=20).orderBy("rank").collect() for v in (again, repeated)]
+    assert rows[0] == rows[1] and [x.rank for x in rows[0]] == list(range(1, 21))
+
+
+def test_stores_are_found_by_the_names_spark_gives_them(monkeypatch):
+    monkeypatch.setattr(files.fs, "FileSystem", type("Store", (), {"from_uri": staticmethod(lambda uri: uri)}))
+    assert [files._at(f"{s}://b/k") for s in ("s3a", "s3n", "s3", "file")] == ["s3://b/k", "s3://b/k", "s3://b/k", "file://b/k"]
+    assert files._at("/tmp/x") == "/tmp/x"
+
 
 def test_quality(spark, empty):
     texts = [_words(i, 60) if i % 3 else _words(i, 60).upper().replace(" ", "!! ") for i in range(300)] + [None, ""]

@@ -7,6 +7,12 @@ import uuid
 from pyarrow import fs
 
 
+def _at(location: str) -> tuple[fs.FileSystem, str]:
+    """The store and path of a location; Spark's names for S3 are understood too."""
+    scheme, mark, rest = location.partition("://")
+    return fs.FileSystem.from_uri(f"s3://{rest}" if mark and scheme in ("s3a", "s3n") else location)
+
+
 def write_new(folder: str, suffix: str, *parts: bytes) -> str:
     """Write a file under a fresh name and return its location.
 
@@ -14,7 +20,7 @@ def write_new(folder: str, suffix: str, *parts: bytes) -> str:
     task's result counts.
     """
     location = f"{folder}/{uuid.uuid4().hex}{suffix}"
-    store, path = fs.FileSystem.from_uri(location)
+    store, path = _at(location)
     store.create_dir(path.rpartition("/")[0], recursive=True)
     with store.open_output_stream(path) as out:
         for part in parts:
@@ -24,5 +30,5 @@ def write_new(folder: str, suffix: str, *parts: bytes) -> str:
 
 def open_ranges(location: str):
     """The file at ``location``, for reads of byte ranges (``read_at(length, offset)``)."""
-    store, path = fs.FileSystem.from_uri(location)
+    store, path = _at(location)
     return store.open_input_file(path)

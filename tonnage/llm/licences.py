@@ -20,6 +20,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Stands for up to GAP_WORDS words of any kind within a sentence, such as a holder's name.
+GAP = "anyname"
+GAP_WORDS = 20
+_NOTICE = "you can redistribute it and/or modify it under the terms of the {} as published by the Free Software Foundation{} either version {} of the License, or (at your option) any later version."
 # Licences (SPDX identifiers where there are any) and statements that name them.
 STATEMENTS = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -48,21 +52,23 @@ STATEMENTS = (
         "BSD-3-Clause",
         "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
         "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
-        "documentation and/or other materials provided with the distribution. Neither the name of the copyright holder nor the names of its contributors "
+        "documentation and/or other materials provided with the distribution. Neither the name of anyname nor the names of its contributors "
         "may be used to endorse or promote products derived from this software without specific prior written permission.",
     ),
     ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-2.0-only", "This work is licensed under the GNU General Public License, version 2."),
-    (
-        "GPL-3.0-or-later",
-        "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, "
-        "either version 3 of the License, or (at your option) any later version.",
-    ),
-    (
-        "GPL-2.0-or-later",
-        "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; "
-        "either version 2 of the License, or (at your option) any later version.",
-    ),
+    *[
+        (f"{licence}-or-later", _NOTICE.format(f"GNU {kind} Public License", mark, version))
+        for licence, kind, version in (
+            ("GPL-2.0", "General", "2"),
+            ("GPL-3.0", "General", "3"),
+            ("LGPL-2.0", "Library General", "2"),
+            ("LGPL-2.1", "Lesser General", "2.1"),
+            ("LGPL-3.0", "Lesser General", "3"),
+            ("AGPL-3.0", "Affero General", "3"),
+        )
+        for mark in (",", ";")
+    ],
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
@@ -71,12 +77,32 @@ STATEMENTS = (
     ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
     ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0."),
     ("CC0-1.0", "Licensed under CC0 1.0."),
+    (
+        "Zlib",
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it "
+        "freely, subject to the following restrictions:",
+    ),
+    # Titles of full texts.
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
+    ("GPL-2.0-only", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"),
+    ("GPL-3.0-only", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("LGPL-2.1-only", "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999"),
+    ("LGPL-3.0-only", "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("AGPL-3.0-only", "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
+    ("EPL-2.0", "Eclipse Public License - v 2.0"),
+    ("BSL-1.0", "Boost Software License - Version 1.0 - August 17th, 2003"),
+    ("CC-BY-4.0", "Creative Commons Attribution 4.0 International Public License"),
+    ("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0 International Public License"),
 )
 
 
 def sentences(text: Column) -> Column:
-    """The text cut after every mark that ends a sentence or clause and is followed by white space."""
-    return F.split(text, r"(?<=[.;:!?])\s+")
+    """The text cut after every mark that ends a sentence or clause and is followed by white space.
+
+    The point of a company's form, as in "Name, Inc.", ends no sentence."""
+    return F.split(text, r"(?<=[.;:!?])(?<!\b(?:Inc|Ltd|Corp|Co)\.)\s+")
 
 
 def normalised(sentence: Column) -> Column:
@@ -103,12 +129,19 @@ def licence_statements(
     rule_table = F.array(*[F.struct(F.lit(len(r)).alias("n"), F.lit(name).alias("licence"), F.array(*map(F.lit, r)).alias("ids")) for name, r in rules])
 
     # Known sentences that start and end with a line, the longest first.
-    gap, edge = r"[^\p{L}\p{N}]++", r"[^\p{L}\p{N}\n]*+"
-    lines = f"(?dm)^{edge}({'|'.join(gap.join(s.split(' ')) for s in sorted(known, key=len, reverse=True))}){edge}$"
+    gap, edge, word = r"[^\p{L}\p{N}]++", r"[^\p{L}\p{N}\n]*+", r"[\p{L}\p{N}]++"
+    any_words = f"{word}(?:{gap}{word}){{0,{GAP_WORDS - 1}}}?"
+    forms = [gap.join(any_words if w == GAP else w for w in s.split(" ")) for s in sorted(known, key=len, reverse=True)]
+    lines = f"(?dm)^{edge}({'|'.join(forms)}){edge}$"
+
+    def identifier(sentence: Column) -> Column:
+        for s in (s for s in known if GAP in s.split(" ")):
+            sentence = F.regexp_replace(sentence, f"^{s.replace(GAP, '.+')}$", s)
+        return F.element_at(ids, sentence)
 
     def found(sentence: Column, at: Column) -> Column:
         hits = F.regexp_extract_all(F.lower(sentence), F.lit(lines), F.lit(1))
-        return F.transform(hits, lambda s: F.struct(at.alias("at"), F.element_at(ids, normalised(s)).alias("id")))
+        return F.transform(hits, lambda s: F.struct(at.alias("at"), identifier(normalised(s)).alias("id")))
 
     # Texts without the first words of any statement are left out before they are split.
     openings = "|".join(sorted({r"[^\p{L}\p{N}]+".join(s.split(" ")[:3]) for s in known if known[s] in {r[0] for _, r in rules}}))

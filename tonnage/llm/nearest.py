@@ -90,17 +90,22 @@ def _with_keys(vectors: DataFrame, seed: int) -> DataFrame:
 def _best(queries: pa.Table, vectors: pa.Table, k: int) -> pa.Table:
     """The ``k`` best of ``vectors`` for each query: largest inner product, then smallest id."""
     q_ids, ids = (t.column("id").to_numpy() for t in (queries, vectors))
+    # An id may have several rows; enough of them are looked at to find k ids.
+    most = k * int(np.unique(ids, return_counts=True)[1].max(initial=1))
     q, v = _matrix(queries.column("vector")), _matrix(vectors.column("vector"))
     found: list[tuple[int, np.ndarray, np.ndarray]] = []
     for start in range(0, len(q), 512):
         scores = q[start : start + 512] @ v.T
         scores[q_ids[start : start + 512, None] == ids[None, :]] = -np.inf
-        edge = np.partition(scores, -k, axis=1)[:, -k] if len(v) > k else np.full(len(scores), -np.inf)
+        edge = np.partition(scores, -most, axis=1)[:, -most] if len(v) > most else np.full(len(scores), -np.inf)
         for i, row in enumerate(scores):
             # Sums in a fixed order, so that a pair has the same score wherever it is compared.
             near = np.flatnonzero((row >= edge[i] - 1e-9 * max(1.0, abs(edge[i]))) & (row > -np.inf)) if np.isfinite(edge[i]) else np.flatnonzero(row > -np.inf)
             exact = (v[near] * q[start + i]).sum(axis=1)
-            order = np.lexsort((ids[near], -exact))[:k]
+            order = np.lexsort((ids[near], -exact))
+            if most > k:
+                order = order[np.sort(np.unique(ids[near][order], return_index=True)[1])]
+            order = order[:k]
             found.append((int(q_ids[start + i]), ids[near][order], exact[order]))
     lengths = [len(x[1]) for x in found]
     if not sum(lengths):
@@ -112,7 +117,8 @@ def nearest_neighbours(
     vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding", seed: int = 1
 ) -> DataFrame:
     """The ``k`` vectors found with the largest inner product for each row that ``is_query`` selects:
-    ``query_id``, ``rank`` (from 1, ties by smaller id), the neighbour's id and ``score``."""
+    ``query_id``, ``rank`` (from 1, ties by smaller id), the neighbour's id and ``score``. An id with several rows
+    counts once, by its nearest."""
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.coalesce(is_query, F.lit(False)).alias("is_query"), F.col(vector_col).cast("array<double>").alias("vector"))
     rows = rows.where(_usable(F.col("vector")) & F.col("id").isNotNull())
     length = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
@@ -121,7 +127,7 @@ def nearest_neighbours(
 
     placed = keyed.select("id", "is_query", "vector", F.posexplode("keys").alias("order", "key"))
     cuts = [i / n_ranges for i in range(1, n_ranges)] or [1.0]
-    edges = placed.groupBy("order").agg(F.percentile_approx("key", cuts, 10_000).alias("edges"))  # ORDERS rows
+    edges = placed.groupBy("order").agg(F.array_distinct(F.percentile_approx("key", cuts, 10_000)).alias("edges"))  # ORDERS rows
     at = F.size(F.filter("edges", lambda e: e < F.col("key"))) if n_ranges > 1 else F.lit(0)
     placed = placed.join(F.broadcast(edges), "order").withColumn("range", at).drop("edges", "key")
 
@@ -150,7 +156,8 @@ def nearest_neighbours(
     found = (
         queries.groupBy(*group).cogroup(candidates.groupBy(*group)).applyInArrow(lambda q, v: _best(q, v, k), "query_id long, id long, score double")
     )
-    # Several orders find the same pairs; equal pairs share a rank.
-    rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
-    best = found.withColumn("rank", rank).where(F.col("rank") <= k).distinct()
+    # Several orders find the same pairs.
+    pairs = found.groupBy("query_id", "id").agg(F.max("score").alias("score"))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
+    best = pairs.withColumn("rank", rank).where(F.col("rank") <= k)
     return best.select("query_id", "rank", F.col("id").alias(id_col), "score")

@@ -44,10 +44,11 @@ class Windows:
         self._next = 0
 
     def add(self, key, start: int, ids: bytes, total: int) -> Iterator[tuple[int, list]]:
+        ids = memoryview(ids)  # cutting it copies nothing but the piece
         while ids:
             n = len(ids) // 4
             if n >= self.size:
-                yield 0, [(key, start, ids[: 4 * self.size], total)]
+                yield 0, [(key, start, bytes(ids[: 4 * self.size]), total)]
                 start, ids = start + self.size, ids[4 * self.size :]
                 continue
             at = bisect_left(self._rooms, (n, -1))
@@ -59,7 +60,7 @@ class Windows:
             at = at if at < len(self._rooms) else 0  # no room anywhere: fill up the fullest
             room, window = self._rooms.pop(at)
             taken = min(n, room)
-            self._pieces[window].append((key, start, ids[: 4 * taken], total))
+            self._pieces[window].append((key, start, bytes(ids[: 4 * taken]), total))
             start, ids = start + taken, ids[4 * taken :]
             if room > taken:
                 insort(self._rooms, (room - taken, window))
