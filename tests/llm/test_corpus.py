@@ -281,6 +281,17 @@ def test_repeated_passages(docs, empty):
     assert without_repeats(empty).count() == 0
 
 
+def test_patterned_texts_are_told_apart(spark):
+    # Every stretch of these patterns sums to the same polynomial modulo a high power of two.
+    texts = []
+    for a, b in ("ab", "aq", "AQ", "08"):
+        pattern = "".join(a if bin(i).count("1") % 2 else b for i in range(128))
+        start = _words(ord(a), 40)[:72]
+        texts += [start + pattern, start + pattern.translate({ord(a): b, ord(b): a})]
+    rows = without_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: bytes(r.kept).decode() for r in rows} == dict(enumerate(texts))
+
+
 def test_weighted_signatures_are_unbiased():
     r, errors = np.random.default_rng(3), []
     for _ in range(40):

@@ -30,31 +30,41 @@ LENGTH = 200
 # Every remainder by PERIOD is a difference of two members of COVER.
 PERIOD = 133
 COVER = (0, 1, 3, 12, 20, 34, 38, 81, 88, 94, 104, 109)
-_BASE = 0x9E3779B97F4A7C15
-_INVERSE = pow(_BASE, -1, 2**64)
-_BYTES = np.random.default_rng(7).integers(1, 2**63, 256).astype("u8")
+# Two primes below 2**31 with a base each, so that products fit in 64 bits.
+FIELDS = ((2**31 - 1, 1_103_515_245), (2**31 - 19, 742_938_285))
+_BYTES = np.random.default_rng(7).integers(1, 2**31 - 19, (len(FIELDS), 256)).astype("u8")
 # Fingerprints that a task holds before it deals them out, and about as many that a bucket gets in the first turn.
 HELD = 2_000_000
 
 
-def _powers(base: int, n: int) -> np.ndarray:
-    out = np.full(n, base, "u8")
-    out[0] = 1
-    return np.multiply.accumulate(out)
+def _powers(base: int, prime: int, n: int) -> np.ndarray:
+    out = np.ones(n, "u8")
+    done = 1
+    while done < n:
+        more = min(done, n - done)
+        out[done : done + more] = out[:more] * np.uint64(pow(base, done, prime)) % np.uint64(prime)
+        done += more
+    return out
 
 
 class Fingerprints:
-    """64-bit fingerprints of the substrings of a text."""
+    """62-bit fingerprints of the substrings of a text: their polynomials in two prime fields.
+
+    Polynomials modulo a power of two would be cheaper, but texts with a regular pattern make those collide.
+    """
 
     def __init__(self, data: bytes):
-        n = len(data)
-        values = _BYTES[np.frombuffer(data, "u1")] * _powers(_BASE, n) if n else np.zeros(0, "u8")
-        self._sums = np.concatenate([np.zeros(1, "u8"), np.cumsum(values, dtype="u8")])
-        self._back = _powers(_INVERSE, n + 1)
+        text, self._fields = np.frombuffer(data, "u1"), []
+        for (prime, base), values in zip(FIELDS, _BYTES):
+            terms = values[text] * _powers(base, prime, len(text)) % np.uint64(prime)
+            sums = np.concatenate([np.zeros(1, "u8"), np.cumsum(terms, dtype="u8")])
+            self._fields.append((np.uint64(prime), sums, _powers(pow(base, -1, prime), prime, len(text) + 1)))
 
     def of(self, starts: np.ndarray, length: int) -> np.ndarray:
-        x = (self._sums[starts + length] - self._sums[starts]) * self._back[starts]
-        return (x ^ (x >> np.uint64(32))).astype("i8")
+        out = np.zeros(len(starts), "u8")
+        for prime, sums, back in self._fields:
+            out = out << np.uint64(31) | (sums[starts + length] - sums[starts]) % prime * back[starts] % prime
+        return out.astype("i8")
 
 
 def sampled(n: int, length: int) -> np.ndarray:
