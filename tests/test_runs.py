@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tonnage import fields as FD
 from tonnage.plans import reports as R
-from tonnage.plans.merge import merge_batch, merge_batches, read_latest_table
+from tonnage.plans.merge import COUNTS, merge_batch, merge_batches, read_latest_table
 from tonnage.plans.runs import PUBLISHED, refresh, run_validation
 from tonnage.sources import publish as P
 from tonnage.streaming.latest import county_summary_stream, latest_revision_stream
@@ -109,6 +109,26 @@ def test_a_small_batch_writes_about_its_own_size(spark, scratch):
     assert {r[FD.YEAR] for r in read_latest_table(spark, root, {2021}).collect()} == {"2021"}
 
 
+def test_a_table_in_one_run_is_read_without_a_shuffle(spark, scratch):
+    merge_batch(spark, f"{scratch}/one", reports(spark, [{"facility_id": "SW01", "year": "2024"}] * 3), "first")
+    table = read_latest_table(spark, f"{scratch}/one")
+    assert "Exchange" not in table._jdf.queryExecution().executedPlan().toString() and table.count() == 1
+
+
+def test_a_batch_with_derived_figures_is_read_once(spark, scratch):
+    def changes(record, rows):
+        return {"changes": sorted((r.facility_id, r[FD.RECYCLED], r[COUNTS]) for r in rows.collect())}
+
+    found, read = [], spark.sparkContext.accumulator(0)
+    for i, rec in enumerate((1.0, 2.0)):
+        rows = reports(spark, [{"facility_id": f"SW{n}", "year": "2024", "modified": f"202{4 + i}-01-01 00:00:00", "rec": rec} for n in range(i, i + 2)])
+        counted = rows.rdd.map(lambda r: (read.add(1), r)[1])
+        merge_batch(spark, f"{scratch}/once", spark.createDataFrame(counted, rows.schema), f"b{i}", changes, [FD.RECYCLED])
+        found.append(P.current(spark, f"{scratch}/once")["changes"])
+    assert read.value == 4
+    assert found == [[["SW0", 1.0, True], ["SW1", 1.0, True]], [["SW1", 1.0, False], ["SW1", 2.0, True], ["SW2", 2.0, True]]]
+
+
 def test_replaced_revisions_leave_nothing_in_the_streamed_summary(spark, scratch):
     def arrive(name, rec, time, **more):
         row = {"facility_id": "SW00001", "year": "2023", "modified": time, "msw": 33.3, "rec": rec, "comp": 0, "dig": 0, "land": 0, "Alder_County__c": 70.1, **more}

@@ -15,7 +15,7 @@ it twice would change nothing anyway: keep-latest gives the same table for any o
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,11 +23,14 @@ from pyspark.sql import functions as F
 from .. import fields as FD
 from ..functions import parse_year
 from ..operators.latest import keep_latest, recency_rank
+from ..session import small_methods
 from ..sources import publish as P
 from ..sources.reports import accepted_revisions
 from .reports import REVISION_KEY
 
 YEAR_PART = "year_part"
+# In the rows given to ``derive``: whether a row counts from this merge on, or no longer counts.
+COUNTS = "_counts"
 # A run is rewritten with a later one unless it has more than this many times its rows.
 GROWTH = 4
 
@@ -58,7 +61,8 @@ def read_latest_table(spark: SparkSession, table_root: str, years: set[int] | No
     """
     record = P.current(spark, table_root)
     rows = _runs(spark, record["runs"], years) if record else None
-    return None if rows is None else latest_of(rows)
+    # A run holds each key once.
+    return rows if rows is None or len(record["runs"]) == 1 else latest_of(rows)
 
 
 def is_merged(record: dict, batch_id: str) -> bool:
@@ -74,52 +78,72 @@ def _with_batch(record: dict, batch_id: str) -> dict:
     return {**record, "batches": [*record["batches"], batch_id]}
 
 
+def _write_run(spark: SparkSession, table_root: str, rows: DataFrame) -> dict:
+    path = f"{table_root}/runs/attempt={P.new_attempt_id()}"
+    split = rows.withColumn(YEAR_PART, year_part()).hint("rebalance", F.col(YEAR_PART))
+    return {"path": path, "rows": P.write_table(split, path, partition_by=[YEAR_PART])}
+
+
 def merge_batch(
     spark: SparkSession,
     table_root: str,
     batch: DataFrame,
     batch_id: str,
-    derive: Callable[[dict, DataFrame | None, DataFrame], dict] | None = None,
+    derive: Callable[[dict, DataFrame], dict] | None = None,
+    measures: Sequence[str] = (),
+    read_once: bool = False,
 ) -> bool:
     """Merge the accepted revisions of ``batch`` (raw export rows) into the table.
 
-    Returns False when the batch was already merged. ``derive(record, before, after)`` may add fields to the commit
-    record, from the last record and the latest rows of the batch's keys before and after the merge. They take effect
-    together with the merge.
+    Returns False when the batch was already merged. ``derive(record, changes)`` may add fields to the commit
+    record, from the last record and the rows of :func:`_changes` with their ``measures``. They take effect
+    together with the merge. With ``read_once``, or if there is something to derive, the batch is written as a run
+    before anything else and read from there. That pays where each pass over it reads all its columns, as over a
+    stream's micro-batch.
     """
     record = P.current(spark, table_root) or {"runs": [], "last": {}, "batches": [], "commit": 0}
     if is_merged(record, batch_id):
         return False
-    # Only the year text is read. At most one row for each report year reaches the driver.
-    counts = accepted_revisions(batch, [], []).groupBy(year_part().alias("year")).count().collect()
-    size, years, runs = sum(r["count"] for r in counts), {r["year"] for r in counts}, list(record["runs"])
-    added: dict = {}
-    if size:
-        incoming = latest_of(accepted_revisions(batch))
-        if derive:
-            added = derive(record, *_touched(spark, runs, years, incoming))
-        taken = []
-        while runs and runs[-1]["rows"] <= GROWTH * size:
-            taken.append(runs.pop())
-            size += taken[-1]["rows"]
-        stored = _runs(spark, taken)
-        merged = incoming if stored is None else latest_of(stored.unionByName(incoming))
-        path = f"{table_root}/runs/attempt={P.new_attempt_id()}"
-        rows = P.write_table(merged.withColumn(YEAR_PART, year_part()).hint("rebalance", F.col(YEAR_PART)), path, partition_by=[YEAR_PART])
-        runs.append({"path": path, "rows": rows})
+    runs, added, own = list(record["runs"]), {}, None
+    with small_methods(spark, batch.sparkSession):
+        incoming = accepted_revisions(batch)
+        if derive or read_once:
+            own = _write_run(spark, table_root, latest_of(incoming))
+            size = own["rows"]
+            incoming = _runs(spark, [own]) if size else incoming
+        else:
+            size = accepted_revisions(batch, [], []).count()
+        if size and derive:
+            # At most one row for each report year reaches the driver.
+            years = {r[YEAR_PART] for r in incoming.select(year_part().alias(YEAR_PART)).distinct().collect()}
+            added = derive(record, _changes(_runs(spark, runs, years), incoming, measures))
+        if size:
+            taken = []
+            while runs and runs[-1]["rows"] <= GROWTH * size:
+                taken.append(runs.pop())
+                size += taken[-1]["rows"]
+            if taken or own is None:
+                stored = _runs(spark, taken)
+                own = _write_run(spark, table_root, latest_of(incoming if stored is None else stored.unionByName(incoming)))
+            runs.append(own)
     P.commit(spark, table_root, _with_batch({**record, **added, "runs": runs}, batch_id), last=record)
     return True
 
 
-def _touched(spark: SparkSession, runs: list[dict], years: set[int], incoming: DataFrame) -> tuple[DataFrame | None, DataFrame]:
-    """The latest rows of the incoming keys, before and after the merge."""
-    stored = _runs(spark, runs, years)
+def _changes(stored: DataFrame | None, incoming: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """The latest rows of the incoming keys after the merge (``_counts`` true) and before it (``_counts`` false)."""
+    columns = [FD.ID, *REVISION_KEY, "modified", *measures]
     if stored is None:
-        return None, incoming
-    keys = incoming.select(*[F.col(k).alias(f"_{k}") for k in REVISION_KEY])
-    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in REVISION_KEY]
-    before = latest_of(stored.join(keys, same, "left_semi"))
-    return before, latest_of(before.unionByName(incoming))
+        return incoming.select(*columns, F.lit(True).alias(COUNTS))
+    rows = stored.select(*columns, F.lit(False).alias("_new")).unionByName(incoming.select(*columns, F.lit(True).alias("_new")))
+    rank, payload = recency_rank("modified", tiebreak=[FD.ID]), [c for c in columns if c not in REVISION_KEY]
+    row = F.struct(*payload)
+    found = rows.groupBy(*REVISION_KEY).agg(
+        F.max_by(row, rank).alias("after"), F.max_by(row, F.when(~F.col("_new"), rank)).alias("before"), F.max("_new").alias("_new")
+    )
+    both = F.array(F.struct(F.lit(True).alias(COUNTS), F.col("after").alias("row")), F.struct(F.lit(False).alias(COUNTS), F.col("before").alias("row")))
+    long = found.where("_new").select(*REVISION_KEY, F.inline(both)).where("row IS NOT NULL")
+    return long.select(*REVISION_KEY, "row.*", COUNTS)
 
 
 def merge_batches(spark: SparkSession, table_root: str, batches: list[tuple[str, DataFrame]]) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -24,6 +26,10 @@ OUTPUT_DIR_CONF = "spark.tonnage.outputDir"
 # Where rejected report revisions and directory lines are written, when set.
 QUARANTINE_DIR_CONF = "spark.tonnage.quarantineDir"
 
+# The full-width report stages generate methods too large for the JVM's JIT; above
+# this size Spark runs them operator by operator instead, which is faster here.
+METHOD_LIMIT_CONF, METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit", "8000"
+
 
 def build_session(app: str = "tonnage", master: str | None = None, shuffle_partitions: int | None = None, conf: dict[str, str] | None = None) -> SparkSession:
     """A session with the settings the jobs assume: UTC time zone, adaptive execution with
@@ -37,9 +43,7 @@ def build_session(app: str = "tonnage", master: str | None = None, shuffle_parti
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        # The full-width report stages generate methods too large for the JVM's JIT; above
-        # this size Spark runs them operator by operator instead, which is faster here.
-        .config("spark.sql.codegen.hugeMethodLimit", "8000")
+        .config(METHOD_LIMIT_CONF, METHOD_LIMIT)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
@@ -50,6 +54,19 @@ def build_session(app: str = "tonnage", master: str | None = None, shuffle_parti
     return b.getOrCreate()
 
 
+@contextmanager
+def small_methods(*sessions: SparkSession) -> Iterator[None]:
+    """Set the size limit for generated code of :func:`build_session` for a while, in sessions built in another way, too."""
+    before = [(s, s.conf.get(METHOD_LIMIT_CONF)) for s in sessions]
+    try:
+        for s in sessions:
+            s.conf.set(METHOD_LIMIT_CONF, METHOD_LIMIT)
+        yield
+    finally:
+        for s, value in reversed(before):
+            s.conf.set(METHOD_LIMIT_CONF, value)
+
+
 def run_date(spark: SparkSession) -> dt.date:
     """The run date: ``spark.tonnage.runDate`` (ISO date) when set, else the default."""
     value = spark.conf.get(RUN_DATE_CONF, None)

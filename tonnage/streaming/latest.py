@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from .. import fields as FD
 from ..operators.allocate import SHARE_COLUMN
 from ..plans import counties as C
-from ..plans.merge import merge_batch, read_latest_table
+from ..plans.merge import COUNTS, merge_batch, read_latest_table
 from ..sources import publish as P
 
 _EXACT = "decimal(38,12)"
@@ -57,7 +57,7 @@ def latest_revision_stream(
     """
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(spark, table_root, batch, f"{checkpoint}#{batch_id}")
+        merge_batch(spark, table_root, batch, f"{checkpoint}#{batch_id}", read_once=True)
 
     _run(_stream(spark, landing_dir, schema, files_per_batch), upsert, checkpoint, available_now)
     return read_latest_table(spark, table_root)
@@ -81,23 +81,18 @@ def county_summary_stream(
     def exact_sum(amount: str) -> str:
         return f"coalesce(sum(CAST({amount} AS {_EXACT})), CAST(0 AS {_EXACT}))"
 
-    def update_sums(record: dict, before: DataFrame | None, after: DataFrame) -> dict:
-        parts = [C.allocation_sums(after, schema, total=exact_sum)[0]]
-        if before is not None:
-            old = C.allocation_sums(before, schema, total=exact_sum)[0]
-            parts.append(old.select(FD.YEAR, SHARE_COLUMN, *[(-F.col(t)).alias(t) for t in tons]))
+    def update_sums(record: dict, changes: DataFrame) -> dict:
+        found = C.allocation_sums(changes, schema, (COUNTS,), total=exact_sum)[0]
+        sums = found.select(FD.YEAR, SHARE_COLUMN, *[F.when(F.col(COUNTS), F.col(t)).otherwise(-F.col(t)).alias(t) for t in tons])
         if "county_sums" in record:
-            parts.append(spark.read.parquet(record["county_sums"]))
-        sums = parts[0]
-        for part in parts[1:]:
-            sums = sums.unionByName(part)
+            sums = sums.unionByName(spark.read.parquet(record["county_sums"]))
         sums = sums.groupBy(FD.YEAR, SHARE_COLUMN).agg(*[F.sum(t).cast(_EXACT).alias(t) for t in tons])
         path = f"{table_root}/county_sums/attempt={P.new_attempt_id()}"
         P.write_table(sums, path)
         return {"county_sums": path}
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(spark, table_root, batch, f"{checkpoint}#{batch_id}", update_sums)
+        merge_batch(spark, table_root, batch, f"{checkpoint}#{batch_id}", update_sums, C.county_measures(schema))
 
     _run(_stream(spark, landing_dir, schema, files_per_batch), update, checkpoint, available_now)
     record = P.current(spark, table_root)
