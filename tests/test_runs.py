@@ -109,6 +109,13 @@ def test_a_small_batch_writes_about_its_own_size(spark, scratch):
     assert {r[FD.YEAR] for r in read_latest_table(spark, root, {2021}).collect()} == {"2021"}
 
 
+def test_a_series_of_batches_writes_each_row_once(spark, scratch):
+    batches = [(f"b{i}", reports(spark, [{"facility_id": "SW01", "year": "2024", "modified": f"202{i}-01-01 00:00:00", "rec": i}])) for i in range(3)]
+    table = merge_batches(spark, f"{scratch}/series", batches)
+    assert [run["rows"] for run in P.current(spark, f"{scratch}/series")["runs"]] == [1, 1, 1]
+    assert [r[FD.RECYCLED] for r in table.collect()] == [2.0]
+
+
 def test_a_table_in_one_run_is_read_without_a_shuffle(spark, scratch):
     merge_batch(spark, f"{scratch}/one", reports(spark, [{"facility_id": "SW01", "year": "2024"}] * 3), "first")
     table = read_latest_table(spark, f"{scratch}/one")

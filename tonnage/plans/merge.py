@@ -33,6 +33,8 @@ YEAR_PART = "year_part"
 COUNTS = "_counts"
 # A run is rewritten with a later one unless it has more than this many times its rows.
 GROWTH = 4
+# A series of batches leaves its runs as they are until the table has this many.
+SERIES_RUNS = 16
 
 
 def year_part() -> Column:
@@ -92,6 +94,7 @@ def merge_batch(
     derive: Callable[[dict, DataFrame], dict] | None = None,
     measures: Sequence[str] = (),
     read_once: bool = False,
+    most_runs: int = 0,
 ) -> bool:
     """Merge the accepted revisions of ``batch`` (raw export rows) into the table.
 
@@ -99,7 +102,7 @@ def merge_batch(
     record, from the last record and the rows of :func:`_changes` with their ``measures``. They take effect
     together with the merge. With ``read_once``, or if there is something to derive, the batch is written as a run
     before anything else and read from there. That pays where each pass over it reads all its columns, as over a
-    stream's micro-batch.
+    stream's micro-batch. Earlier runs are taken in only if there are ``most_runs`` of them or more.
     """
     record = P.current(spark, table_root) or {"runs": [], "last": {}, "batches": [], "commit": 0}
     if is_merged(record, batch_id):
@@ -119,7 +122,7 @@ def merge_batch(
             added = derive(record, _changes(_runs(spark, runs, years), incoming, measures))
         if size:
             taken = []
-            while runs and runs[-1]["rows"] <= GROWTH * size:
+            while len(record["runs"]) >= most_runs and runs and runs[-1]["rows"] <= GROWTH * size:
                 taken.append(runs.pop())
                 size += taken[-1]["rows"]
             if taken or own is None:
@@ -148,9 +151,11 @@ def _changes(stored: DataFrame | None, incoming: DataFrame, measures: Sequence[s
 
 def merge_batches(spark: SparkSession, table_root: str, batches: list[tuple[str, DataFrame]]) -> DataFrame:
     """Merge ``(batch_id, rows)`` pairs in turn, skipping those already merged, and return
-    the resulting table. Rerunning after a stop resumes from the commit log."""
+    the resulting table. Rerunning after a stop resumes from the commit log.
+
+    Most runs are written only once, as the next batch of the series would have them rewritten again."""
     for batch_id, rows in batches:
-        merge_batch(spark, table_root, rows, batch_id)
+        merge_batch(spark, table_root, rows, batch_id, most_runs=SERIES_RUNS)
     table = read_latest_table(spark, table_root)
     if table is None:
         raise ValueError("no batch has been merged")
