@@ -8,6 +8,7 @@ import io
 import os
 import random
 import re
+import tracemalloc
 import zipfile
 import zlib
 from collections import Counter, defaultdict
@@ -396,3 +397,15 @@ def test_quality(spark, empty):
     assert keep_good(docs, model).columns == docs.columns
     assert fit([features("a b")], np.array([True])).score(features("c")) == pytest.approx(2 / 3)
     assert quality_scores(empty, fit_quality(empty, labels)).count() == 0
+
+
+def test_fitting_quality_takes_little_more_than_the_rows():
+    r = np.random.default_rng(1)
+    rows = [np.unique(r.integers(0, 1 << 18, 3000)).astype("i4") for _ in range(2000)]
+    tracemalloc.start()
+    try:
+        fit(rows, np.arange(2000) % 2 == 0)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < sum(x.nbytes for x in rows)

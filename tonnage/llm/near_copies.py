@@ -202,8 +202,8 @@ def _multisets(texts: DataFrame, ids: DataFrame) -> DataFrame:
     """
     marks = ids.groupBy(F.bitmap_bucket_number(_bit()).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(_bit())).alias("bits")).toArrow()
     wanted = np.zeros(FILTER_BITS // 8, "u1").reshape(-1, 4096)
-    for part, bits in zip(*(c.to_pylist() for c in marks.columns)):
-        wanted[part - 1] = np.frombuffer(bits, "u1")
+    for part, bits in zip(*marks.columns):
+        wanted[part.as_py() - 1] = np.frombuffer(bits.as_buffer(), "u1")
     shared = texts.sparkSession.sparkContext.broadcast(wanted.ravel())
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

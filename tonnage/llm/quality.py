@@ -88,26 +88,30 @@ def features(text: str) -> np.ndarray:
 
 def log_ratios(rows: list[np.ndarray], good: np.ndarray) -> np.ndarray:
     """Log ratio of each feature's smoothed share among good and among bad texts."""
-    counts = [1.0 + np.bincount(np.concatenate([r for r, g in zip(rows, good) if g == side] or [np.zeros(0, "i4")]), minlength=N_FEATURES) for side in (True, False)]
+    counts = np.ones((2, N_FEATURES))
+    for row, is_good in zip(rows, good):
+        counts[0 if is_good else 1, row] += 1
     return np.log(counts[0] / counts[0].sum()) - np.log(counts[1] / counts[1].sum())
 
 
 def fit_hinge(rows: list[np.ndarray], good: np.ndarray, scale: np.ndarray, cost: float = COST, passes: int = PASSES) -> tuple[np.ndarray, float]:
     """Weights and bias of the linear hinge-loss model on indicators times ``scale``, by dual
-    coordinate descent. Rows have unit length, so long texts don't outweigh short ones."""
+    coordinate descent. Rows have unit length, so long texts don't outweigh short ones. The scaled values
+    take twice the memory of the indicators, so those of one row are made at a time."""
     sign = np.where(good, 1.0, -1.0)
-    values = [scale[r] / max(1e-9, np.sqrt((scale[r] ** 2).sum())) for r in rows]
+    lengths = [max(1e-9, np.sqrt((scale[r] ** 2).sum())) for r in rows]
     weights, bias, dual = np.zeros(N_FEATURES), 0.0, np.zeros(len(rows))
     # The rarer label costs more, so that both count alike.
     limit = cost * np.where(good, len(rows) / 2 / max(1, good.sum()), len(rows) / 2 / max(1, (~good).sum()))
     random = np.random.default_rng(0)
     for _ in range(passes):
         for i in random.permutation(len(rows)):
-            gradient = sign[i] * (weights[rows[i]] @ values[i] + bias) - 1
+            values = scale[rows[i]] / lengths[i]
+            gradient = sign[i] * (weights[rows[i]] @ values + bias) - 1
             step = min(max(dual[i] - gradient / (2.0 if len(rows[i]) else 1.0), 0.0), limit[i]) - dual[i]
             if step:
                 dual[i] += step
-                weights[rows[i]] += step * sign[i] * values[i]
+                weights[rows[i]] += step * sign[i] * values
                 bias += step * sign[i]
     return weights, bias
 
@@ -178,7 +182,7 @@ def fit_quality(
     found = texts.select(F.xxhash64("key").alias("place"), "good", "text").mapInArrow(read, "place long, good boolean, row binary")
     # Repeated rows could exceed the bound, hence the second limit.
     table = found.orderBy("place", "row").limit(max_rows).toArrow()
-    return fit([np.frombuffer(r.as_py(), "i4") for r in table.column("row")], np.array(table.column("good").to_pylist(), bool))
+    return fit([np.frombuffer(r.as_buffer(), "i4") for r in table.column("row")], np.array(table.column("good").to_pylist(), bool))
 
 
 def quality_scores(docs: DataFrame, model: QualityModel, text_col: str = "text", score_col: str = "score") -> DataFrame:
