@@ -202,6 +202,14 @@ def test_word_encoder_equals_tokenizer(name):
     assert list(WordEncoder(path).encode(texts)) == want
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_plain_words_need_only_merges(monkeypatch, name):
+    encoder, text = WordEncoder(_tokenizer(name)), "Plain words, naïve ones; and again: plain words."
+    want = encoder._encode([text])
+    monkeypatch.setattr(encoder, "_encode", lambda texts: [pytest.fail(f"{t!r} went through the whole tokenizer") for t in texts])
+    assert list(encoder.encode([text])) == want
+
+
 def test_packing(docs, empty):
     path = _tokenizer("byte_bpe_50k.json")
     rows = packed_pieces(docs, path, size=64, open_windows=3).collect()

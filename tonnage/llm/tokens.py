@@ -1,7 +1,8 @@
 """Token ids of many texts with a tokenizer file, each distinct word encoded once.
 
 The tokenizers here never join characters across white space, so a text's ids are those of its
-words in order. Words repeat, so each worker keeps the ids of the words it has met, up to a
+words in order. Words repeat, so a group of texts is cut at its spaces into numbered distinct words, each of them is
+encoded once, and the ids are put together by number. Each worker also keeps the ids of the words it has met, up to a
 bounded number, and only new words go through the tokenizer. Ids are held as little-endian
 unsigned 32-bit integers.
 """
@@ -13,6 +14,10 @@ import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
 from .caches import keep, release_others
 
 # Unicode white space.
@@ -27,12 +32,14 @@ _WITH_SPACE = re.compile(
 )
 # Tokenizers with word ends drop white space and case.
 _WITHOUT_SPACE = re.compile(f"[{_LETTERS}]++{_ENDS}|[{_MARKS}]++{_ENDS}(?!')|[^ \t\n\r]+")
+# Such a run is one piece to every tokenizer here, so the merges alone give its ids.
+_ONE_PIECE = re.compile(f" ?(?:[{_LETTERS}]+|[{_MARKS}]+)")
 _BEYOND_LATIN = re.compile("[^\x00-\xff]")
 # Words kept by one worker (about 200 bytes each), and the longest word worth keeping.
 MAX_WORDS = 400_000
 MAX_WORD_CHARS = 100
 # Characters encoded together.
-GROUP_CHARS = 1_000_000
+GROUP_CHARS = 8_000_000
 
 
 class WordEncoder:
@@ -60,12 +67,25 @@ class WordEncoder:
         else:
             self._words = None
         self._ids: dict[str, bytes] = {}
+        self._bytes = [i.to_bytes(4, "little") for i in range(max(self._tokenizer.get_vocab().values()) + 1)]
+        # Byte-level vocabularies write printable bytes as themselves and the others, in order, as the characters from 256 on.
+        printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+        self._written = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in printable)}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        import numpy as np
-
         return [np.array(e.ids, dtype="<u4").tobytes() for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _learn(self, words: list[str]) -> None:
+        """Keep the ids of new words."""
+        merge, written, others = self._tokenizer.model.tokenize, self._written, []
+        for word in words:
+            if _ONE_PIECE.fullmatch(word):
+                tokens = merge(self._folded(word).encode().decode("latin-1").translate(written))
+                self._ids[word] = b"".join([self._bytes[t.id] for t in tokens])
+            else:
+                others.append(word)
+        self._ids.update(zip(others, self._encode(others)))
+
     def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
         """The ids of each text, in order."""
         group: list[str] = []
@@ -91,13 +111,43 @@ class WordEncoder:
         if self._words is None:
             yield from self._encode(texts)
             return
-        split = [None if self._has_special(t) else self._words.findall(self._folded(t)) for t in texts]
-        new = list(set().union(*(w for w in split if w)) - self._ids.keys())
-        self._ids.update(zip(new, self._encode(new)))
+        if not texts:
+            return
+        split = pc.split_pattern(pa.array(texts, pa.string()), " ")
+        coded = split.flatten().dictionary_encode()
+        words, number = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy().astype("i8")
+        starts, ends = split.offsets.to_numpy()[:-1], split.offsets.to_numpy()[1:]
+        # A tokenizer cuts special tokens out of a text first, so such texts are encoded whole.
+        special = [self._has_special(t) for t in texts]
+        alone = np.zeros(len(texts), bool)
+        if self._words is _WITH_SPACE:
+            # White space in a row belongs together, so texts that have it at a space are read as one word.
+            alone = np.logical_or.reduceat(np.array([not w or w[-1].isspace() for w in words])[number], starts)
+            # The first word of a text has no space before it.
+            first = number[starts]
+            number[starts] = len(words) + np.arange(len(texts))
+            words = [f" {w}" for w in words] + [words[i] for i in first]
+        else:
+            words = [self._folded(w) for w in words]
+        cut, spelled = self._words.findall, [self._ids.get(w) for w in words]
+        parts = {i: cut(words[i]) for i, ids in enumerate(spelled) if ids is None}
+        apart = {i: self._words.findall(self._folded(texts[i])) for i in np.flatnonzero(alone) if not special[i]}
+        new = list(set().union(*parts.values(), *apart.values()) - self._ids.keys())
+        self._learn(new)
         get = self._ids.__getitem__
-        for text, words in zip(texts, split):
-            # A tokenizer cuts special tokens out of a text first, so such texts are encoded whole.
-            yield self._encode([text])[0] if words is None else b"".join(map(get, words))
+        for i, p in parts.items():
+            spelled[i] = b"".join(map(get, p))
+        sizes = np.array([len(ids) // 4 for ids in spelled])
+        count = sizes[number]
+        until = count.cumsum()
+        at = np.arange(until[-1]) + np.repeat((sizes.cumsum() - sizes)[number] - until + count, count)
+        ids = np.frombuffer(b"".join(spelled), "<u4")[at]
+        stops = until[ends - 1].tolist()
+        for i, (start, stop) in enumerate(zip([0, *stops], stops)):
+            if special[i]:
+                yield self._encode([texts[i]])[0]
+            else:
+                yield b"".join(map(get, apart[i])) if i in apart else ids[start:stop].tobytes()
         # Frequent words come early, so the first ones are kept.
         room = max(0, MAX_WORDS - len(self._ids) + len(new))
         long = [w for w in new[:room] if len(w) > MAX_WORD_CHARS]
