@@ -25,7 +25,7 @@ from tonnage.llm.near_copies import drop_near_copies, near_copy_classes, signatu
 from tonnage.llm.nearest import hilbert_keys, nearest_neighbours
 from tonnage.llm.packing import packed_pieces
 from tonnage.llm.quality import fit, features, fit_quality, keep_good, quality_scores
-from tonnage.llm.repeated_passages import without_repeats
+from tonnage.llm.repeated_passages import _compressed, without_repeats
 from tonnage.llm.source_mix import mix_counts, mixed_documents
 from tonnage.llm.token_files import TokenFile, read_token_files, write_token_files
 from tonnage.llm.tokens import WordEncoder
@@ -290,6 +290,12 @@ def test_repeated_passages(docs, empty):
     assert without_repeats(empty).count() == 0
 
 
+def test_texts_are_compressed_before_they_move(docs):
+    texts = docs.select(F.coalesce("text", F.lit("")).cast("binary").alias("data"), "doc_id")
+    size = F.sum(F.octet_length("data"))
+    assert _compressed(texts).agg(size).first()[0] < 0.7 * texts.agg(size).first()[0]
+
+
 def test_patterned_texts_are_told_apart(spark):
     # Every stretch of these patterns sums to the same polynomial modulo a high power of two.
     texts = []

@@ -10,9 +10,10 @@ into buckets, and one bucket is sorted at a time (``_meet``). Three turns keep t
    repeats, a sampled suffix in it repeats in at least ``length - PERIOD + 1`` bytes.
 2. Those samples are compared in ``length + PERIOD - 1`` bytes. Where so long a string repeats, all of it goes,
    and only its first occurrence takes part in the last turn. So long ties are settled by their samples.
-3. Other suffixes less than ``PERIOD`` before a sample of the first turn are compared in ``length`` bytes.
+3. Other suffixes less than ``PERIOD`` before a sample of the first turn are compared in ``length`` bytes. Most of them
+   occur once, which half a fingerprint mostly tells, so only those that share it send a whole one.
 
-The work is one query over one shuffle of the texts. Null texts count as empty. Texts shorter than ``length``
+The work is one query over one shuffle of the compressed texts. Null texts count as empty. Texts shorter than ``length``
 bytes stay as they are. Rows without an id, or that repeat one, are read as separate texts, each with a row
 of the result.
 """
@@ -20,6 +21,7 @@ of the result.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -37,11 +39,13 @@ _BYTES = np.random.default_rng(7).integers(1, 2**31 - 19, (len(FIELDS), 256)).as
 HELD = 2_000_000
 
 
-def _powers(base: int, prime: int, n: int) -> np.ndarray:
-    out = np.ones(n, "u8")
+@cache
+def _powers(base: int, prime: int, exponent: int) -> np.ndarray:
+    """Powers of ``base`` from 0 up to ``2 ** exponent``."""
+    out = np.ones(2**exponent + 1, "u8")
     done = 1
-    while done < n:
-        more = min(done, n - done)
+    while done < len(out):
+        more = min(done, len(out) - done)
         out[done : done + more] = out[:more] * np.uint64(pow(base, done, prime)) % np.uint64(prime)
         done += more
     return out
@@ -55,10 +59,11 @@ class Fingerprints:
 
     def __init__(self, data: bytes):
         text, self._fields = np.frombuffer(data, "u1"), []
+        exponent = max(16, len(text).bit_length())
         for (prime, base), values in zip(FIELDS, _BYTES):
-            terms = values[text] * _powers(base, prime, len(text)) % np.uint64(prime)
+            terms = values[text] * _powers(base, prime, exponent)[: len(text)] % np.uint64(prime)
             sums = np.concatenate([np.zeros(1, "u8"), np.cumsum(terms, dtype="u8")])
-            self._fields.append((np.uint64(prime), sums, _powers(pow(base, -1, prime), prime, len(text) + 1)))
+            self._fields.append((np.uint64(prime), sums, _powers(pow(base, -1, prime), prime, exponent)))
 
     def of(self, starts: np.ndarray, length: int) -> np.ndarray:
         out = np.zeros(len(starts), "u8")
@@ -81,14 +86,35 @@ def starts_before(samples: np.ndarray, n: int, length: int) -> np.ndarray:
     return np.flatnonzero(change.cumsum()[: max(0, n - length + 1)] > 0)
 
 
+def _squeezed(data: bytes) -> bytes:
+    """``data`` compressed, with its length in front."""
+    return len(data).to_bytes(8, "little") + pa.Codec("zstd").compress(data, asbytes=True)
+
+
+def _restored(data: bytes) -> bytes:
+    return pa.Codec("zstd").decompress(data[8:], int.from_bytes(data[:8], "little"), asbytes=True)
+
+
 def _planes(values: np.ndarray) -> bytes:
     """Differences of neighbours, all first bytes before all second bytes and so on, which compresses well."""
-    return np.diff(values, prepend=values.dtype.type(0)).view("u1").reshape(-1, values.itemsize).T.tobytes()
+    return _squeezed(np.diff(values, prepend=values.dtype.type(0)).view("u1").reshape(-1, values.itemsize).T.tobytes())
 
 
 def _values(planes: bytes, kind: str) -> np.ndarray:
     size = np.dtype(kind).itemsize
-    return np.cumsum(np.frombuffer(planes, "u1").reshape(size, -1).T.copy().view(kind).ravel(), dtype=kind)
+    return np.cumsum(np.frombuffer(_restored(planes), "u1").reshape(size, -1).T.copy().view(kind).ravel(), dtype=kind)
+
+
+def _compressed(texts: DataFrame) -> DataFrame:
+    """``row, data, id`` of ``data, id``, with ``data`` compressed and ``row`` a number for each row."""
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data = pa.array([_squeezed(x.as_py()) for x in batch.column(0)], pa.binary())
+            yield pa.RecordBatch.from_arrays([data, batch.column(1)], ["data", "id"])
+
+    # Numbered afterwards, as a number that can't be null lets all joins read the same shuffled texts.
+    return texts.mapInArrow(pack, "data binary, id long").select(F.monotonically_increasing_id().alias("row"), "data", "id")
 
 
 def _dealt(texts: DataFrame, choose: Callable, buckets: int, kind: str) -> DataFrame:
@@ -126,7 +152,7 @@ def _dealt(texts: DataFrame, choose: Callable, buckets: int, kind: str) -> DataF
         held, n = [], 0
         for batch in batches:
             for row, data, *found in zip(*batch.columns[:2], *batch.columns[3:]):
-                data = data.as_py()
+                data = _restored(data.as_py())
                 at, length = choose(len(data), *[np.array(f.as_py() or [], "i4") for f in found])
                 if len(at):
                     held.append((row.as_py(), at, Fingerprints(data).of(at, length).view("u8")))
@@ -186,7 +212,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id
     n_bytes = docs.agg(F.sum(F.octet_length(data))).first()[0] or 0
     buckets = 1 + n_bytes * len(COVER) // PERIOD // HELD
     # Every turn reads the same shuffled texts, so all columns stay in each of them.
-    texts = docs.select(F.monotonically_increasing_id().alias("row"), data.alias("data"), F.col(id_col).cast("long").alias("id")).repartition("row")
+    texts = _compressed(docs.select(data.alias("data"), F.col(id_col).cast("long").alias("id"))).repartition("row")
     short, long = length - PERIOD + 1, length + PERIOD - 1
 
     def in_cover(n: int) -> tuple[np.ndarray, int]:
@@ -200,11 +226,14 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id
         starts = starts_before(_places(near), n, length)
         return starts[~_over(~far[far < 0], PERIOD, n)[starts]], length
 
+    def in_doubt(n: int, shared: np.ndarray) -> tuple[np.ndarray, int]:
+        return _places(shared), length
+
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, sizes, spans, kept = batch.column(2), [], [], []
             for text, far, exact in zip(batch.column(1), batch.column(3), batch.column(4)):
-                text = text.as_py()
+                text = _restored(text.as_py())
                 far, exact = (_places(np.array(f.as_py() or [], "i4")) for f in (far, exact))
                 gone = _over(far, long, len(text)) | _over(exact, length, len(text))
                 edges = np.flatnonzero(np.diff(np.concatenate([[0], gone, [0]])))
@@ -217,6 +246,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id
     near = _meet(_dealt(texts, in_cover, buckets, "u4"), "u4").withColumnRenamed("found", "near")
     some = texts.join(near.hint("shuffle_hash"), "row")
     far = _meet(_dealt(some, in_full, buckets, "u8"), "u8").withColumnRenamed("found", "far")
-    exact = _meet(_dealt(some.join(far.hint("shuffle_hash"), "row", "left"), at_edges, buckets, "u8"), "u8").withColumnRenamed("found", "exact")
+    shared = _meet(_dealt(some.join(far.hint("shuffle_hash"), "row", "left"), at_edges, buckets, "u4"), "u4").withColumnRenamed("found", "shared")
+    exact = _meet(_dealt(texts.join(shared.hint("shuffle_hash"), "row"), in_doubt, buckets, "u8"), "u8").withColumnRenamed("found", "exact")
     all_texts = texts.join(far.hint("shuffle_hash"), "row", "left").join(exact.hint("shuffle_hash"), "row", "left")
     return all_texts.mapInArrow(cut, "id long, n_bytes long, removed array<struct<start: int, end: int>>, kept binary").withColumnRenamed("id", id_col)
