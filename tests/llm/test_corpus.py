@@ -17,7 +17,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tonnage.llm import files
+from tonnage.llm import files, repeated_passages
 from tonnage.llm.components import components
 from tonnage.llm.exact_copies import drop_exact_copies, exact_groups
 from tonnage.llm.licences import licence_statements
@@ -296,6 +296,21 @@ def test_texts_are_compressed_before_they_move(docs):
     assert _compressed(texts).agg(size).first()[0] < 0.7 * texts.agg(size).first()[0]
 
 
+def test_matches_are_rows_of_blocks_not_of_texts(spark):
+    # Made-up texts, each there twice, so that every bucket finds positions in every text.
+    texts = [_words(i % 100, 200) for i in range(200)]
+    docs = spark.createDataFrame([(t.encode(), i) for i, t in enumerate(texts)], "data binary, id long").coalesce(2)
+    blocks, buckets = _compressed(docs), 5
+    dealt = repeated_passages._dealt(blocks, lambda n: (repeated_passages.sampled(n, 200), 68), buckets, "u8")
+    assert 0 < repeated_passages._matches(dealt, "u8").count() <= 2 * buckets
+
+
+def test_repeats_in_many_buckets(docs, monkeypatch):
+    want = {r.doc_id: r for r in without_repeats(docs).collect()}
+    monkeypatch.setattr(repeated_passages, "HELD", 100)
+    assert {r.doc_id: r for r in without_repeats(docs).collect()} == want
+
+
 def test_patterned_texts_are_told_apart(spark):
     # Every stretch of these patterns sums to the same polynomial modulo a high power of two.
     texts = []

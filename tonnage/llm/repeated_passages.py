@@ -13,7 +13,9 @@ into buckets, and one bucket is sorted at a time (``_meet``). Three turns keep t
 3. Other suffixes less than ``PERIOD`` before a sample of the first turn are compared in ``length`` bytes. Most of them
    occur once, which half a fingerprint mostly tells, so only those that share it send a whole one.
 
-The work is one query over one shuffle of the compressed texts. Null texts count as empty. Texts shorter than ``length``
+The work is one query over one shuffle of the compressed texts. They move in blocks of many texts, and what a bucket finds
+in a block is one row, so the rows between the turns don't grow with texts times buckets. A position counts from the start of its block;
+it is held doubled, plus one where its fingerprint isn't the first of its kind. Null texts count as empty. Texts shorter than ``length``
 bytes stay as they are. Rows without an id, or that repeat one, are read as separate texts, each with a row
 of the result.
 """
@@ -37,6 +39,8 @@ FIELDS = ((2**31 - 1, 1_103_515_245), (2**31 - 19, 742_938_285))
 _BYTES = np.random.default_rng(7).integers(1, 2**31 - 19, (len(FIELDS), 256)).astype("u8")
 # Fingerprints that a task holds before it deals them out, and about as many that a bucket gets in the first turn.
 HELD = 2_000_000
+# Bytes of the texts that move together; a longer text moves alone.
+BLOCK = 4_000_000
 
 
 @cache
@@ -106,30 +110,58 @@ def _values(planes: bytes, kind: str) -> np.ndarray:
 
 
 def _compressed(texts: DataFrame) -> DataFrame:
-    """``row, data, id`` of ``data, id``, with ``data`` compressed and ``row`` a number for each row."""
+    """``row, data, sizes, ids`` of ``data, id``: blocks of texts, compressed together, and a number for each block."""
+
+    def block(texts: list[bytes], ids: list) -> pa.RecordBatch:
+        columns = [pa.array([_squeezed(b"".join(texts))], pa.binary()), pa.array([list(map(len, texts))], pa.list_(pa.int32())), pa.array([ids], pa.list_(pa.int64()))]
+        return pa.RecordBatch.from_arrays(columns, ["data", "sizes", "ids"])
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, ids, size = [], [], 0
         for batch in batches:
-            data = pa.array([_squeezed(x.as_py()) for x in batch.column(0)], pa.binary())
-            yield pa.RecordBatch.from_arrays([data, batch.column(1)], ["data", "id"])
+            for data, id_ in zip(*batch.columns):
+                data = data.as_py()
+                # Empty texts take room, too.
+                more = len(data) + 16
+                if held and size + more > BLOCK:
+                    yield block(held, ids)
+                    held, ids, size = [], [], 0
+                held.append(data)
+                ids.append(id_.as_py())
+                size += more
+        if held:
+            yield block(held, ids)
 
     # Numbered afterwards, as a number that can't be null lets all joins read the same shuffled texts.
-    return texts.mapInArrow(pack, "data binary, id long").select(F.monotonically_increasing_id().alias("row"), "data", "id")
+    return texts.mapInArrow(pack, "data binary, sizes array<int>, ids array<long>").select(F.monotonically_increasing_id().alias("row"), "data", "sizes", "ids")
+
+
+def _unpacked(data: pa.Scalar, sizes: pa.Scalar, found: Iterable[pa.Scalar]) -> Iterator[tuple]:
+    """The start of each text in a block, the text, and what was found in it, counted from its start."""
+    data, sizes = _restored(data.as_py()), sizes.values.to_numpy().astype("i8")
+    starts, parts = sizes.cumsum() - sizes, []
+    for f in found:
+        places = np.sort(np.concatenate([np.zeros(0, "i8"), *(_values(part, "i8") for part in f.as_py() or [])]))
+        cuts = np.searchsorted(places, 2 * starts[1:])
+        places -= 2 * np.repeat(starts, np.diff(cuts, prepend=0, append=len(places)))
+        parts.append(np.split(places, cuts))
+    for start, size, *places in zip(starts.tolist(), sizes.tolist(), *parts):
+        yield start, data[start : start + size], *places
 
 
 def _dealt(texts: DataFrame, choose: Callable, buckets: int, kind: str) -> DataFrame:
-    """The fingerprints that ``choose`` makes of each text (``row, data, id`` and what it was found to repeat), as one row for each bucket and block of texts.
+    """The fingerprints that ``choose`` makes of each text (in blocks with what they were found to repeat), as one row for each bucket and about ``HELD`` fingerprints.
 
-    Of equal fingerprints in a block, the first goes to their bucket. All of them are known to repeat, and go
-    without the fingerprint to a bucket that depends on the text. So no bucket gets a frequent string more
-    than once a block.
+    Of equal fingerprints among those, the first goes to their bucket. All of them are known to repeat, and go
+    without the fingerprint to a bucket that depends on the block. So no bucket gets a frequent string more
+    than once a row.
     """
     columns = ["bucket", "settled", "prints", "rows", "at"]
 
     def deal(held: list) -> Iterator[pa.RecordBatch]:
         held.sort(key=lambda x: x[0])
         rows = np.repeat(np.array([x[0] for x in held], "i8"), [len(x[1]) for x in held])
-        at, prints = np.concatenate([x[1] for x in held]).astype("i4"), np.concatenate([x[2] for x in held])
+        at, prints = np.concatenate([x[1] for x in held]), np.concatenate([x[2] for x in held])
         order = np.argsort(prints, kind="stable")
         same = prints[order][1:] == prints[order][:-1]
         later, repeated = np.zeros(len(at), bool), np.zeros(len(at), bool)
@@ -138,42 +170,40 @@ def _dealt(texts: DataFrame, choose: Callable, buckets: int, kind: str) -> DataF
         repeated |= later
         out = []
         for settled, chosen in ((False, np.flatnonzero(~later)), (True, np.flatnonzero(repeated))):
-            to = (rows[chosen].astype("u8") if settled else prints[chosen] >> np.uint64(40)) % np.uint64(buckets)
+            # Blocks are numbered from a multiple of 2 ** 33 in each partition.
+            to = ((rows[chosen] + (rows[chosen] >> 33)).astype("u8") if settled else prints[chosen] >> np.uint64(40)) % np.uint64(buckets)
             chosen = chosen[np.argsort(to, kind="stable")]
             ends = np.bincount(to.astype("i8"), minlength=buckets).cumsum()
             for bucket, part in enumerate(np.split(chosen, ends[:-1])):
                 if len(part):
-                    # Settled positions that aren't the first of the block are marked by a complement.
-                    places = np.where(later[part], ~at[part], at[part])
-                    out.append((bucket, settled, b"" if settled else prints[part].astype(kind).tobytes(), _planes(rows[part]), _planes(places)))
+                    out.append((bucket, settled, b"" if settled else prints[part].astype(kind).tobytes(), _planes(rows[part]), _planes(2 * at[part] + later[part])))
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), (pa.int32(), pa.bool_(), pa.binary(), pa.binary(), pa.binary()))], columns)
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n = [], 0
         for batch in batches:
-            for row, data, *found in zip(*batch.columns[:2], *batch.columns[3:]):
-                data = _restored(data.as_py())
-                at, length = choose(len(data), *[np.array(f.as_py() or [], "i4") for f in found])
-                if len(at):
-                    held.append((row.as_py(), at, Fingerprints(data).of(at, length).view("u8")))
-                    n += len(at)
-                if n >= HELD:
-                    yield from deal(held)
-                    held, n = [], 0
+            for row, data, sizes, _, *found in zip(*batch.columns):
+                for start, text, *places in _unpacked(data, sizes, found):
+                    at, length = choose(len(text), *places)
+                    if len(at):
+                        held.append((row.as_py(), start + at, Fingerprints(text).of(at, length).view("u8")))
+                        n += len(at)
+                    if n >= HELD:
+                        yield from deal(held)
+                        held, n = [], 0
         if held:
             yield from deal(held)
 
     return texts.mapInArrow(read, "bucket int, settled boolean, prints binary, rows binary, at binary")
 
 
-def _meet(dealt: DataFrame, kind: str) -> DataFrame:
-    """``row, found``: the positions in each text whose fingerprint occurs more than once, as complements
-    where it isn't the first of its kind."""
+def _matches(dealt: DataFrame, kind: str) -> DataFrame:
+    """``row, part``: the positions whose fingerprint occurs more than once, as one row for each bucket and block."""
 
     def sort(bucket: pa.Table) -> pa.Table:
         parts = [[], []]
         for settled, prints, rows, at in zip(*(bucket.column(c).to_pylist() for c in ("settled", "prints", "rows", "at"))):
-            parts[settled].append((np.frombuffer(prints, kind), _values(rows, "i8"), _values(at, "i4")))
+            parts[settled].append((np.frombuffer(prints, kind), _values(rows, "i8"), _values(at, "i8")))
         rows, at = [x[1] for x in parts[True]], [x[2] for x in parts[True]]
         if parts[False]:
             prints, row, place = (np.concatenate(c) for c in zip(*parts[False]))
@@ -182,19 +212,23 @@ def _meet(dealt: DataFrame, kind: str) -> DataFrame:
             same = np.concatenate([[False], prints[1:] == prints[:-1], [False]])
             twice = same[1:] | same[:-1]
             rows.append(row[twice])
-            at.append(np.where(same[:-1], ~place, place)[twice])
+            at.append((place | same[:-1])[twice])
         rows, at = np.concatenate(rows), np.concatenate(at)
-        order = np.argsort(rows, kind="stable")
+        order = np.lexsort((at, rows))
         row, first = np.unique(rows[order], return_index=True)
-        found = pa.ListArray.from_arrays(pa.array(np.append(first, len(rows)).astype("i4")), pa.array(at[order]))
-        return pa.table({"row": pa.array(row), "part": found})
+        found = [_planes(part) for _, part in zip(row, np.split(at[order], first[1:]))]
+        return pa.table({"row": pa.array(row), "part": pa.array(found, pa.binary())})
 
-    parts = dealt.groupBy("bucket").applyInArrow(sort, "row long, part array<int>")
-    return parts.groupBy("row").agg(F.flatten(F.collect_list("part")).alias("found"))
+    return dealt.groupBy("bucket").applyInArrow(sort, "row long, part binary")
+
+
+def _meet(dealt: DataFrame, kind: str) -> DataFrame:
+    """``row, found``: all parts of each block."""
+    return _matches(dealt, kind).groupBy("row").agg(F.collect_list("part").alias("found"))
 
 
 def _places(found: np.ndarray) -> np.ndarray:
-    return np.unique(np.where(found < 0, ~found, found))
+    return np.unique(found >> 1)
 
 
 def _over(starts: np.ndarray, length: int, n: int) -> np.ndarray:
@@ -224,24 +258,23 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id
 
     def at_edges(n: int, near: np.ndarray, far: np.ndarray) -> tuple[np.ndarray, int]:
         starts = starts_before(_places(near), n, length)
-        return starts[~_over(~far[far < 0], PERIOD, n)[starts]], length
+        return starts[~_over(far[far & 1 == 1] >> 1, PERIOD, n)[starts]], length
 
     def in_doubt(n: int, shared: np.ndarray) -> tuple[np.ndarray, int]:
         return _places(shared), length
 
+    span = pa.struct([("start", pa.int32()), ("end", pa.int32())])
+
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, sizes, spans, kept = batch.column(2), [], [], []
-            for text, far, exact in zip(batch.column(1), batch.column(3), batch.column(4)):
-                text = _restored(text.as_py())
-                far, exact = (_places(np.array(f.as_py() or [], "i4")) for f in (far, exact))
-                gone = _over(far, long, len(text)) | _over(exact, length, len(text))
-                edges = np.flatnonzero(np.diff(np.concatenate([[0], gone, [0]])))
-                sizes.append(len(text))
-                spans.append([{"start": int(a), "end": int(b)} for a, b in edges.reshape(-1, 2)])
-                kept.append(np.frombuffer(text, "u1")[~gone].tobytes())
-            span = pa.struct([("start", pa.int32()), ("end", pa.int32())])
-            yield pa.RecordBatch.from_arrays([ids, pa.array(sizes, pa.int64()), pa.array(spans, pa.list_(span)), pa.array(kept, pa.binary())], ["id", "n_bytes", "removed", "kept"])
+            for _, data, sizes, ids, *found in zip(*batch.columns):
+                spans, kept = [], []
+                for _, text, far, exact in _unpacked(data, sizes, found):
+                    gone = _over(_places(far), long, len(text)) | _over(_places(exact), length, len(text))
+                    edges = np.flatnonzero(np.diff(np.concatenate([[0], gone, [0]])))
+                    spans.append([{"start": int(a), "end": int(b)} for a, b in edges.reshape(-1, 2)])
+                    kept.append(np.frombuffer(text, "u1")[~gone].tobytes())
+                yield pa.RecordBatch.from_arrays([ids.values, sizes.values.cast(pa.int64()), pa.array(spans, pa.list_(span)), pa.array(kept, pa.binary())], ["id", "n_bytes", "removed", "kept"])
 
     near = _meet(_dealt(texts, in_cover, buckets, "u4"), "u4").withColumnRenamed("found", "near")
     some = texts.join(near.hint("shuffle_hash"), "row")
