@@ -5,13 +5,14 @@ from __future__ import annotations
 import os
 import random
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from tonnage.llm.alignment import aligned_tokens, overlaps, ranks, with_link_counts
+from tonnage.llm.alignment import TokenizerPair, aligned_tokens, overlaps, ranks, with_link_counts
 
 
 @pytest.fixture(scope="module")
@@ -88,3 +89,23 @@ def test_alignment(spark, files, frequent):
 def test_no_texts(spark, files):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert with_link_counts(aligned_tokens(docs, *files)).count() == 0
+
+
+def test_repeated_words_are_encoded_once(files):
+    pair, seen = TokenizerPair(*files), []
+    for name, call in (("_first", "encode_batch_fast"), ("_second", "encode")):
+        encode = getattr(getattr(pair, name), call)
+        setattr(pair, name, SimpleNamespace(**{call: lambda texts, encode=encode, **options: seen.extend(texts) or encode(texts, **options)}))
+    counts, *_ = pair.align(["the same made-up words, the same words"] * 500)
+    assert len(counts) == 500 and counts.min() > 0 and sum(map(len, seen)) < 100
+
+
+def test_words_align_like_whole_texts(files):
+    r = random.Random(4)
+    parts = ["the", " ", "  ", "\n", "\t", " \n", "\x1c", "\xa0", "\u3000", "é", "漢字", "'s", "don't", "▁", "1", "...", "y" * 120]
+    texts = ["".join(r.choices(parts, k=r.randint(0, 9))) for _ in range(3000)]
+    words, whole = TokenizerPair(*files), TokenizerPair(*files)
+    whole._cut = lambda text: [text]
+    for start in range(0, len(texts), 500):
+        for a, b in zip(words.align(texts[start : start + 500]), whole.align(texts[start : start + 500])):
+            assert np.array_equal(a, b)
