@@ -14,7 +14,7 @@ into buckets, and one bucket is sorted at a time (``_meet``). Three turns keep t
    occur once, which half a fingerprint mostly tells, so only those that share it send a whole one.
 
 The work is one query over one shuffle of the compressed texts. They move in blocks of many texts, and what a bucket finds
-in a block is one row, so the rows between the turns don't grow with texts times buckets. A position counts from the start of its block;
+in a block is one row, so a turn passes on at most blocks times buckets of them. A position counts from the start of its block;
 it is held doubled, plus one where its fingerprint isn't the first of its kind. Null texts count as empty. Texts shorter than ``length``
 bytes stay as they are. Rows without an id, or that repeat one, are read as separate texts, each with a row
 of the result.
