@@ -210,6 +210,26 @@ def test_plain_words_need_only_merges(monkeypatch, name):
     assert list(encoder.encode([text])) == want
 
 
+def test_kept_words_stay_bounded(monkeypatch):
+    monkeypatch.setattr("tonnage.llm.tokens.MAX_WORDS", 50)
+    encoder = WordEncoder(_tokenizer("byte_bpe_50k.json"))
+    for n in range(5):
+        texts = [f"{a}{b}{'abcde'[n]} again" for a in "abcdefgh" for b in "abcdefgh"]
+        for _ in zip(texts, encoder.encode(texts)):  # stops at the last text and never asks for more
+            pass
+        assert len(encoder._ids) <= 50
+
+
+def test_encoding_takes_little_more_than_the_texts():
+    encoder, texts = WordEncoder(_tokenizer("byte_bpe_50k.json")), ["a b c d " * 500 + "e"] * 1000
+    tracemalloc.start()
+    try:
+        assert sum(1 for _ in encoder.encode(texts)) == 1000
+        assert tracemalloc.get_traced_memory()[1] < 40e6
+    finally:
+        tracemalloc.stop()
+
+
 def test_packing(docs, empty):
     path = _tokenizer("byte_bpe_50k.json")
     rows = packed_pieces(docs, path, size=64, open_windows=3).collect()

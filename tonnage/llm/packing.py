@@ -30,7 +30,7 @@ OPEN_WINDOWS = 64
 GROUP_PARTITIONS = 256
 SCHEMA = "key long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, full boolean"
 # Bytes of ids in one result batch.
-BATCH_BYTES = 16_000_000
+BATCH_BYTES = 4_000_000
 
 
 class Windows:

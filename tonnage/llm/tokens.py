@@ -39,7 +39,9 @@ _BEYOND_LATIN = re.compile("[^\x00-\xff]")
 MAX_WORDS = 400_000
 MAX_WORD_CHARS = 100
 # Characters encoded together.
-GROUP_CHARS = 8_000_000
+GROUP_CHARS = 4_000_000
+# Texts of a group whose ids are put together at once.
+BLOCK_TEXTS = 128
 
 
 class WordEncoder:
@@ -78,9 +80,12 @@ class WordEncoder:
     def _learn(self, words: list[str]) -> None:
         """Keep the ids of new words."""
         merge, written, others = self._tokenizer.model.tokenize, self._written, []
+        space = chr(written[ord(" ")])
         for word in words:
             if _ONE_PIECE.fullmatch(word):
-                tokens = merge(self._folded(word).encode().decode("latin-1").translate(written))
+                folded = self._folded(word)
+                # Of the ASCII characters in such a run, only the space isn't written as itself.
+                tokens = merge(folded.replace(" ", space) if folded.isascii() else folded.encode().decode("latin-1").translate(written))
                 self._ids[word] = b"".join([self._bytes[t.id] for t in tokens])
             else:
                 others.append(word)
@@ -115,8 +120,9 @@ class WordEncoder:
             return
         split = pc.split_pattern(pa.array(texts, pa.string()), " ")
         coded = split.flatten().dictionary_encode()
-        words, number = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy().astype("i8")
-        starts, ends = split.offsets.to_numpy()[:-1], split.offsets.to_numpy()[1:]
+        words, number = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy().copy()
+        starts, ends = split.offsets.to_numpy()[:-1].copy(), split.offsets.to_numpy()[1:].copy()
+        del split, coded
         # A tokenizer cuts special tokens out of a text first, so such texts are encoded whole.
         special = [self._has_special(t) for t in texts]
         alone = np.zeros(len(texts), bool)
@@ -137,18 +143,28 @@ class WordEncoder:
         get = self._ids.__getitem__
         for i, p in parts.items():
             spelled[i] = b"".join(map(get, p))
+        whole = {i: b"".join(map(get, p)) for i, p in apart.items()}
         sizes = np.array([len(ids) // 4 for ids in spelled])
-        count = sizes[number]
-        until = count.cumsum()
-        at = np.arange(until[-1]) + np.repeat((sizes.cumsum() - sizes)[number] - until + count, count)
-        ids = np.frombuffer(b"".join(spelled), "<u4")[at]
-        stops = until[ends - 1].tolist()
-        for i, (start, stop) in enumerate(zip([0, *stops], stops)):
-            if special[i]:
-                yield self._encode([texts[i]])[0]
-            else:
-                yield b"".join(map(get, apart[i])) if i in apart else ids[start:stop].tobytes()
-        # Frequent words come early, so the first ones are kept.
+        begins, every = sizes.cumsum() - sizes, np.frombuffer(b"".join(spelled), "<u4")
+        self._forget(new)
+        del words, spelled, parts, apart, new
+        for first in range(0, len(texts), BLOCK_TEXTS):
+            block = range(first, min(first + BLOCK_TEXTS, len(texts)))
+            numbers = number[starts[block[0]] : ends[block[-1]]]
+            count = sizes[numbers]
+            until = count.cumsum()
+            ids = every[np.arange(until[-1]) + np.repeat(begins[numbers] - until + count, count)]
+            stops = until[ends[block] - starts[first] - 1].tolist()
+            for i, start, stop in zip(block, [0, *stops], stops):
+                if special[i]:
+                    yield self._encode([texts[i]])[0]
+                else:
+                    yield whole[i] if i in whole else ids[start:stop].tobytes()
+
+    def _forget(self, new: list[str]) -> None:
+        """Of the words just learned, keep as many as there is room for. Frequent words come early, so the first ones are kept.
+
+        This comes before a group's ids are handed out, as a caller may stop at the last text."""
         room = max(0, MAX_WORDS - len(self._ids) + len(new))
         long = [w for w in new[:room] if len(w) > MAX_WORD_CHARS]
         for word in long + new[room:]:
